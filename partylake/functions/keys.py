@@ -62,3 +62,39 @@ def run_id(ts: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.to_date(utc_wall_clock(ts))
+
+
+def element_digest(value: Column) -> Column:
+    """MD5 hex of the JSON text of one section element."""
+    return F.md5(F.to_json(F.struct(value.alias("e"))))
+
+
+def set_fingerprint(elements: DataFrame, keys: str | list[str], digest: str = "h", name: str = "hash") -> DataFrame:
+    """Order- and repeat-insensitive fingerprint of each key's set of element digests.
+
+    Distinct digests are summed as two 64-bit halves, so the fingerprint is an
+    ordinary mergeable aggregate: a key holding a huge share of the elements
+    is combined map-side like any sum, never collected into one list.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    halves = elements.select(*keys, digest).dropDuplicates(keys + [digest]).select(
+        *keys,
+        F.conv(F.substring(digest, 1, 16), 16, 10).cast("decimal(38,0)").alias("_h1"),
+        F.conv(F.substring(digest, 17, 16), 16, 10).cast("decimal(38,0)").alias("_h2"),
+    )
+    sums = halves.groupBy(*keys).agg(F.sum("_h1").alias("_s1"), F.sum("_h2").alias("_s2"), F.count("*").alias("_n"))
+    return sums.select(*keys, F.md5(F.concat_ws(":", F.col("_s1").cast("string"), F.col("_s2").cast("string"),
+                                                  F.col("_n").cast("string"))).alias(name))
+
+
+def alias_hash(*match_cols: Column) -> Column:
+    """Change fingerprint of an alias: digest of the columns an alias is matched on."""
+    return F.md5(F.to_json(F.struct(*match_cols)))
+
+
+def alias_id(profile_id: Column, identity_id: Column, alias_type_value: Column, documented_names: Column) -> Column:
+    """Identity key of an alias: digest of its IDs, type and a digest of its names."""
+    return F.md5(F.to_json(F.struct(
+        profile_id.alias("profile_id"), identity_id.alias("identity_id"),
+        alias_type_value.alias("alias_type_value"),
+        F.md5(F.to_json(documented_names)).alias("documented_names_hash"))))

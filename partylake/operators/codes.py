@@ -26,7 +26,12 @@ ENTRY_ARRAY = "array<struct<kind:string,id:bigint,value:string,attrs:map<string,
 MAX_BROADCAST_PULLS = 20000
 
 
-def _entry_struct(kind: str, element: Column, fields: list[T.StructField], pos: Column) -> Column:
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _entry_sql(kind: str, element: str, fields: list[T.StructField], pos: str) -> str:
+    """SQL text of one entry struct (kind, id, value, attrs, pos) of a code set."""
     names = [f.name for f in fields]
     if "_ID" in names:
         id_name = "_ID"
@@ -36,51 +41,46 @@ def _entry_struct(kind: str, element: Column, fields: list[T.StructField], pos:
         id_name = names[0]
     attr_fields = [f for f in fields if f.name not in (id_name, "_VALUE")]
     if attr_fields:
-        keys = F.array(*[F.lit(f.name[1:] if f.name.startswith("_") else f.name) for f in attr_fields])
-        vals = F.array(*[element.getField(f.name).cast("string") for f in attr_fields])
-        attrs = F.map_filter(F.map_from_arrays(keys, vals), lambda k, v: v.isNotNull())
+        keys = ", ".join("'" + (f.name[1:] if f.name.startswith("_") else f.name) + "'" for f in attr_fields)
+        vals = ", ".join(f"cast({element}.{_q(f.name)} as string)" for f in attr_fields)
+        attrs = f"map_filter(map_from_arrays(array({keys}), array({vals})), (k, v) -> v is not null)"
     else:
-        attrs = F.create_map().cast("map<string,string>")
-    value = element.getField("_VALUE").cast("string") if "_VALUE" in names else F.lit(None).cast("string")
-    return F.struct(
-        F.lit(kind).alias("kind"),
-        element.getField(id_name).cast("bigint").alias("id"),
-        value.alias("value"),
-        attrs.alias("attrs"),
-        pos.alias("pos"),
-    )
-
-
-def _set_entries(df: DataFrame, column: str) -> Column | None:
-    """An array of entry structs for one ``<Set>Values`` column, or None."""
+        attrs = "cast(map() as map<string,string>)"
+    value = f"cast({element}.`_VALUE` as string)" if "_VALUE" in names else "cast(null as string)"
+    return (f"named_struct('kind', '{kind}', 'id', cast({element}.{_q(id_name)} as bigint), "
+            f"'value', {value}, 'attrs', {attrs}, 'pos', {pos})")
+
+
+def _set_entries_sql(df: DataFrame, column: str) -> str | None:
+    """SQL text of an array of entry structs for one ``<Set>Values`` column, or None."""
     dtype = df.schema[column].dataType
     if not isinstance(dtype, T.StructType) or not dtype.fields:
         return None  # a set stored as an empty string or null gives no rows
     inner = dtype.fields[0]
-    kind = inner.name
-    holder = F.col(column).getField(kind)
+    holder = f"{_q(column)}.{_q(inner.name)}"
     if isinstance(inner.dataType, T.ArrayType) and isinstance(inner.dataType.elementType, T.StructType):
-        fields = inner.dataType.elementType.fields
-        return F.transform(holder, lambda e, i: _entry_struct(kind, e, fields, i))
+        body = _entry_sql(inner.name, "e", inner.dataType.elementType.fields, "i")
+        return f"coalesce(cast(transform({holder}, (e, i) -> {body}) as {ENTRY_ARRAY}), cast(array() as {ENTRY_ARRAY}))"
     if isinstance(inner.dataType, T.StructType):
-        fields = inner.dataType.fields
-        return F.when(holder.isNotNull(), F.array(_entry_struct(kind, holder, fields, F.lit(0))))
+        body = _entry_sql(inner.name, holder, inner.dataType.fields, "0")
+        return (f"coalesce(cast(if({holder} is null, null, array({body})) as {ENTRY_ARRAY}), "
+                f"cast(array() as {ENTRY_ARRAY}))")
     return None
 
 
 def code_sets_extract(reference_value_sets: DataFrame) -> DataFrame:
     """One row per (pulled_at, kind, id): label and attributes of every code.
 
+    The unpivot is one schema-driven expression and a single ``inline``.
     Entries with a null id are dropped; when an id repeats within a set the
     entry later in list order wins.
     """
     set_columns = [c for c in reference_value_sets.columns
                    if c.endswith("Values") and c not in ("pulled_at", "input_file")]
-    arrays = [a for a in (_set_entries(reference_value_sets, c) for c in set_columns) if a is not None]
-    typed = [F.coalesce(a.cast(ENTRY_ARRAY), F.array().cast(ENTRY_ARRAY)) for a in arrays]
-    entries = F.concat(*typed) if typed else F.array().cast(ENTRY_ARRAY)
+    arrays = [a for a in (_set_entries_sql(reference_value_sets, c) for c in set_columns) if a is not None]
+    entries = f"concat({', '.join(arrays)})" if arrays else f"cast(array() as {ENTRY_ARRAY})"
     long = (reference_value_sets
-            .select("pulled_at", F.inline(entries))
+            .select("pulled_at", F.expr(f"inline({entries})"))
             .where(F.col("id").isNotNull()))
     latest = (long.groupBy("pulled_at", "kind", "id")
               .agg(F.max_by(F.struct("value", "attrs"), "pos").alias("e")))

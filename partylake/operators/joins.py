@@ -10,44 +10,46 @@ from pyspark.sql import functions as F
 from partylake.operators.codes import bounded_broadcast
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01, sample_fraction: float = 0.05,
+def hot_keys(df: DataFrame, keys: str | list[str], share: float = 0.01, sample_fraction: float = 0.05,
              seed: int = 17) -> DataFrame:
     """Keys holding more than ``share`` of a (sampled) side: at most ``1/share`` rows.
 
     Detection only decides where to salt, so a sample is enough; the join
     result never depends on which keys are found.
     """
-    sample = df.select(key).sample(fraction=sample_fraction, seed=seed)
-    counts = sample.groupBy(key).count()
-    total = sample.count()
-    limit = max(int(total * share), 1)
-    return counts.where((F.col("count") > limit) & F.col(key).isNotNull()).select(key)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    sample = df.select(*keys).sample(fraction=sample_fraction, seed=seed)
+    counts = sample.groupBy(*keys).count()
+    limit = max(int(sample.count() * share), 1)
+    not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    return counts.where((F.col("count") > limit) & not_null).select(*keys)
 
 
-def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", salts: int = 16,
+def salted_join(fact: DataFrame, dim: DataFrame, keys: str | list[str], how: str = "inner", salts: int = 16,
                 share: float = 0.01, hot: DataFrame | None = None) -> DataFrame:
     """Equi-join that spreads the fact side's hot keys over ``salts`` tasks.
 
     Only hot keys are salted: their fact rows take a salt from a hash of the
     row, and the matching dimension rows are replicated once per salt.  Cold
     keys keep salt 0, so the dimension is not multiplied.  The result equals
-    ``fact.join(dim, key, how)`` for ``how`` in inner/left.
+    ``fact.join(dim, keys, how)`` for ``how`` in inner/left.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = hot_keys(fact, key, share) if hot is None else hot
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    hot = hot_keys(fact, keys, share) if hot is None else hot
     bound = int(1 / share) + 1
     hot = bounded_broadcast(hot.withColumn("_hot", F.lit(True)), bound)
     fact_cols = [F.col(f"`{c}`") for c in fact.columns]
-    salted_fact = (fact.join(hot, key, "left")
+    salted_fact = (fact.join(hot, keys, "left")
                    .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*fact_cols), F.lit(salts)))
                                .otherwise(F.lit(0)).cast("int"))
                    .drop("_hot"))
-    salted_dim = (dim.join(hot, key, "left")
+    salted_dim = (dim.join(hot, keys, "left")
                   .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
                                                  .otherwise(F.array(F.lit(0)))))
                   .drop("_hot"))
-    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+    return salted_fact.join(salted_dim, keys + ["_salt"], how).drop("_salt")
 
 
 def broadcast_join(fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int = 1_000_000) -> DataFrame:

@@ -56,11 +56,15 @@ def only_pull(df: DataFrame, pull) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, base_dir: str, table: str, pull=None, all_pulls: bool = False,
-              columns: list[str] | None = None) -> DataFrame:
-    """Distinct rows of a feed table, for one pull (default: the latest) or all pulls."""
+              after=None) -> DataFrame:
+    """Distinct rows of a feed table.
+
+    One pull (default: the latest), every pull (``all_pulls``), or every pull
+    newer than ``after``; the pull filter reaches the Parquet scan.
+    """
     df = read_table(spark, base_dir, table)
-    if columns:
-        df = df.select(*columns)
-    if not all_pulls:
+    if after is not None:
+        df = df.where(F.col("pulled_at") > F.lit(after))
+    elif not all_pulls:
         df = only_pull(df, resolve_pull(df, pull))
     return distinct_feed_rows(df, table)
