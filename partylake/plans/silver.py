@@ -148,3 +148,17 @@ def alias_keys(spark: SparkSession, base_dir: str, pull=None) -> DataFrame:
     """Each alias of a pull with its identity key (alias_id) and change fingerprint (alias_hash)."""
     pull = resolve_pull(read_table(spark, base_dir, "party_pulls").select("pulled_at"), pull)
     return pull_aliases(spark, base_dir, pull).select(*D.ALIAS_COLUMNS, "alias_id", "alias_hash")
+
+
+def alias_document_coverage(spark: SparkSession, base_dir: str, pull=None) -> DataFrame:
+    """How a pull's aliases and identity documents match on identity (full outer join counts)."""
+    pull = resolve_pull(read_table(spark, base_dir, "party_pulls").select("pulled_at"), pull)
+    aliases = pull_aliases(spark, base_dir, pull).select("identity_id", F.lit(True).alias("_a"))
+    docs = _feed(spark, base_dir, "id_reg_documents", pull=pull).select(
+        F.col("_IdentityID").alias("identity_id"), F.lit(True).alias("_d"))
+    joined = aliases.join(docs, "identity_id", "full")
+    return joined.agg(
+        F.count("*").alias("total_rows"),
+        F.count_if(F.col("_a").isNotNull() & F.col("_d").isNotNull()).alias("matched"),
+        F.count_if(F.col("_d").isNull()).alias("aliases_without_document"),
+        F.count_if(F.col("_a").isNull()).alias("documents_without_alias"))
