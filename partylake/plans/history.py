@@ -33,6 +33,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -265,35 +266,175 @@ def publish(spark: SparkSession, store: HistoryStore, run: str, base_run: str |
     return True
 
 
+def stage_pending(spark: SparkSession, store: HistoryStore, stamps: list, first: int, base_run: str | None) -> None:
+    """Stage the runs of ``stamps[first:]`` in one pass: change log and active set per run.
+
+    After a pull is applied the active aliases are exactly that pull's
+    aliases, so each pull's changes follow from consecutive snapshots.  The
+    staged snapshots (plus the active set of ``base_run``, carrying its
+    versions) form one presence table; ``lag``/``lead`` over each alias's
+    pulls give inserts, updates (with the closed previous row) and deletes,
+    and running sums inside each unbroken stretch of presence give versions.
+    Every alias key has at most one row per pull, so no window group grows
+    with the data.
+    """
+    idx_of = {r["run_id"]: i for i, r in enumerate(stamps)}
+    pending = stamps[first:]
+    last_idx = len(stamps) - 1
+    run_map = F.create_map(*[x for i, r in enumerate(stamps) for x in (F.lit(i), F.lit(r["run_id"]))])
+    time_map = F.create_map(*[x for i, r in enumerate(stamps) for x in (F.lit(i), F.lit(r["pull_time"]))])
+    stamp_map = F.create_map(*[x for i, r in enumerate(stamps) for x in (F.lit(i), F.lit(r["stamp"]))])
+    runs = [r["run_id"] for r in pending]
+    snaps = (spark.read.parquet(store.snapshots).where(F.col("run_id").isin(runs))
+             .select(*D.ALIAS_COLUMNS, *KEY_COLUMNS, *SECTION_HASHES, "run_id"))
+    idx_col = F.coalesce(*[F.when(F.col("run_id") == r, F.lit(idx_of[r])) for r in runs])
+    present = snaps.select(*D.ALIAS_COLUMNS, *KEY_COLUMNS, *SECTION_HASHES, idx_col.alias("idx"),
+                           F.lit(False).alias("is_base"), F.lit(None).cast("int").alias("base_version"),
+                           F.lit(None).cast("string").alias("base_updated_at"))
+    if base_run is not None:
+        base = spark.read.parquet(f"{store.active}/run_id={base_run}").select(
+            *D.ALIAS_COLUMNS, *KEY_COLUMNS, *SECTION_HASHES, F.lit(idx_of[base_run]).alias("idx"),
+            F.lit(True).alias("is_base"), F.col("version").alias("base_version"),
+            F.col("updated_at").alias("base_updated_at"))
+        present = base.unionByName(present)
+
+    w = Window.partitionBy("alias_hash").orderBy("idx")
+    hashes = F.struct(*SECTION_HASHES)
+    prev_hashes = F.lag(hashes).over(w)
+    step1 = present.select(
+        "*",
+        (F.lag("idx").over(w).isNull() | (F.lag("idx").over(w) != F.col("idx") - 1)).alias("start"),
+        prev_hashes.alias("prev_hashes"),
+        F.lead("idx").over(w).alias("next_idx"),
+    )
+    step1 = step1.withColumn("upd", ~F.col("start") & ~F.col("is_base") & F.col("is_primary") &
+                             F.coalesce(changed_expr(F.col("prev_hashes")), F.lit(False)))
+    step1 = step1.withColumn("island", F.sum(F.col("start").cast("int")).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    wi = Window.partitionBy("alias_hash", "island").orderBy("idx").rowsBetween(Window.unboundedPreceding,
+                                                                                Window.currentRow)
+    now = time_map[F.col("idx")]
+    state = step1.select(
+        "*",
+        (F.max(F.when(F.col("is_base"), F.col("base_version")).when(F.col("start"), F.lit(1))).over(wi)
+         + F.sum(F.col("upd").cast("int")).over(wi)).cast("int").alias("version"),
+        F.max(F.when(F.col("is_base"), F.col("base_updated_at"))
+              .when(F.col("start") | F.col("upd"), now)).over(wi).alias("updated_at"),
+    )
+    state = state.withColumn("prev_state", F.lag(F.struct("version", "updated_at")).over(w))
+
+    def stored(flag: Column, version: Column, updated: Column, end: Column, section: Column) -> list[Column]:
+        cols = {c: F.col(c) for c in D.ALIAS_COLUMNS + KEY_COLUMNS}
+        cols.update({h: section.getField(h) for h in SECTION_HASHES})
+        cols.update(version=version.cast("int"), active_flag=flag, updated_at=updated.cast("string"),
+                    end_date=end.cast("string"))
+        return [cols[c].alias(c) for c in STORED_COLUMNS]
+
+    def change(action: str, utype: Column, at: Column, body: list[Column]) -> Column:
+        return F.struct(F.lit(action).alias("action"), utype.cast("string").alias("update_type"),
+                        stamp_map[at].alias("extraction_timestamp"), *body, run_map[at].alias("run_id"))
+
+    cur = hashes
+    no_date = F.lit(None).cast("string")
+    insert = change("insert", F.lit(None), F.col("idx"),
+                    stored(F.lit("Y"), F.col("version"), F.col("updated_at"), no_date, cur))
+    update = change("update", update_type_of(F.col("prev_hashes")), F.col("idx"),
+                    stored(F.lit("Y"), F.col("version"), F.col("updated_at"), no_date, cur))
+    close_old = change("delete", F.lit(None), F.col("idx"),
+                       stored(F.lit("N"), F.col("prev_state.version"), F.col("prev_state.updated_at"), now,
+                              F.col("prev_hashes")))
+    gone_at = F.col("idx") + 1
+    vanish = change("delete", F.lit(None), gone_at,
+                    stored(F.lit("N"), F.col("version"), F.col("updated_at"), time_map[gone_at], cur))
+    vanishes = (F.col("next_idx").isNull() | (F.col("next_idx") != gone_at)) & (gone_at <= F.lit(last_idx))
+    actions = F.filter(F.array(
+        F.when(F.col("start") & ~F.col("is_base"), insert),
+        F.when(F.col("upd"), close_old),
+        F.when(F.col("upd"), update),
+        F.when(vanishes, vanish),
+    ), lambda c: c.isNotNull())
+    state_path = f"{store.root}/staging/state"
+    state.write.mode("overwrite").parquet(state_path)
+    staged = spark.read.parquet(state_path)
+    (staged.select(F.explode(actions).alias("c")).select("c.*")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
+     .parquet(store.changes))
+    active = staged.where(~F.col("is_base")).select(
+        *stored(F.lit("Y"), F.col("version"), F.col("updated_at"), no_date, cur), run_map[F.col("idx")].alias("run_id"))
+    (active.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
+     .parquet(store.active))
+
+
+def changed_expr(prev: Column) -> Column:
+    """True when any section fingerprint differs from ``prev`` (null equals null)."""
+    return reduce(lambda a, b: a | b, [~F.col(h).eqNullSafe(prev.getField(h)) for h in SECTION_HASHES])
+
+
+def update_type_of(prev: Column) -> Column:
+    """Update type of a changed primary alias against the previous fingerprints ``prev``."""
+    def changed(name: str) -> Column:
+        return ~F.col(name).eqNullSafe(prev.getField(name))
+
+    return (F.when(changed("documents_hash") & changed("features_hash") & changed("sanctions_hash"), "ALL")
+            .when(changed("documents_hash"), "DOCUMENTS")
+            .when(changed("features_hash"), "FEATURES")
+            .when(changed("sanctions_hash"), "SANCTIONS_ENTRIES")
+            .when(changed("relationships_hash"), "RELATIONSHIPS"))
+
+
+def audit_runs(spark: SparkSession, base_dir: str, store: HistoryStore, runs: list[str]) -> dict[str, dict]:
+    """Violation counts of staged runs (one pass over their active sets)."""
+    active = spark.read.parquet(store.active).where(F.col("run_id").isin(runs))
+    dupes = (active.groupBy("run_id", "alias_hash").count().where(F.col("count") > 1)
+             .groupBy("run_id").agg(F.count("*").alias("n")))
+    parties = read_table(spark, base_dir, "party_pulls").select(
+        run_id(F.col("pulled_at")).alias("run_id"), F.explode("Profile._ID").alias("profile_id"))
+    listed = parties.where(F.col("run_id").isin(runs)).distinct()
+    absent = (active.select("run_id", "profile_id").distinct().join(listed, ["run_id", "profile_id"], "left_anti")
+              .groupBy("run_id").agg(F.count("*").alias("n")))
+    out = {r: {"duplicate_active_alias": 0, "profile_not_in_pull": 0} for r in runs}
+    for row in dupes.collect():
+        out[row["run_id"]]["duplicate_active_alias"] = row["n"]
+    for row in absent.collect():
+        out[row["run_id"]]["profile_not_in_pull"] = row["n"]
+    return out
+
+
 def run_loads(spark: SparkSession, base_dir: str, store: HistoryStore, audit_limits: dict[str, int] | None = None,
               feed_audit=None) -> list[dict]:
     """Apply every pull not yet published, in order: stage, audit, publish.
 
-    Resumes from the publish log.  A run failing its audit stays unpublished
-    and stops the sequence, since later loads must build on it.
+    All pending pulls are staged in one pass (see :func:`stage_pending`);
+    then each run is audited and published in pull order as a fast-forward
+    of the run before it.  Resumes from the publish log.  A run failing its
+    audit stays unpublished and stops the sequence, since later runs build
+    on it.
     """
     limits = {"duplicate_active_alias": 0, "profile_not_in_pull": 0, **(audit_limits or {})}
+    stamps = load_stamps(spark, base_dir)
     published_run, _ = current_run(spark, store)
-    last_pull = None
-    if published_run is not None:
-        done = [r for r in load_stamps(spark, base_dir) if r["run_id"] <= published_run]
-        last_pull = done[-1]["pulled_at"] if done else None
-    pending = load_stamps(spark, base_dir, after=last_pull)
-    if not pending:
+    first = 0 if published_run is None else next(
+        (i for i, r in enumerate(stamps) if r["run_id"] > published_run), len(stamps))
+    if first >= len(stamps):
         return []
+    last_pull = stamps[first - 1]["pulled_at"] if first > 0 else None
     stage_snapshots(spark, base_dir, store, after=last_pull)
+    stage_pending(spark, store, stamps, first, published_run)
+    runs = [r["run_id"] for r in stamps[first:]]
+    violations = audit_runs(spark, base_dir, store, runs)
     report = []
-    for stamp in pending:
-        base_run, _ = current_run(spark, store)
-        run = stage_run(spark, store, stamp["run_id"], stamp["pull_time"], stamp["stamp"], base_run)
-        violations = audit_run(spark, base_dir, store, run, stamp["pulled_at"])
+    base_run = published_run
+    for stamp in stamps[first:]:
+        run = stamp["run_id"]
+        found = dict(violations[run])
         if feed_audit is not None:
-            violations.update(feed_audit(stamp["pulled_at"]))
-        ok = all(violations.get(k, 0) <= v for k, v in limits.items())
+            found.update(feed_audit(stamp["pulled_at"]))
+        ok = all(found.get(k, 0) <= v for k, v in limits.items())
         published = ok and publish(spark, store, run, base_run)
-        report.append({"run_id": run, "violations": violations, "published": published})
+        report.append({"run_id": run, "violations": found, "published": published})
         if not published:
             break
+        base_run = run
     return report
 
 
