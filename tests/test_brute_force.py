@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Row
 
 from partylake.plans import decoded, explore
 from tests import brute as B
@@ -15,6 +16,15 @@ def _norm_rows(items):
     return sorted((tuple(norm(x) for x in r) for r in items), key=repr)
 
 
+def _plain(v):
+    """Spark rows (nested too) as plain tuples in field order."""
+    if isinstance(v, Row):
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, list):
+        return [_plain(x) for x in v]
+    return v
+
+
 def _latest(base, table="party_pulls"):
     return max(r["pulled_at"] for r in B.rows(base, table))
 
@@ -126,3 +136,110 @@ def test_legal_basis_chain(spark, root, folder):
 
 def _int(v):
     return None if v is None else int(v)
+
+
+def _location_parts(d, pull, r):
+    area = [(B.label(d, pull, "AreaCode", a["_AreaCodeID"]),
+             (B.entry(d, pull, "AreaCode", a["_AreaCodeID"]) or (None, {}))[1].get("Description"),
+             B.label(d, pull, "AreaCodeType",
+                     _int((B.entry(d, pull, "AreaCode", a["_AreaCodeID"]) or (None, {}))[1].get("AreaCodeTypeID"))))
+            for a in r["LocationAreaCode"] or []]
+    country = [(B.label(d, pull, "Country", c["_CountryID"]), B.label(d, pull, "CountryRelevance", c["_CountryRelevanceID"]))
+               for c in r["LocationCountry"] or []]
+    parts = [(B.label(d, pull, "LocPartType", p["_LocPartTypeID"]),
+              [(v["Value"], v["Comment"], B.label(d, pull, "LocPartValueStatus", v["_LocPartValueStatusID"]), v["_Primary"])
+               for v in p["LocationPartValue"] or []])
+             for p in r["LocationPart"] or []]
+    return area, country, parts
+
+
+def _address(d, pull, r):
+    area, country, parts = _location_parts(d, pull, r)
+    out = {}
+    if r["LocationAreaCode"]:
+        code = r["LocationAreaCode"][0]["_AreaCodeID"]
+        e = B.entry(d, pull, "AreaCode", code)
+        if e is not None:
+            desc = e[1].get("Description")
+            out["Area"] = desc if desc is not None else e[0]
+    if r["LocationCountry"] and B.entry(d, pull, "Country", r["LocationCountry"][0]["_CountryID"]) is not None:
+        out["Country"] = country[0][0]
+    address = []
+    for ptype, values in parts:
+        if not values:
+            continue
+        v = values[0][0]
+        if v is None or v == "" or v == "Unknown":
+            continue
+        if ptype.startswith("ADDRESS"):
+            address.append(v)
+        else:
+            out[ptype[:1].upper() + ptype[1:].lower()] = v
+    if address:
+        out["Address"] = ", ".join(address)
+    return out or None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_location_decode_and_addresses(spark, root, folder):
+    base = f"{root}/{folder}"
+    d = B.dictionary(base)
+    decoded_rows, addresses = [], []
+    for r in B.distinct(B.rows(base, "feed_locations"), ["_ID", "pulled_at"]):
+        pull = r["pulled_at"]
+        area, country, parts = _location_parts(d, pull, r)
+        decoded_rows.append((pull, r["_ID"], [x["_FeatureVersionID"] for x in r["FeatureVersionReference"] or []],
+                             [x["_IDRegDocumentID"] for x in r["IDRegDocumentReference"] or []], area, country, parts))
+        addresses.append((pull, r["_ID"], _address(d, pull, r)))
+    assert _norm_rows(_plain(r) for r in decoded.location_decode(spark, base).collect()) == _norm_rows(decoded_rows)
+    assert _norm_rows(decoded.location_addresses(spark, base).collect()) == _norm_rows(addresses)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_id_document_decode(spark, root, folder):
+    base = f"{root}/{folder}"
+    d = B.dictionary(base)
+    expected = []
+    for r in B.distinct(B.rows(base, "id_reg_documents")):
+        pull = r["pulled_at"]
+        area = B.entry(d, pull, "AreaCode", r["_IssuedByCountryID"])
+        country = (f"{area[1].get('Description') or 'Unknown'} ({area[0] if area[0] is not None else 'Unknown'})"
+                   if area else "Unknown (Unknown)")
+        number = (r["IDRegistrationNo"] or {}).get("_VALUE")
+        dates = [(B.label(d, pull, "IDRegDocDateType", x["_IDRegDocDateTypeID"]), tuple(B.period(d, pull, x["DatePeriod"]).values()))
+                 for x in r["DocumentDate"] or [] if x["DatePeriod"] is not None]
+        expected.append((pull, r["_IdentityID"], r["_ID"], B.label(d, pull, "IDRegDocType", r["_IDRegDocTypeID"]), country,
+                         number if number is not None else "Unknown", B.label(d, pull, "Validity", r["_ValidityID"]),
+                         r["_IssuedInLocationID"], dates))
+    got = [tuple(r[:8]) + ([(x[0], tuple(x[1])) for x in r[8]],) for r in decoded.id_document_decode(spark, base).collect()]
+    assert _norm_rows(got) == _norm_rows(expected)
+
+
+def _simplify(p):
+    s_range = p["start_fixed"] is None and p["start_from"] is not None
+    e_range = p["end_fixed"] is None and p["end_from"] is not None
+    out = dict.fromkeys(["date", "start_date", "end_date", "start_date_range", "end_date_range", "calendar_type"])
+    if (s_range and p["start_from"] == "Unknown" and p["start_to"] == "Unknown") or \
+            (e_range and p["end_from"] == "Unknown" and p["end_to"] == "Unknown"):
+        return out
+    if p["start_fixed"] is not None and p["end_fixed"] is not None:
+        if p["start_fixed"] == p["end_fixed"]:
+            out["date"] = p["start_fixed"]
+        else:
+            out["start_date"], out["end_date"] = p["start_fixed"], p["end_fixed"]
+    elif s_range and e_range and "Unknown" not in (p["start_from"], p["start_to"], p["end_from"], p["end_to"]):
+        out["start_date_range"] = {"from": p["start_from"], "to": p["start_to"]}
+        out["end_date_range"] = {"from": p["end_from"], "to": p["end_to"]}
+    else:
+        return out
+    out["calendar_type"] = p["calendar_type_value"]
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_period_simplify(spark, root, folder):
+    base = f"{root}/{folder}"
+    decoded_rows = decoded.date_period_decode(spark, base).collect()
+    expected = [(r["pulled_at"], r["feature_version_id"], r["period_index"], *_simplify(r.asDict()).values())
+                for r in decoded_rows]
+    assert _norm_rows(decoded.period_simplify(spark, base).collect()) == _norm_rows(expected)
