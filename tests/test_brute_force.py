@@ -243,3 +243,80 @@ def test_period_simplify(spark, root, folder):
     expected = [(r["pulled_at"], r["feature_version_id"], r["period_index"], *_simplify(r.asDict()).values())
                 for r in decoded_rows]
     assert _norm_rows(decoded.period_simplify(spark, base).collect()) == _norm_rows(expected)
+
+
+def _names(d, pull, identity, alias):
+    groups = {}
+    for g in ((identity.get("NamePartGroups") or {}).get("MasterNamePartGroup") or []):
+        npg = (g or {}).get("NamePartGroup") or {}
+        if npg.get("_ID") is not None:
+            groups[npg["_ID"]] = npg.get("_NamePartTypeID")
+    out = []
+    for dn in alias.get("DocumentedName") or []:
+        m = {}
+        parts = dn.get("DocumentedNamePart") or []
+        for part in parts:
+            v = part["NamePartValue"]
+            gid = v["_NamePartGroupID"]
+            key = B.label(d, pull, "NamePartType", groups[gid]) if gid in groups else "Unknown"
+            m[key] = v["_VALUE"]
+        if parts:
+            last = parts[-1]["NamePartValue"]
+            m["Script"] = B.label(d, pull, "Script", last["_ScriptID"])
+            m["ScriptStatus"] = B.label(d, pull, "ScriptStatus", last["_ScriptStatusID"])
+        out.append(m)
+    return out
+
+
+def _display(m):
+    if m is None:
+        return None
+    m = {k: v for k, v in m.items() if k not in ("Script", "ScriptStatus")}
+    if "Last Name" in m and "First Name" in m:
+        others = [v for k, v in m.items() if k not in ("Last Name", "First Name") and v is not None]
+        return f"{m['Last Name']}, {m['First Name']}" + (f" ({' '.join(others)})" if others else "")
+    values = [v for v in m.values() if v is not None]
+    return " ".join(values) if values else None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_silver_alias_refresh(spark, root, folder):
+    from partylake.plans import silver
+    import hashlib
+
+    base = f"{root}/{folder}"
+    d = B.dictionary(base)
+    latest = _latest(base)
+    expected = set()
+    for r in B.distinct([r for r in B.rows(base, "party_pulls") if r["pulled_at"] == latest], ["_FixedRef"]):
+        for p in r["Profile"] or []:
+            sub = B.entry(d, latest, "PartySubType", p["_PartySubTypeID"])
+            ptype = B.label(d, latest, "PartyType", _int(sub[1].get("PartyTypeID")) if sub else None)
+            for ident in p["Identity"] or []:
+                for a in B.distinct(ident["Alias"] or []):
+                    names = _names(d, latest, ident, a)
+                    expected.add(repr((p["_ID"], ident["_ID"], B.label(d, latest, "AliasType", a["_AliasTypeID"]),
+                                       bool(a["_Primary"]), [sorted(m.items()) for m in names], ptype,
+                                       B.label(d, latest, "PartySubType", p["_PartySubTypeID"]),
+                                       "APP_" + hashlib.md5(str(p["_ID"]).encode()).hexdigest())))
+    got = set()
+    for r in silver.silver_alias_refresh(spark, base).collect():
+        got.add(repr((r[0], r[1], r[2], r[3], [sorted(m.items()) for m in r[4]], r[5], r[6], r[7])))
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_multi_passport_parties(spark, root, folder):
+    base = f"{root}/{folder}"
+    d = B.dictionary(base)
+    latest = _latest(base)
+    counts = {r["profile_id"]: r["documents"] for r in explore.parties_with_document_type(spark, base).collect()}
+    names = {}
+    for r in B.distinct([r for r in B.rows(base, "party_pulls") if r["pulled_at"] == latest], ["_FixedRef"]):
+        for p in r["Profile"] or []:
+            ident = (p["Identity"] or [None])[0]
+            alias = next((a for a in (ident or {}).get("Alias") or [] if a["_Primary"]), None) if ident else None
+            dn = _names(d, latest, ident, alias)[:1] if alias else []
+            names.setdefault(p["_ID"], _display(dn[0]) if dn else None)
+    expected = [(pid, names.get(pid), n) for pid, n in counts.items() if n > 1]
+    assert _norm_rows(explore.multi_passport_parties(spark, base).collect()) == _norm_rows(expected)
