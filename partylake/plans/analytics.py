@@ -114,7 +114,7 @@ def two_level_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
         F.hll_union_agg("customer_sketch").alias("sketch"))
     return coarse.select(
         "country", "currency", "total_amount",
-        F.when(F.col("amounts") > 0, (F.col("total_amount") / F.col("amounts")).cast("double")).alias("avg_amount"),
+        F.when(F.col("amounts") > 0, F.col("total_amount").cast("double") / F.col("amounts")).alias("avg_amount"),
         F.hll_sketch_estimate("sketch").cast("bigint").alias("approx_customers"))
 
 
@@ -185,8 +185,8 @@ def store_moving_average(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = read_table(spark, base_dir, "retail_lines").select("store_id", "sale_date", "revenue")
     daily = lines.groupBy("store_id", "sale_date").agg(money_sum(F.col("revenue")).alias("daily_revenue"))
     w = Window.partitionBy("store_id").orderBy(F.unix_date("sale_date")).rangeBetween(-6, 0)
-    return daily.select("store_id", "sale_date", "daily_revenue",
-                        F.avg("daily_revenue").over(w).cast("double").alias("moving_avg_7d"))
+    mean = F.sum("daily_revenue").over(w).cast("double") / F.count("daily_revenue").over(w)
+    return daily.select("store_id", "sale_date", "daily_revenue", mean.alias("moving_avg_7d"))
 
 
 def store_product_rank(spark: SparkSession, base_dir: str) -> DataFrame:
