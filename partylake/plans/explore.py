@@ -18,16 +18,23 @@ from partylake.functions.text import key_value_pairs
 from partylake.operators import decode as D
 from partylake.operators.windows import ordered_row_number
 from partylake.plans.common import with_codes
-from partylake.sources.tables import read_feed, read_table, resolve_pull
+from partylake.sources.tables import read_feed, read_table, resolve_pull, slim_profiles
 
 
 def _pull_of(spark: SparkSession, base_dir: str, table: str, pull=None):
     return resolve_pull(read_table(spark, base_dir, table).select("pulled_at"), pull)
 
 
-def _profiles(spark: SparkSession, base_dir: str, pull) -> DataFrame:
-    """Distinct profiles of one pull: (pulled_at, fixed_ref, profile_id, profile)."""
-    parties = read_feed(spark, base_dir, "party_pulls", pull=pull)
+def _profiles(spark: SparkSession, base_dir: str, pull, fields: list[str] | None = None) -> DataFrame:
+    """Distinct profiles of one pull: (pulled_at, fixed_ref, profile_id, profile).
+
+    With ``fields`` only those profile fields are read.
+    """
+    project = None
+    if fields is not None:
+        project = ["_FixedRef", "_DeltaAction", "Comment", "pulled_at", "input_file",
+                   slim_profiles(sorted(set(fields) | {"_ID"}))]
+    parties = read_feed(spark, base_dir, "party_pulls", pull=pull, project=project)
     profiles = D.explode_profiles(parties).select(
         "pulled_at", "fixed_ref", F.col("profile._ID").alias("profile_id"), "profile")
     return profiles.where(F.col("profile_id").isNotNull()).dropDuplicates(["profile_id"])
@@ -37,7 +44,7 @@ def profiles_by_party_type(spark: SparkSession, base_dir: str, party_type: str =
                            pull=None) -> DataFrame:
     """Profiles of one party type (exact label) in a pull, with their sub-type."""
     pull = _pull_of(spark, base_dir, "party_pulls", pull)
-    profiles = _profiles(spark, base_dir, pull).select(
+    profiles = _profiles(spark, base_dir, pull, ["_PartySubTypeID"]).select(
         "pulled_at", "profile_id", F.col("profile._PartySubTypeID").alias("s"))
     typed = with_codes(profiles, spark, base_dir, D.PARTY_KINDS, pull)
     return (typed.where(D.party_type(F.col("s")) == F.lit(party_type))
@@ -58,7 +65,7 @@ def documents_of_type(spark: SparkSession, base_dir: str, document_type: str, pu
     wanted = (typed.where(D.label("IDRegDocType", F.col("_IDRegDocTypeID")) == F.lit(document_type))
               .select(F.col("_IdentityID").alias("identity_id"),
                       F.md5(F.to_json(F.struct(*[F.col(c) for c in docs.columns]))).alias("doc_digest")))
-    owners = _identity_owners(_profiles(spark, base_dir, pull))
+    owners = _identity_owners(_profiles(spark, base_dir, pull, ["Identity"]))
     held = wanted.join(owners, "identity_id")
     return (held.select("profile_id", "doc_digest").distinct()
             .groupBy("profile_id").agg(F.count("*").alias("documents")))
@@ -85,7 +92,7 @@ def multi_passport_parties(spark: SparkSession, base_dir: str, pull=None) -> Dat
     """Parties holding more than one passport, with display name and passport count."""
     pull = _pull_of(spark, base_dir, "party_pulls", pull)
     counts = documents_of_type(spark, base_dir, "Passport", pull).where(F.col("documents") > 1)
-    profiles = _profiles(spark, base_dir, pull).join(counts, "profile_id", "left_semi")
+    profiles = _profiles(spark, base_dir, pull, ["Identity"]).join(counts, "profile_id", "left_semi")
     named = with_codes(profiles, spark, base_dir, D.ALIAS_KINDS, pull)
     return (named.select("profile_id", _primary_name(F.col("profile")).alias("name"))
             .join(counts, "profile_id")
@@ -95,7 +102,7 @@ def multi_passport_parties(spark: SparkSession, base_dir: str, pull=None) -> Dat
 def parties_with_feature_details(spark: SparkSession, base_dir: str, pull=None) -> DataFrame:
     """Profiles with feature versions that carry details, and how many such versions."""
     pull = _pull_of(spark, base_dir, "party_pulls", pull)
-    profiles = _profiles(spark, base_dir, pull)
+    profiles = _profiles(spark, base_dir, pull, ["Feature"])
     versions = F.flatten(F.transform(F.coalesce(F.col("profile.Feature"), F.array()),
                                      lambda f: F.coalesce(f.getField("FeatureVersion"), F.array())))
     with_details = F.filter(versions, lambda v: F.size(F.coalesce(v.getField("VersionDetail"), F.array())) > 0)
@@ -110,7 +117,7 @@ def feature_detail_flatten(spark: SparkSession, base_dir: str, detail_type: str
                            pull=None) -> DataFrame:
     """One row per version detail of a chosen detail type, with readable feature types."""
     pull = _pull_of(spark, base_dir, "party_pulls", pull)
-    profiles = _profiles(spark, base_dir, pull)
+    profiles = _profiles(spark, base_dir, pull, ["Feature"])
     features = profiles.select("pulled_at", "profile_id", F.explode("profile.Feature").alias("f"))
     versions = features.select("*", F.explode("f.FeatureVersion").alias("v"))
     details = versions.select("*", F.posexplode("v.VersionDetail").alias("pos", "d"))
@@ -149,7 +156,7 @@ def feed_stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def first_profiles(spark: SparkSession, base_dir: str, n: int = 20, pull=None) -> DataFrame:
     """The n smallest profile IDs of a pull with their reference and alias count (a top-n report)."""
     pull = _pull_of(spark, base_dir, "party_pulls", pull)
-    profiles = _profiles(spark, base_dir, pull)
+    profiles = _profiles(spark, base_dir, pull, ["Identity"])
     alias_count = F.aggregate(F.coalesce(F.col("profile.Identity"), F.array()), F.lit(0).cast("bigint"),
                               lambda acc, i: acc + F.size(F.coalesce(i.getField("Alias"), F.array())))
     return (profiles.select("profile_id", F.col("fixed_ref"), alias_count.alias("alias_count"))
@@ -159,7 +166,7 @@ def first_profiles(spark: SparkSession, base_dir: str, n: int = 20, pull=None) -
 def bracket_sections(spark: SparkSession, base_dir: str, pull=None) -> DataFrame:
     """Profile remarks split into sections headed by bracketed source names."""
     pull = _pull_of(spark, base_dir, "party_pulls", pull)
-    profiles = _profiles(spark, base_dir, pull)
+    profiles = _profiles(spark, base_dir, pull, ["Comment"])
     comments = profiles.select("profile_id", F.posexplode("profile.Comment").alias("pos", "text")) \
         .where(F.col("text").isNotNull())
     sections = comments.select("profile_id", (F.col("pos") + 1).alias("comment_index"),
@@ -170,7 +177,7 @@ def bracket_sections(spark: SparkSession, base_dir: str, pull=None) -> DataFrame
 def key_value_extract(spark: SparkSession, base_dir: str, pull=None) -> DataFrame:
     """key=value and key={...} pairs of every feature version comment of a pull."""
     pull = _pull_of(spark, base_dir, "party_pulls", pull)
-    profiles = _profiles(spark, base_dir, pull)
+    profiles = _profiles(spark, base_dir, pull, ["Feature"])
     versions = F.flatten(F.transform(F.coalesce(F.col("profile.Feature"), F.array()),
                                      lambda f: F.coalesce(f.getField("FeatureVersion"), F.array())))
     rows = profiles.select("profile_id", F.explode(versions).alias("v"))

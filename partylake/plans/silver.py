@@ -23,19 +23,24 @@ from partylake.operators.codes import drop_dictionary
 from partylake.operators.joins import salted_join
 from partylake.plans.common import with_codes
 from partylake.session import new_work_dir
-from partylake.sources.tables import read_feed, read_table, resolve_pull
+from partylake.sources.tables import read_feed, read_table, resolve_pull, slim_profiles
 
 LINEAGE = ("pulled_at", "input_file")
 SECTION_HASHES = ["documents_hash", "features_hash", "sanctions_hash", "relationships_hash"]
 
 
-def _feed(spark: SparkSession, base_dir: str, table: str, pull=None, after=None, all_pulls=False) -> DataFrame:
-    return read_feed(spark, base_dir, table, pull=pull, after=after, all_pulls=all_pulls)
+def _feed(spark: SparkSession, base_dir: str, table: str, pull=None, after=None, all_pulls=False,
+          profile_fields: list[str] | None = None) -> DataFrame:
+    project = None
+    if profile_fields is not None:
+        project = ["_FixedRef", "_DeltaAction", "Comment", "pulled_at", "input_file", slim_profiles(profile_fields)]
+    return read_feed(spark, base_dir, table, pull=pull, after=after, all_pulls=all_pulls, project=project)
 
 
 def pull_aliases(spark: SparkSession, base_dir: str, pull=None, after=None, all_pulls=False) -> DataFrame:
     """Distinct decoded alias rows, with keys, of one pull or of a set of pulls."""
-    parties = _feed(spark, base_dir, "party_pulls", pull, after, all_pulls)
+    parties = _feed(spark, base_dir, "party_pulls", pull, after, all_pulls,
+                    profile_fields=["_ID", "_PartySubTypeID", "Identity"])
     profiles = D.explode_profiles(parties)
     decoded = with_codes(profiles, spark, base_dir, D.ALIAS_KINDS, pull)
     aliases = D.distinct_aliases(drop_dictionary(D.alias_rows(decoded)), ["pulled_at"])
@@ -75,7 +80,7 @@ def section_fingerprints(spark: SparkSession, base_dir: str, primary_names: Data
         docs.select("pulled_at", F.col("_IdentityID").alias("identity_id"), K.element_digest(_content(docs)).alias("h"))
         .where(F.col("identity_id").isNotNull()), ["pulled_at", "identity_id"], name="documents_hash")
 
-    parties = _feed(spark, base_dir, "party_pulls", **scope)
+    parties = _feed(spark, base_dir, "party_pulls", profile_fields=["_ID", "Feature"], **scope)
     profiles = D.explode_profiles(parties).select("pulled_at", F.col("profile._ID").alias("profile_id"), "profile") \
         .where(F.col("profile_id").isNotNull())
     feature_elems = profiles.select("pulled_at", "profile_id", F.explode("profile.Feature").alias("f")) \

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Column sets whose equality makes two feed rows copies of one another
@@ -55,14 +55,29 @@ def only_pull(df: DataFrame, pull) -> DataFrame:
     return df.where(F.col("pulled_at") == F.lit(pull))
 
 
+def slim_profiles(fields: list[str]) -> Column:
+    """``Profile`` reduced to some of its fields, so only those are read from Parquet.
+
+    Field extraction from the array (rather than a lambda) is what lets the
+    nested-schema pruning reach the scan.
+    """
+    return F.arrays_zip(*[F.col(f"Profile.{f}").alias(f) for f in fields]).alias("Profile")
+
+
 def read_feed(spark: SparkSession, base_dir: str, table: str, pull=None, all_pulls: bool = False,
-              after=None) -> DataFrame:
+              after=None, project: list | None = None) -> DataFrame:
     """Distinct rows of a feed table.
 
     One pull (default: the latest), every pull (``all_pulls``), or every pull
-    newer than ``after``; the pull filter reaches the Parquet scan.
+    newer than ``after``; the pull filter reaches the Parquet scan.  For
+    tables de-duplicated on a copy key, ``project`` (columns or expressions,
+    keys included) is applied before the de-duplication: copies are
+    identical, so this is equivalent and lets the scan read only what is
+    needed.
     """
     df = read_table(spark, base_dir, table)
+    if project is not None and table in FEED_COPY_KEYS:
+        df = df.select(*project)
     if after is not None:
         df = df.where(F.col("pulled_at") > F.lit(after))
     elif not all_pulls:
