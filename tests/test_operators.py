@@ -99,3 +99,18 @@ def test_record_fanout_matches_rows(spark, odd):
     got = {r["customer_id"]: {k: (v["full_name"], list(v["addresses"])) for k, v in r["records"].items()}
            for r in customers.record_fanout(spark, odd).collect()}
     assert got == expected
+
+
+def test_ordered_row_number_spreads_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from partylake.operators.windows import ordered_row_number
+
+    # One key holds most rows; a null key and single-row keys are mixed in.
+    rows = [(1, i, f"r{i % 7}") for i in range(500)] + [(None, 1, "a"), (None, 2, None)] + \
+        [(k, 0, "x") for k in range(2, 40)]
+    df = spark.createDataFrame(rows, "k long, a long, b string")
+    order = [F.col("a").asc(), F.col("b").asc_nulls_first()]
+    got = ordered_row_number(df, "k", order, "n", partitions=7)
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
