@@ -10,6 +10,7 @@ from partylake.session import new_work_dir
 from partylake.sources.tables import read_table
 
 _CODE_TABLES: dict[tuple[str, str], str] = {}
+_PULL_COUNTS: dict[tuple[str, str], int] = {}
 
 
 def stored_codes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,6 +37,22 @@ def dictionary(spark: SparkSession, base_dir: str, kinds: list[str], pull=None)
     return codes.pull_dictionary(table, kinds)
 
 
+def dictionary_pulls(spark: SparkSession, base_dir: str) -> int:
+    """Number of pulls in the stored code table (the row count of the per-pull dictionary)."""
+    key = (spark.sparkContext.applicationId, base_dir)
+    if key not in _PULL_COUNTS:
+        _PULL_COUNTS[key] = stored_codes(spark, base_dir).select("pulled_at").distinct().count()
+    return _PULL_COUNTS[key]
+
+
 def with_codes(df: DataFrame, spark: SparkSession, base_dir: str, kinds: list[str], pull=None) -> DataFrame:
-    """Attach each row's pull dictionary for ``kinds``."""
-    return codes.with_dictionary(df, dictionary(spark, base_dir, sorted(set(kinds)), pull))
+    """Attach each row's pull dictionary for ``kinds`` (left equi-join on ``pulled_at``).
+
+    The dictionary has one row per pull; it is broadcast when the stored
+    code table proves it has at most ``codes.MAX_BROADCAST_PULLS`` pulls,
+    and shuffled otherwise.
+    """
+    d = dictionary(spark, base_dir, sorted(set(kinds)), pull)
+    rows = 1 if pull is not None else dictionary_pulls(spark, base_dir)
+    side = F.broadcast(d) if rows <= codes.MAX_BROADCAST_PULLS else d
+    return df.join(side, "pulled_at", "left")

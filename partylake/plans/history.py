@@ -287,7 +287,8 @@ def stage_pending(spark: SparkSession, store: HistoryStore, stamps: list, first:
     runs = [r["run_id"] for r in pending]
     snaps = (spark.read.parquet(store.snapshots).where(F.col("run_id").isin(runs))
              .select(*D.ALIAS_COLUMNS, *KEY_COLUMNS, *SECTION_HASHES, "run_id"))
-    idx_col = F.coalesce(*[F.when(F.col("run_id") == r, F.lit(idx_of[r])) for r in runs])
+    idx_map = F.create_map(*[x for r in runs for x in (F.lit(r), F.lit(idx_of[r]))])
+    idx_col = idx_map[F.col("run_id")]
     present = snaps.select(*D.ALIAS_COLUMNS, *KEY_COLUMNS, *SECTION_HASHES, idx_col.alias("idx"),
                            F.lit(False).alias("is_base"), F.lit(None).cast("int").alias("base_version"),
                            F.lit(None).cast("string").alias("base_updated_at"))
