@@ -72,3 +72,17 @@ def row_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
     hashed = fingerprint_rows(entries, ["pulled_at", "input_file"])
     return hashed.select("pulled_at", F.col("_ID").alias("entry_id"), F.col("_ProfileID").alias("profile_id"),
                          "row_hash")
+
+
+def violations_by_pull(spark: SparkSession, base_dir: str) -> dict:
+    """``{pulled_at: {"entity.check": violations}}`` for every pull (a small table, collected)."""
+    out: dict = {}
+    for r in feed_integrity_audit(spark, base_dir).collect():
+        out.setdefault(r["pulled_at"], {})[f"{r['entity']}.{r['check_name']}"] = r["violations"]
+    return out
+
+
+def feed_audit_gate(spark: SparkSession, base_dir: str):
+    """A publish hook: the feed-audit counts of a pull, to compare with configured limits."""
+    counts = violations_by_pull(spark, base_dir)
+    return lambda pull: counts.get(pull, {})

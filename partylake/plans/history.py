@@ -442,13 +442,23 @@ def run_loads(spark: SparkSession, base_dir: str, store: HistoryStore, audit_lim
 _STORES: dict[tuple[str, str], HistoryStore] = {}
 
 
-def built_history(spark: SparkSession, base_dir: str) -> HistoryStore:
-    """The alias history of all pulls, built once per session and base folder."""
+def built_history(spark: SparkSession, base_dir: str, feed_limits: dict[str, int] | None = None) -> HistoryStore:
+    """The alias history of all pulls, built once per session and base folder.
+
+    ``feed_limits`` (``{"entity.check": max violations}``, see
+    ``plans.audit.feed_integrity_audit``) blocks publishing a pull whose
+    feed audit exceeds them; by default no feed limit applies.
+    """
     key = (spark.sparkContext.applicationId, base_dir)
     store = _STORES.get(key)
     if store is None:
         store = HistoryStore(new_work_dir(spark, "alias_history"))
-        run_loads(spark, base_dir, store)
+        gate = None
+        if feed_limits:
+            from partylake.plans.audit import feed_audit_gate
+
+            gate = feed_audit_gate(spark, base_dir)
+        run_loads(spark, base_dir, store, audit_limits=feed_limits, feed_audit=gate)
         _STORES[key] = store
     return store
 

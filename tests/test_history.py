@@ -100,3 +100,16 @@ def test_restart_resumes_without_reapplying(spark, root):
     assert second and all(r["published"] for r in second)
     assert H.run_loads(spark, base, store) == []
     assert _rows(H.published_history(spark, store)) == _rows(H.published_history(spark, one_shot))
+
+
+def test_feed_audit_limits_block_publishing(spark, root):
+    from partylake.plans.audit import feed_audit_gate
+
+    base = f"{root}/odd"
+    store = H.HistoryStore(new_work_dir(spark, "history-gated"))
+    report = H.run_loads(spark, base, store, audit_limits={"party_pulls.repeated_row": 0},
+                         feed_audit=feed_audit_gate(spark, base))
+    blocked = [r for r in report if not r["published"]]
+    assert blocked, "the odd copy repeats party rows, so some pull must be held back"
+    assert blocked[0]["violations"]["party_pulls.repeated_row"] > 0
+    assert all(r["published"] for r in report[:-1]) and not report[-1]["published"]
