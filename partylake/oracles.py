@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``plans/sql/<job>.sql`` file computes a job's expected result directly
 from the input tables, registered as views under their table names.  The
@@ -13,7 +13,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

@@ -1,4 +1,4 @@
-"""Plain-Python references computed row by row from the Parquet files (small inputs only)."""
+"""Plain-Python expected results computed row by row from the Parquet files (small inputs only)."""
 
 from __future__ import annotations
 

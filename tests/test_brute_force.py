@@ -1,4 +1,4 @@
-"""Jobs compared with plain-Python references on small inputs (sf0.001 and the odd-rows copy)."""
+"""Jobs compared with plain-Python expected results on small inputs (sf0.001 and the odd-rows copy)."""
 
 from __future__ import annotations
 
