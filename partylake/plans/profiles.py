@@ -45,16 +45,33 @@ def _decoded_locations(spark: SparkSession, base_dir: str, pull) -> DataFrame:
         "location_id", F.struct("location_id", "location_area", "location_country", "location_parts").alias("loc"))
 
 
-def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write a layer and read it back: the next layer starts from a short plan."""
-    path = new_work_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+_LAYERS: dict[tuple, str] = {}
+
+
+def _stored(spark: SparkSession, name: str, key: tuple, build) -> DataFrame:
+    """A layer written once per session and input, then read back.
+
+    The next layer starts from a short plan over stored files, and a layer
+    already written in this session for the same input and pull is reused.
+    """
+    full_key = (spark.sparkContext.applicationId, name) + key
+    path = _LAYERS.get(full_key)
+    if path is None:
+        path = new_work_dir(spark, name)
+        build().write.mode("overwrite").parquet(path)
+        _LAYERS[full_key] = path
     return spark.read.parquet(path)
 
 
+def _pull(spark: SparkSession, base_dir: str, pull):
+    return resolve_pull(read_table(spark, base_dir, "party_pulls").select("pulled_at"), pull)
+
+
 def silver_profiles(spark: SparkSession, base_dir: str, pull=None) -> DataFrame:
     """One complete nested record per profile of a pull (default: the latest), stored and read back."""
-    return _stored(spark, "silver_profiles", build_silver_profiles(spark, base_dir, pull))
+    pull = _pull(spark, base_dir, pull)
+    return _stored(spark, "silver_profiles", (base_dir, pull),
+                   lambda: build_silver_profiles(spark, base_dir, pull))
 
 
 def build_silver_profiles(spark: SparkSession, base_dir: str, pull=None) -> DataFrame:
@@ -153,7 +170,12 @@ def _non_empty(arr: Column) -> Column:
 
 def silver_simplified(spark: SparkSession, base_dir: str, pull=None) -> DataFrame:
     """Profile records with readable simplified aliases, features, sanctions, documents and relationships."""
-    p = silver_profiles(spark, base_dir, pull)
+    pull = _pull(spark, base_dir, pull)
+    return _stored(spark, "silver_simplified", (base_dir, pull), lambda: _simplify(silver_profiles(spark, base_dir, pull)))
+
+
+def _simplify(p: DataFrame) -> DataFrame:
+    """The plan of :func:`silver_simplified` over a stored profile layer."""
     aliases = F.transform("aliases", lambda a: a.dropFields("identity_id"))
     features = F.transform("features", lambda f: F.struct(
         f.getField("feature_type").alias("type"),
@@ -187,10 +209,10 @@ def silver_simplified(spark: SparkSession, base_dir: str, pull=None) -> DataFram
         r.getField("to_profile_id").cast("string").alias("to_profile_id"),
         simplify_period(r.getField("period")).alias("date_period"),
         r.getField("to_profile_documented_name").alias("to_profile_names")))
-    return _stored(spark, "silver_simplified", p.select(
+    return p.select(
         "*", aliases.alias("aliases_enriched"), features.alias("features_enriched"),
         sanctions.alias("sanction_entries_enriched"), documents.alias("id_documents_enriched"),
-        relationships.alias("relationships_enriched")))
+        relationships.alias("relationships_enriched"))
 
 
 def _address(loc: Column) -> Column:
@@ -209,7 +231,12 @@ def _address(loc: Column) -> Column:
 
 def gold_profiles(spark: SparkSession, base_dir: str, pull=None) -> DataFrame:
     """Simplified profiles with business columns: names, addresses, sanctions, identifications, features, relations."""
-    s = silver_simplified(spark, base_dir, pull)
+    pull = _pull(spark, base_dir, pull)
+    return _stored(spark, "gold_profiles", (base_dir, pull), lambda: _gold(silver_simplified(spark, base_dir, pull)))
+
+
+def _gold(s: DataFrame) -> DataFrame:
+    """The plan of :func:`gold_profiles` over a stored simplified layer."""
     names = F.flatten(F.transform("aliases_enriched", lambda a: F.transform(
         a.getField("documented_names"), lambda m: F.map_concat(
             F.map_filter(m, lambda k, v: k != "ScriptStatus"),
@@ -252,10 +279,10 @@ def gold_profiles(spark: SparkSession, base_dir: str, pull=None) -> DataFrame:
                         F.when(loc.isNotNull(), _address(loc)).alias("Location"))
 
     features = F.transform(F.filter(feats, lambda f: f.getField("type") != "Location"), feature_view)
-    return _stored(spark, "gold_profiles", s.select(
+    return s.select(
         "*", names.alias("names"), addresses.alias("addresses"), sanctions.alias("sanctions"),
         identifications.alias("identifications"), features.alias("additional-features"),
-        F.col("relationships_enriched").alias("relations")))
+        F.col("relationships_enriched").alias("relations"))
 
 
 def profile_json_export(spark: SparkSession, base_dir: str, profile_ids: list[int] | None = None,
