@@ -67,15 +67,16 @@ def daily_stats(events: DataFrame) -> DataFrame:
         F.coalesce(F.col("event_counts"), F.create_map().cast("map<string,bigint>")).alias("event_counts"))
 
 
-def apply_arrival_batch(arrived: DataFrame, batch_date, table_path: str) -> None:
-    """Recompute the event dates touched by one arrival day and overwrite only those partitions.
+def apply_arrival_batch(staged: DataFrame, batch_date, touched: list, table_path: str) -> None:
+    """Recompute the event dates one arrival day touches and overwrite only those partitions.
 
-    ``arrived`` holds every normalised event; the batch is its rows of
-    ``batch_date``, and the recomputation reads events arrived up to it.
+    ``staged`` holds every normalised event partitioned by ``event_date``;
+    only the touched dates' partitions are read (partition pruning), limited
+    to events arrived up to the batch.
     """
-    batch = arrived.where(F.col("arrival_date") == F.lit(batch_date))
-    touched = batch.select("event_date").distinct()
-    upto = arrived.where(F.col("arrival_date") <= F.lit(batch_date)).join(touched, "event_date", "left_semi")
+    if not touched:
+        return
+    upto = staged.where(F.col("event_date").isin(touched) & (F.col("arrival_date") <= F.lit(batch_date)))
     (daily_stats(upto).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(table_path))
 
@@ -84,11 +85,14 @@ def late_data_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily active users and per-type counts kept current batch by batch as events arrive."""
     events = normalised_events(read_table(spark, base_dir, "user_events"))
     root = new_work_dir(spark, "late_data_upsert")
-    staged = f"{root}/events"
-    events.write.mode("overwrite").partitionBy("arrival_date").parquet(staged)
-    arrived = spark.read.parquet(staged)
+    staged_path = f"{root}/events"
+    events.write.mode("overwrite").partitionBy("event_date").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    # Which event dates each arrival day touches: at most one row per (arrival day, event date).
+    touches: dict = {}
+    for r in staged.select("arrival_date", "event_date").distinct().collect():
+        touches.setdefault(r["arrival_date"], []).append(r["event_date"])
     table = f"{root}/daily"
-    days = [r[0] for r in arrived.select("arrival_date").distinct().orderBy("arrival_date").collect()]
-    for day in days:
-        apply_arrival_batch(arrived, day, table)
+    for day in sorted(touches):
+        apply_arrival_batch(staged, day, sorted(touches[day]), table)
     return spark.read.parquet(table).select("event_date", "dau", "events", "event_counts")
