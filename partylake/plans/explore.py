@@ -220,3 +220,19 @@ def load_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
     ts = F.col("pulled_at")
     return pulls.select("pulled_at", extraction_timestamp(ts).alias("extraction_timestamp"),
                         updated_at_text(ts).alias("updated_at"), run_id(ts).alias("run_id"))
+
+
+def relationship_hub_report(spark: SparkSession, base_dir: str, n: int = 10, pull=None) -> DataFrame:
+    """The n profiles with the most incoming links in a pull, with their share of all links (a top-n report).
+
+    Hub parties (one target can hold a large share of all links) are where
+    relationship changes ripple furthest: renaming a hub changes the
+    relationship fingerprint of every party linked to it.
+    """
+    pull = _pull_of(spark, base_dir, "profile_relationships", pull)
+    rels = read_feed(spark, base_dir, "profile_relationships", pull=pull).select("_ID", "_ToProfileID").distinct()
+    total = rels.select("_ID").distinct().count()
+    incoming = rels.groupBy(F.col("_ToProfileID").alias("profile_id")).agg(F.countDistinct("_ID").alias("incoming"))
+    top = incoming.orderBy(F.col("incoming").desc(), F.col("profile_id")).limit(n)
+    return top.select("profile_id", "incoming",
+                      (F.col("incoming") / F.lit(max(total, 1))).cast("double").alias("share_of_links"))

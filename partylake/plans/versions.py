@@ -151,3 +151,17 @@ def gold_record_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active aliases and distinct profiles per record type and sub-type of the flat gold table."""
     return (gold_cdm(spark, base_dir).groupBy("RECORD_TYPE", "RECORD_SUB_TYPE")
             .agg(F.count("*").alias("aliases"), F.countDistinct("OFAC_RISK_ID").alias("profiles")))
+
+
+def profile_change_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per profile and pull with changes: inserted, updated and closed aliases and what triggered updates.
+
+    Explains each recorded update of a party at a glance: which sections
+    (documents, features, sanctions entries, relationships) changed when.
+    """
+    changes = change_log(spark, base_dir)
+    return changes.groupBy("profile_id", "extraction_timestamp").agg(
+        F.count_if(F.col("action") == "insert").alias("inserts"),
+        F.count_if(F.col("action") == "update").alias("updates"),
+        F.count_if(F.col("action") == "delete").alias("deletes"),
+        F.array_sort(F.collect_set("update_type")).alias("update_types"))

@@ -113,3 +113,14 @@ def test_feed_audit_limits_block_publishing(spark, root):
     assert blocked, "the odd copy repeats party rows, so some pull must be held back"
     assert blocked[0]["violations"]["party_pulls.repeated_row"] > 0
     assert all(r["published"] for r in report[:-1]) and not report[-1]["published"]
+
+
+def test_change_timeline_adds_up_to_the_change_counts(spark, root):
+    from partylake.plans import versions
+
+    base = f"{root}/sf0.001"
+    per_profile = versions.profile_change_timeline(spark, base).agg(
+        F.sum("inserts"), F.sum("updates"), F.sum("deletes")).first()
+    by_action = {r["action"]: r["n"] for r in versions.snapshot_diff(spark, base)
+                 .groupBy("action").agg(F.sum("changes").alias("n")).collect()}
+    assert tuple(per_profile) == (by_action.get("insert", 0), by_action.get("update", 0), by_action.get("delete", 0))

@@ -114,3 +114,12 @@ def test_ordered_row_number_spreads_a_hot_key(spark):
     got = ordered_row_number(df, "k", order, "n", partitions=7)
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_hub_report_leads_with_the_most_linked_profile(spark, small):
+    from partylake.plans import explore
+
+    hubs = explore.relationship_hub_report(spark, small, n=3).collect()
+    counts = explore.multi_relationship_profiles(spark, small, n=0).collect()
+    assert hubs[0]["incoming"] == max(r["incoming"] for r in counts)
+    assert all(0 < h["share_of_links"] <= 1 for h in hubs)
