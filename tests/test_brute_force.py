@@ -320,3 +320,26 @@ def test_multi_passport_parties(spark, root, folder):
             names.setdefault(p["_ID"], _display(dn[0]) if dn else None)
     expected = [(pid, names.get(pid), n) for pid, n in counts.items() if n > 1]
     assert _norm_rows(explore.multi_passport_parties(spark, base).collect()) == _norm_rows(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_sanctions_program_exposure(spark, root, folder):
+    base = f"{root}/{folder}"
+    chain = decoded.legal_basis_chain(spark, base).where("sanctions_program IS NOT NULL").collect()
+    pulls = sorted({r["pulled_at"] for r in B.rows(base, "sanctions_entries")})
+    members = {}
+    for r in chain:
+        members.setdefault((r["pulled_at"].replace(tzinfo=None), r["sanctions_program"]), set()).add(r["profile_id"])
+    programs = {p for _, p in members}
+    expected = []
+    for i, pull in enumerate(pulls):
+        key = pull.astimezone(B.dt.timezone.utc).replace(tzinfo=None)
+        prev = pulls[i - 1].astimezone(B.dt.timezone.utc).replace(tzinfo=None) if i else None
+        for prog in programs:
+            now = members.get((key, prog), set())
+            before = members.get((prev, prog), set()) if prev else set()
+            if now or before:
+                expected.append((key, prog, len(now), len(now - before) if i else 0, len(before - now)))
+    got = [r for r in decoded.sanctions_program_exposure(spark, base).collect()
+           if r["profiles"] or r["left"]]
+    assert _norm_rows(got) == _norm_rows(expected)
