@@ -1,32 +1,29 @@
 """Alias history (SCD-2), change log and write-audit-publish of each load.
 
-Each pull is one load, applied in ``pulled_at`` order:
-
-1. *stage*: the pull's alias snapshot is full-outer-joined with the active
-   history on ``alias_hash`` and the resulting changes are written once, to
-   the change log partition of the load's run;
-2. the run's active set is derived from the stored changes (the closed rows of
-   a run are its ``delete`` changes, so they are never rewritten);
-3. *audit*: the staged run is checked (no duplicate active alias, every
-   active profile present in the pull, optional feed-audit limits);
-4. *publish*: a log row makes the run current, only when it was built on the
-   currently published run (fast-forward).
-
-Readers resolve the published run through the publish log, so a staged run
-is invisible until published.  A stop at any point resumes from the log: a
-published load is never applied twice, and a staged but unpublished one is
-simply staged again (its partitions are overwritten).
-
-Decisions per alias (matched on profile, identity, type, primary flag,
-names and party types):
+Each pull is one load, applied in ``pulled_at`` order.  An alias is matched
+on profile, identity, type, primary flag, names and party types
+(``alias_hash``):
 
 * new in the pull: ``insert`` at version 1;
 * gone from the pull: ``delete`` (closed with ``end_date`` = pull time);
 * primary with any section fingerprint changed: ``delete`` of the old row and
   ``update`` re-adding it at version + 1;
-* otherwise nothing.
+* otherwise nothing.  A returning alias starts again at version 1.
+
+After a pull is applied the active aliases are exactly that pull's aliases,
+so the changes of every pending pull follow from consecutive snapshots.
+:func:`stage_pending` computes them for all pending pulls in one pass
+(``lag``/``lead`` over each alias's pulls) and writes each pull's run: its
+change-log partition and its active set.  Then, in pull order, each run is
+*audited* (no duplicate active alias, every active profile present in the
+pull, optional feed-audit limits) and *published* by a publish-log row, only
+as a fast-forward of the currently published run.
 
-A returning alias starts again at version 1.
+Readers resolve the published run through the publish log, so a staged run
+is invisible until published.  A stop at any point resumes from the log: a
+published load is never applied twice, and staged but unpublished runs are
+simply staged again.  :func:`snapshot_changes` is the same decision applied
+to one snapshot against an active history (the single-load form).
 """
 
 from __future__ import annotations
@@ -49,7 +46,6 @@ TABLE_NAME = "silver_alias_history"
 HISTORY_COLUMNS = D.ALIAS_COLUMNS + ["version", "active_flag", "updated_at", "end_date"]
 KEY_COLUMNS = ["alias_id", "alias_hash", "app_profile_id"]
 STORED_COLUMNS = HISTORY_COLUMNS + KEY_COLUMNS + SECTION_HASHES
-CHANGE_COLUMNS = ["action", "update_type", "extraction_timestamp"] + STORED_COLUMNS
 
 LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -230,38 +226,12 @@ def stage_snapshots(spark: SparkSession, base_dir: str, store: HistoryStore, aft
      .write.mode("overwrite").options(**dynamic).partitionBy("run_id").parquet(store.snapshots))
 
 
-def stage_run(spark: SparkSession, store: HistoryStore, run: str, pull_time: str, stamp: str,
-              base_run: str | None) -> str:
-    """Write one load's changes and its active set from the staged snapshot; returns its run id."""
-    active = (spark.read.parquet(f"{store.active}/run_id={base_run}") if base_run
-              else _empty_history(spark)).select(*STORED_COLUMNS)
-    snapshot = spark.read.parquet(f"{store.snapshots}/run_id={run}")
-    changes = snapshot_changes(snapshot, active, pull_time, stamp)
-    changes.write.mode("overwrite").parquet(f"{store.changes}/run_id={run}")
-    stored = spark.read.parquet(f"{store.changes}/run_id={run}")
-    added = stored.where(F.col("action").isin("insert", "update")).select(*STORED_COLUMNS)
-    closed_keys = stored.where(F.col("action") == "delete").select("alias_hash")
-    kept = active.join(closed_keys, "alias_hash", "left_anti").select(*STORED_COLUMNS)
-    kept.unionByName(added).write.mode("overwrite").parquet(f"{store.active}/run_id={run}")
-    return run
-
-
-def audit_run(spark: SparkSession, base_dir: str, store: HistoryStore, run: str, pull) -> dict[str, int]:
-    """Violation counts of a staged run: duplicate active aliases, active profiles absent from the pull."""
-    active = spark.read.parquet(f"{store.active}/run_id={run}")
-    dupes = active.groupBy("alias_hash").count().where(F.col("count") > 1).count()
-    parties = read_table(spark, base_dir, "party_pulls").where(F.col("pulled_at") == F.lit(pull))
-    listed = parties.select(F.explode("Profile._ID").alias("profile_id")).distinct()
-    absent = active.select("profile_id").distinct().join(listed, "profile_id", "left_anti").count()
-    return {"duplicate_active_alias": dupes, "profile_not_in_pull": absent}
-
-
 def publish(spark: SparkSession, store: HistoryStore, run: str, base_run: str | None) -> bool:
     """Make ``run`` current if it was built on the current run (fast-forward); log it."""
     current, seq = current_run(spark, store)
     if current != base_run:
         return False
-    row = [("silver_alias_history", seq + 1, run, base_run, _dt.datetime.now(_dt.timezone.utc))]
+    row = [(TABLE_NAME, seq + 1, run, base_run, _dt.datetime.now(_dt.timezone.utc))]
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(store.log)
     return True
 

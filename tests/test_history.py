@@ -124,3 +124,26 @@ def test_change_timeline_adds_up_to_the_change_counts(spark, root):
     by_action = {r["action"]: r["n"] for r in versions.snapshot_diff(spark, base)
                  .groupBy("action").agg(F.sum("changes").alias("n")).collect()}
     assert tuple(per_profile) == (by_action.get("insert", 0), by_action.get("update", 0), by_action.get("delete", 0))
+
+
+def test_unpublished_runs_are_listed_and_can_be_discarded(spark, root):
+    base = f"{root}/sf0.001"
+    store = H.HistoryStore(new_work_dir(spark, "history-discard"))
+    calls = {"n": 0}
+
+    def failing_third(pull):
+        calls["n"] += 1
+        return {"feed_problem": 1 if calls["n"] == 3 else 0}
+
+    H.run_loads(spark, base, store, audit_limits={"feed_problem": 0}, feed_audit=failing_third)
+    runs = {r["run_id"]: r["published"] for r in H.list_runs(spark, store).collect()}
+    staged = sorted(r for r, published in runs.items() if not published)
+    published = sorted(r for r, p in runs.items() if p)
+    assert staged and published
+    H.discard_run(spark, store, staged[-1])
+    after = {r["run_id"] for r in H.list_runs(spark, store).collect()}
+    assert staged[-1] not in after and set(published) <= after
+    with pytest.raises(ValueError):
+        H.discard_run(spark, store, published[0])
+    # Readers still see exactly the last published run.
+    assert H.current_run(spark, store)[0] == published[-1]
