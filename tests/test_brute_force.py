@@ -343,3 +343,39 @@ def test_sanctions_program_exposure(spark, root, folder):
     got = [r for r in decoded.sanctions_program_exposure(spark, base).collect()
            if r["profiles"] or r["left"]]
     assert _norm_rows(got) == _norm_rows(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_alias_document_coverage(spark, root, folder):
+    from partylake.plans import silver
+
+    base = f"{root}/{folder}"
+    latest = _latest(base)
+    aliases = [r["identity_id"] for r in silver.silver_alias_refresh(spark, base).collect()]
+    docs = [r["_IdentityID"] for r in B.distinct([r for r in B.rows(base, "id_reg_documents") if r["pulled_at"] == latest])]
+    matched = sum(docs.count(a) for a in aliases if a is not None)
+    no_doc = sum(1 for a in aliases if a is None or a not in docs)
+    no_alias = sum(1 for d in docs if d is None or d not in aliases)
+    got = tuple(silver.alias_document_coverage(spark, base).first())
+    assert got == (matched + no_doc + no_alias, matched, no_doc, no_alias)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_gold_cdm_from_active_history(spark, root, folder):
+    import hashlib
+
+    from partylake.plans import versions
+
+    base = f"{root}/{folder}"
+    active = versions.scd1_current(spark, base).collect()
+    expected = []
+    for r in active:
+        ptype, sub = r["party_type"], r["party_sub_type"]
+        names = r["documented_names"]
+        expected.append((r["profile_id"], "APP_" + hashlib.md5(str(r["profile_id"]).encode()).hexdigest(),
+                         _display(names[0]) if names else None, "I" if ptype == "Individual" else "E",
+                         "Company" if ptype == "Entity" and sub not in ("Vessel", "Aircraft") else sub,
+                         r["updated_at"]))
+    got = [(r["OFAC_RISK_ID"], r["UNIQUE_RISK_ID"], r["NAME"], r["RECORD_TYPE"], r["RECORD_SUB_TYPE"],
+            r["LAST_UPDATE_DATE"].strftime("%Y-%m-%d %H:%M:%S")) for r in versions.gold_cdm(spark, base).collect()]
+    assert _norm_rows(got) == _norm_rows(expected)
