@@ -29,6 +29,31 @@ def point_text(point: Column) -> Column:
     )
 
 
+def _point_sql(p: str) -> str:
+    return (f"if({p} is null, null, concat_ws('-', cast({p}.Year as string), cast({p}.Month as string), "
+            f"cast({p}.Day as string)))")
+
+
+def _boundary_sql(b: str) -> tuple[str, str, str]:
+    f, t = f"{b}.From", f"{b}.To"
+    fixed = (f"coalesce({f} is not null and {t} is not null and {f}.Year <=> {t}.Year "
+             f"and {f}.Month <=> {t}.Month and {f}.Day <=> {t}.Day, false)")
+    return (f"if({fixed}, {_point_sql(f)}, null)",
+            f"if({fixed}, null, coalesce({_point_sql(f)}, '{UNKNOWN}'))",
+            f"if({fixed}, null, coalesce({_point_sql(t)}, '{UNKNOWN}'))")
+
+
+def decode_period_sql(p: str) -> str:
+    """SQL text of :func:`decode_period` for a period expression ``p``."""
+    s_fixed, s_from, s_to = _boundary_sql(f"{p}.Start")
+    e_fixed, e_from, e_to = _boundary_sql(f"{p}.End")
+    cal = f"{p}._CalendarTypeID"
+    label_sql = f"coalesce(try_element_at(d_CalendarType, cast({cal} as bigint)).value, '{UNKNOWN}')"
+    values = [s_fixed, s_from, s_to, e_fixed, e_from, e_to, f"cast({cal} as bigint)", label_sql]
+    fields = ", ".join(f"'{n}', if({p} is null, null, {v})" for n, v in zip(PERIOD_FIELDS, values))
+    return f"named_struct({fields})"
+
+
 def _boundary(boundary: Column) -> tuple[Column, Column, Column]:
     frm = boundary.getField("From")
     to = boundary.getField("To")
@@ -51,7 +76,8 @@ def decode_period(period: Column) -> Column:
     A boundary is fixed when From and To are both present and equal; otherwise
     it is a range whose missing side reads ``Unknown``.  The calendar is
     decoded through the row's ``CalendarType`` dictionary.  A null period gives
-    a struct whose fields are all null.
+    a struct whose fields are all null.  (``decode_period_sql`` is the same
+    expression as SQL text, cheaper to build inside large expressions.)
     """
     s_fixed, s_from, s_to = _boundary(period.getField("Start"))
     e_fixed, e_from, e_to = _boundary(period.getField("End"))
@@ -61,6 +87,11 @@ def decode_period(period: Column) -> Column:
     return F.struct(*[F.when(present, v).alias(n) for n, v in zip(PERIOD_FIELDS, values)])
 
 
+def decode_period_at(path: str) -> Column:
+    """:func:`decode_period` of the period at a column path, built as one SQL expression."""
+    return F.expr(decode_period_sql(path))
+
+
 def decode_date(date: Column) -> Column:
     """A single feed date as unpadded ``Y-M-D``; null when the date is null."""
     return point_text(date)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partylake.functions.dates import decode_date, decode_period
+from partylake.functions.dates import decode_period_at, decode_period_sql
 from partylake.functions.keys import app_profile_id
 from partylake.operators.codes import UNKNOWN, attribute, label, label_or_null
 
@@ -30,6 +30,33 @@ def _list(c: Column) -> Column:
     return F.coalesce(c, F.array())
 
 
+# SQL text builders: a decoder written as one SQL expression costs one call to
+# build, however many fields and lambdas it has.
+
+def lbl(kind: str, code: str) -> str:
+    """SQL: label of a code in the row's pull dictionary, 'Unknown' when null or absent."""
+    return f"coalesce(try_element_at(d_{kind}, cast({code} as bigint)).value, '{UNKNOWN}')"
+
+
+def lbl_or_null(kind: str, code: str) -> str:
+    """SQL: label of a code, null when the entry is missing."""
+    return f"try_element_at(d_{kind}, cast({code} as bigint)).value"
+
+
+def attr(kind: str, code: str, name: str) -> str:
+    """SQL: one attribute (text) of a code's entry."""
+    return f"try_element_at(try_element_at(d_{kind}, cast({code} as bigint)).attrs, '{name}')"
+
+
+def listed(path: str) -> str:
+    """SQL: a nested list, empty when absent."""
+    return f"coalesce({path}, array())"
+
+
+def struct_sql(**fields: str) -> str:
+    return "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in fields.items()) + ")"
+
+
 # --------------------------------------------------------------------------- parties
 
 def explode_profiles(parties: DataFrame) -> DataFrame:
@@ -66,30 +93,33 @@ def dedupe_entries_last_wins(entries: Column) -> Column:
     ))
 
 
-def name_part_type(groups: Column, group_id: Column) -> Column:
-    """Type label of a name part through its identity's name-part groups."""
-    match = F.try_element_at(
-        F.filter(_list(groups), lambda g: g.getField("NamePartGroup").getField("_ID") == group_id), F.lit(-1))
-    type_id = match.getField("NamePartGroup").getField("_NamePartTypeID")
-    return F.when(match.isNull(), F.lit(UNKNOWN)).otherwise(label("NamePartType", type_id))
+def name_part_type_sql(groups: str, group_id: str) -> str:
+    """SQL: type label of a name part through its identity's name-part groups ('Unknown' if undeclared)."""
+    match = f"try_element_at(filter({listed(groups)}, g -> g.NamePartGroup._ID = {group_id}), -1)"
+    return f"if({match} is null, '{UNKNOWN}', {lbl('NamePartType', match + '.NamePartGroup._NamePartTypeID')})"
+
 
+def documented_names_sql(alias: str, groups: str) -> str:
+    """SQL: one map per documented name, part type -> text, plus the last part's script labels.
 
-def documented_names(alias: Column, groups: Column) -> Column:
-    """One map per documented name: part type -> text, plus the last part's script labels."""
-    def one_name(dn: Column) -> Column:
-        parts = _list(dn.getField("DocumentedNamePart"))
-        typed = F.transform(parts, lambda p: F.struct(
-            name_part_type(groups, p.getField("NamePartValue").getField("_NamePartGroupID")).alias("k"),
-            p.getField("NamePartValue").getField("_VALUE").alias("v"),
-        ))
-        last = F.try_element_at(parts, F.lit(-1)).getField("NamePartValue")
-        script = F.when(F.size(parts) > 0, F.array(
-            F.struct(F.lit("Script").alias("k"), label("Script", last.getField("_ScriptID")).alias("v")),
-            F.struct(F.lit("ScriptStatus").alias("k"), label("ScriptStatus", last.getField("_ScriptStatusID")).alias("v")),
-        )).otherwise(F.array().cast("array<struct<k:string,v:string>>"))
-        return dedupe_entries_last_wins(F.concat(typed, script))
+    A later part of the same type wins; map keys keep their first position.
+    """
+    parts = listed("dn.DocumentedNamePart")
+    typed = (f"transform({parts}, pp -> named_struct('k', "
+             f"{name_part_type_sql(groups, 'pp.NamePartValue._NamePartGroupID')}, 'v', pp.NamePartValue._VALUE))")
+    last = "try_element_at(dn.DocumentedNamePart, -1).NamePartValue"
+    script = (f"if(size({parts}) > 0, array(named_struct('k', 'Script', 'v', {lbl('Script', last + '._ScriptID')}), "
+              f"named_struct('k', 'ScriptStatus', 'v', {lbl('ScriptStatus', last + '._ScriptStatusID')})), "
+              f"cast(array() as array<struct<k:string,v:string>>))")
+    entries = f"concat({typed}, {script})"
+    one = (f"map_from_entries(transform(array_distinct(transform({entries}, e -> e.k)), "
+           f"kk -> named_struct('k', kk, 'v', element_at(filter({entries}, e2 -> e2.k = kk), -1).v)))")
+    return f"transform({listed(alias + '.DocumentedName')}, dn -> {one})"
 
-    return F.transform(_list(alias.getField("DocumentedName")), one_name)
+
+def documented_names(alias: str, groups: str) -> Column:
+    """One map per documented name of the alias at SQL path ``alias`` (see :func:`documented_names_sql`)."""
+    return F.expr(documented_names_sql(alias, groups))
 
 
 def alias_rows(profiles: DataFrame) -> DataFrame:
@@ -114,7 +144,7 @@ def alias_rows(profiles: DataFrame) -> DataFrame:
         label("AliasType", F.col("alias._AliasTypeID")).alias("alias_type_value"),
         F.coalesce(F.col("alias._Primary"), F.lit(False)).alias("is_primary"),
         F.coalesce(F.col("alias._LowQuality"), F.lit(False)).alias("is_low_quality"),
-        documented_names(F.col("alias"), F.col("identity.NamePartGroups.MasterNamePartGroup")).alias("documented_names"),
+        documented_names("alias", "identity.NamePartGroups.MasterNamePartGroup").alias("documented_names"),
         party_type(sub).alias("party_type"),
         party_sub_type(sub).alias("party_sub_type"),
         app_profile_id(F.col("profile._ID")).alias("app_profile_id"),
@@ -134,74 +164,51 @@ def distinct_aliases(aliases: DataFrame, extra_keys: list[str] | None = None) ->
 
 # --------------------------------------------------------------------------- features
 
-def decode_features(features: Column) -> Column:
-    """Profile features with type, group, and versions with periods, locations and details."""
-    def version(v: Column) -> Column:
-        return F.struct(
-            v.getField("_ID").alias("version_id"),
-            v.getField("_ReliabilityID").alias("reliability_id"),
-            label("Reliability", v.getField("_ReliabilityID")).alias("reliability_value"),
-            v.getField("Comment").alias("comment"),
-            F.transform(_list(v.getField("DatePeriod")), decode_period).alias("date_period"),
-            F.transform(_list(v.getField("VersionLocation")), lambda loc: loc.getField("_LocationID")).alias("locations"),
-            F.transform(_list(v.getField("VersionDetail")), lambda d: F.struct(
-                d.getField("_VALUE").alias("value"),
-                d.getField("_DetailTypeID").alias("detail_type_id"),
-                label("DetailType", d.getField("_DetailTypeID")).alias("detail_type"),
-                d.getField("_DetailReferenceID").cast("string").alias("detail_reference_id"),
-                d.getField("_DetailReferenceID").try_cast("bigint").alias("detail_reference_code"),
-                label_or_null("DetailReference", d.getField("_DetailReferenceID").try_cast("bigint"))
-                .alias("detail_reference"),
-            )).alias("versions"),
-        )
-
-    def feature(f: Column) -> Column:
-        ftype = f.getField("_FeatureTypeID")
-        group_id = attribute("FeatureType", ftype, "FeatureTypeGroupID").cast("bigint")
-        return F.struct(
-            f.getField("_ID").alias("feature_id"),
-            ftype.alias("feature_type_id"),
-            label("FeatureType", ftype).alias("feature_type"),
-            group_id.alias("feature_type_group_id"),
-            label("FeatureTypeGroup", group_id).alias("feature_type_group"),
-            F.transform(_list(f.getField("FeatureVersion")), version).alias("feature_versions"),
-        )
-
-    return F.transform(_list(features), feature)
+def decode_features_sql(features: str) -> str:
+    """SQL: profile features with type, group, and versions with periods, locations and details."""
+    group_id = f"cast({attr('FeatureType', 'f._FeatureTypeID', 'FeatureTypeGroupID')} as bigint)"
+    detail = struct_sql(
+        value="d._VALUE", detail_type_id="d._DetailTypeID", detail_type=lbl("DetailType", "d._DetailTypeID"),
+        detail_reference_id="cast(d._DetailReferenceID as string)",
+        detail_reference_code="try_cast(d._DetailReferenceID as bigint)",
+        detail_reference=lbl_or_null("DetailReference", "try_cast(d._DetailReferenceID as bigint)"))
+    version = struct_sql(
+        version_id="v._ID", reliability_id="v._ReliabilityID", reliability_value=lbl("Reliability", "v._ReliabilityID"),
+        comment="v.Comment",
+        date_period=f"transform({listed('v.DatePeriod')}, dp -> {decode_period_sql('dp')})",
+        locations=f"transform({listed('v.VersionLocation')}, loc -> loc._LocationID)",
+        versions=f"transform({listed('v.VersionDetail')}, d -> {detail})")
+    feature = struct_sql(
+        feature_id="f._ID", feature_type_id="f._FeatureTypeID", feature_type=lbl("FeatureType", "f._FeatureTypeID"),
+        feature_type_group_id=group_id, feature_type_group=lbl("FeatureTypeGroup", group_id),
+        feature_versions=f"transform({listed('f.FeatureVersion')}, v -> {version})")
+    return f"transform({listed(features)}, f -> {feature})"
+
+
+def decode_features(features: str) -> Column:
+    """Decoded features of the feature list at SQL path ``features``."""
+    return F.expr(decode_features_sql(features))
 
 
 # --------------------------------------------------------------------------- locations
 
 def decode_location_columns() -> list[Column]:
     """Columns of a decoded location (input: a feed_locations row with its dictionary)."""
-    def area(a: Column) -> Column:
-        code = a.getField("_AreaCodeID")
-        return F.struct(
-            label("AreaCode", code).alias("value"),
-            attribute("AreaCode", code, "Description").alias("description"),
-            label("AreaCodeType", attribute("AreaCode", code, "AreaCodeTypeID").cast("bigint")).alias("area_code_type"),
-        )
-
+    area = struct_sql(value=lbl("AreaCode", "a._AreaCodeID"), description=attr("AreaCode", "a._AreaCodeID", "Description"),
+                      area_code_type=lbl("AreaCodeType", f"cast({attr('AreaCode', 'a._AreaCodeID', 'AreaCodeTypeID')} as bigint)"))
+    country = struct_sql(country=lbl("Country", "c._CountryID"),
+                         country_relevance=lbl("CountryRelevance", "c._CountryRelevanceID"))
+    value = struct_sql(value="pv.Value", value_type="pv.Comment",
+                       status=lbl("LocPartValueStatus", "pv._LocPartValueStatusID"), is_primary="pv._Primary")
+    part = struct_sql(part_type=lbl("LocPartType", "lp._LocPartTypeID"),
+                      part_values=f"transform({listed('lp.LocationPartValue')}, pv -> {value})")
     return [
         F.col("_ID").alias("location_id"),
-        F.transform(_list(F.col("FeatureVersionReference")), lambda r: r.getField("_FeatureVersionID"))
-        .alias("feature_version_refs"),
-        F.transform(_list(F.col("IDRegDocumentReference")), lambda r: r.getField("_IDRegDocumentID"))
-        .alias("id_document_refs"),
-        F.transform(_list(F.col("LocationAreaCode")), area).alias("location_area"),
-        F.transform(_list(F.col("LocationCountry")), lambda c: F.struct(
-            label("Country", c.getField("_CountryID")).alias("country"),
-            label("CountryRelevance", c.getField("_CountryRelevanceID")).alias("country_relevance"),
-        )).alias("location_country"),
-        F.transform(_list(F.col("LocationPart")), lambda p: F.struct(
-            label("LocPartType", p.getField("_LocPartTypeID")).alias("part_type"),
-            F.transform(_list(p.getField("LocationPartValue")), lambda v: F.struct(
-                v.getField("Value").alias("value"),
-                v.getField("Comment").alias("value_type"),
-                label("LocPartValueStatus", v.getField("_LocPartValueStatusID")).alias("status"),
-                v.getField("_Primary").alias("is_primary"),
-            )).alias("part_values"),
-        )).alias("location_parts"),
+        F.expr(f"transform({listed('FeatureVersionReference')}, r -> r._FeatureVersionID)").alias("feature_version_refs"),
+        F.expr(f"transform({listed('IDRegDocumentReference')}, r -> r._IDRegDocumentID)").alias("id_document_refs"),
+        F.expr(f"transform({listed('LocationAreaCode')}, a -> {area})").alias("location_area"),
+        F.expr(f"transform({listed('LocationCountry')}, c -> {country})").alias("location_country"),
+        F.expr(f"transform({listed('LocationPart')}, lp -> {part})").alias("location_parts"),
     ]
 
 
@@ -256,13 +263,11 @@ def issuing_country(country_id: Column) -> Column:
     return F.format_string("%s (%s)", desc, label("AreaCode", country_id))
 
 
-def document_dates(dates: Column) -> Column:
-    """Typed periods of a document; dates without a period are dropped."""
-    kept = F.filter(_list(dates), lambda d: d.getField("DatePeriod").isNotNull())
-    return F.transform(kept, lambda d: F.struct(
-        label("IDRegDocDateType", d.getField("_IDRegDocDateTypeID")).alias("date_type"),
-        decode_period(d.getField("DatePeriod")).alias("period"),
-    ))
+def document_dates(dates: str) -> Column:
+    """Typed periods of a document's date list at SQL path ``dates``; dates without a period are dropped."""
+    one = struct_sql(date_type=lbl("IDRegDocDateType", "dd._IDRegDocDateTypeID"),
+                     period=decode_period_sql("dd.DatePeriod"))
+    return F.expr(f"transform(filter({listed(dates)}, dd -> dd.DatePeriod is not null), dd -> {one})")
 
 
 def decode_document_columns() -> list[Column]:
@@ -275,61 +280,61 @@ def decode_document_columns() -> list[Column]:
         F.coalesce(F.col("IDRegistrationNo._VALUE"), F.lit(UNKNOWN)).alias("registration_number"),
         label("Validity", F.col("_ValidityID")).alias("validity"),
         F.col("_IssuedInLocationID").alias("issued_in_location_id"),
-        document_dates(F.col("DocumentDate")).alias("document_dates"),
+        document_dates("DocumentDate").alias("document_dates"),
     ]
 
 
 # --------------------------------------------------------------------------- sanctions entries
 
-def legal_basis_chain(legal_basis_id: Column) -> Column:
-    """Legal basis, its type, and the programme -> body -> organisation chain.
+def legal_basis_chain_sql(legal_basis_id: str) -> str:
+    """SQL: legal basis, its type, and the programme -> body -> organisation chain.
 
     A missing entry makes its link and all later links null; only the legal
     basis and its type fall back to 'Unknown'.
     """
-    program_id = attribute("LegalBasis", legal_basis_id, "SanctionsProgramID").cast("bigint")
-    program = label_or_null("SanctionsProgram", program_id)
-    body_id = F.when(program.isNotNull(), attribute("SanctionsProgram", program_id, "SubsidiaryBodyID").cast("bigint"))
-    body = label_or_null("SubsidiaryBody", body_id)
-    dmb_id = F.when(body.isNotNull(), attribute("SubsidiaryBody", body_id, "DecisionMakingBodyID").cast("bigint"))
-    dmb = label_or_null("DecisionMakingBody", dmb_id)
-    org = F.when(dmb.isNotNull(), attribute("DecisionMakingBody", dmb_id, "OrganisationID").cast("bigint"))
-    basis_type = label("LegalBasisType", attribute("LegalBasis", legal_basis_id, "LegalBasisTypeID").cast("bigint"))
-    return F.struct(
-        label("LegalBasis", legal_basis_id).alias("legal_basis"),
-        basis_type.alias("legal_basis_type"),
-        F.when(label_or_null("LegalBasis", legal_basis_id).isNotNull(), program).alias("sanctions_program"),
-        F.when(label_or_null("LegalBasis", legal_basis_id).isNotNull(), body).alias("subsidiary_body"),
-        F.when(label_or_null("LegalBasis", legal_basis_id).isNotNull(), dmb).alias("decision_making_body"),
-        F.when(label_or_null("LegalBasis", legal_basis_id).isNotNull(), org).alias("organisation_id"),
-    )
-
-
-def decode_event(e: Column) -> Column:
-    chain = legal_basis_chain(e.getField("_LegalBasisID"))
-    return F.struct(
-        e.getField("_ID").alias("event_id"),
-        e.getField("Comment").alias("comments"),
-        label("EntryEventType", e.getField("_EntryEventTypeID")).alias("event_type"),
-        decode_date(e.getField("Date")).alias("event_date"),
-        label("CalendarType", e.getField("Date").getField("_CalendarTypeID")).alias("calendar_type"),
-        chain.alias("legal_basis"),
-    )
+    lb = legal_basis_id
+    program_id = f"cast({attr('LegalBasis', lb, 'SanctionsProgramID')} as bigint)"
+    program = lbl_or_null("SanctionsProgram", program_id)
+    body_id = f"if({program} is null, null, cast({attr('SanctionsProgram', program_id, 'SubsidiaryBodyID')} as bigint))"
+    body = lbl_or_null("SubsidiaryBody", body_id)
+    dmb_id = f"if({body} is null, null, cast({attr('SubsidiaryBody', body_id, 'DecisionMakingBodyID')} as bigint))"
+    dmb = lbl_or_null("DecisionMakingBody", dmb_id)
+    org = f"if({dmb} is null, null, cast({attr('DecisionMakingBody', dmb_id, 'OrganisationID')} as bigint))"
+    known = f"{lbl_or_null('LegalBasis', lb)} is not null"
+    return struct_sql(
+        legal_basis=lbl("LegalBasis", lb),
+        legal_basis_type=lbl("LegalBasisType", f"cast({attr('LegalBasis', lb, 'LegalBasisTypeID')} as bigint)"),
+        sanctions_program=f"if({known}, {program}, null)",
+        subsidiary_body=f"if({known}, {body}, null)",
+        decision_making_body=f"if({known}, {dmb}, null)",
+        organisation_id=f"if({known}, {org}, null)")
+
+
+def legal_basis_chain(legal_basis_id: str) -> Column:
+    """The legal-basis chain of the code at SQL path ``legal_basis_id``."""
+    return F.expr(legal_basis_chain_sql(legal_basis_id))
+
+
+def _point_sql(p: str) -> str:
+    return (f"if({p} is null, null, concat_ws('-', cast({p}.Year as string), cast({p}.Month as string), "
+            f"cast({p}.Day as string)))")
 
 
 def decode_sanctions_entry_columns() -> list[Column]:
     """Columns of a decoded sanctions entry (input: a sanctions_entries row with its dictionary)."""
+    event = struct_sql(
+        event_id="e._ID", comments="e.Comment", event_type=lbl("EntryEventType", "e._EntryEventTypeID"),
+        event_date=_point_sql("e.Date"), calendar_type=lbl("CalendarType", "e.Date._CalendarTypeID"),
+        legal_basis=legal_basis_chain_sql("e._LegalBasisID"))
+    measure = struct_sql(
+        measure_id="m._ID", sanctions_type=lbl("SanctionsType", "m._SanctionsTypeID"), comments="m.Comment",
+        date_period=f"if(m.DatePeriod is null, null, {decode_period_sql('m.DatePeriod')})")
     return [
         F.col("_ID").alias("entry_id"),
         F.col("_ProfileID").alias("profile_id"),
-        label("List", F.col("_ListID")).alias("list_name"),
-        F.transform(_list(F.col("EntryEvent")), decode_event).alias("entry_events"),
-        F.transform(_list(F.col("SanctionsMeasure")), lambda m: F.struct(
-            m.getField("_ID").alias("measure_id"),
-            label("SanctionsType", m.getField("_SanctionsTypeID")).alias("sanctions_type"),
-            m.getField("Comment").alias("comments"),
-            F.when(m.getField("DatePeriod").isNotNull(), decode_period(m.getField("DatePeriod"))).alias("date_period"),
-        )).alias("sanctions_measures"),
+        F.expr(lbl("List", "_ListID")).alias("list_name"),
+        F.expr(f"transform({listed('EntryEvent')}, e -> {event})").alias("entry_events"),
+        F.expr(f"transform({listed('SanctionsMeasure')}, m -> {measure})").alias("sanctions_measures"),
     ]
 
 
@@ -346,5 +351,5 @@ def decode_relationship_columns() -> list[Column]:
         F.col("_Former").alias("former"),
         F.col("Comment").alias("comment"),
         F.col("_SanctionsEntryID").alias("sanctions_entry_id"),
-        decode_period(F.col("DatePeriod")).alias("period"),
+        decode_period_at("DatePeriod").alias("period"),
     ]

@@ -10,6 +10,7 @@ from partylake.session import new_work_dir
 from partylake.sources.tables import read_table
 
 _CODE_TABLES: dict[tuple[str, str], str] = {}
+_DICTIONARIES: dict[tuple[str, str], str] = {}
 _PULL_COUNTS: dict[tuple[str, str], int] = {}
 
 
@@ -29,12 +30,37 @@ def stored_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per pull with a ``d_<Kind>`` lookup map per code set, written once per session.
+
+    Jobs select only the maps they need from it, so no job re-aggregates the
+    code table.
+    """
+    key = (spark.sparkContext.applicationId, base_dir)
+    path = _DICTIONARIES.get(key)
+    if path is None:
+        table = stored_codes(spark, base_dir)
+        kinds = sorted(r[0] for r in table.select("kind").distinct().collect())
+        path = new_work_dir(spark, "code_dictionary") + "/dictionary"
+        codes.pull_dictionary(table, kinds).write.mode("overwrite").parquet(path)
+        _DICTIONARIES[key] = path
+    return spark.read.parquet(path)
+
+
 def dictionary(spark: SparkSession, base_dir: str, kinds: list[str], pull=None) -> DataFrame:
-    """Per-pull lookup maps for ``kinds``, restricted to one pull when given."""
-    table = stored_codes(spark, base_dir)
+    """Per-pull lookup maps for ``kinds``, restricted to one pull when given.
+
+    A kind the dictionary lacks gives an empty map, so its lookups fall back
+    to ``Unknown``.
+    """
+    stored = stored_dictionary(spark, base_dir)
+    empty = "map<bigint,struct<value:string,attrs:map<string,string>>>"
+    cols = [F.col(f"d_{k}") if f"d_{k}" in stored.columns else F.create_map().cast(empty).alias(f"d_{k}")
+            for k in kinds]
+    table = stored.select("pulled_at", *cols)
     if pull is not None:
         table = table.where(F.col("pulled_at") == F.lit(pull))
-    return codes.pull_dictionary(table, kinds)
+    return table
 
 
 def dictionary_pulls(spark: SparkSession, base_dir: str) -> int:

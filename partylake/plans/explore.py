@@ -78,14 +78,12 @@ def parties_with_document_type(spark: SparkSession, base_dir: str, document_type
     return documents_of_type(spark, base_dir, document_type, pull)
 
 
-def _primary_name(profile) -> F.Column:
+def _primary_name() -> F.Column:
     """Display name of the first identity's first primary alias's first documented name."""
-    identity = F.try_element_at(profile.getField("Identity"), F.lit(1))
-    primary = F.try_element_at(
-        F.filter(F.coalesce(identity.getField("Alias"), F.array()),
-                 lambda a: F.coalesce(a.getField("_Primary"), F.lit(False))), F.lit(1))
-    names = D.documented_names(primary, identity.getField("NamePartGroups").getField("MasterNamePartGroup"))
-    return F.when(primary.isNotNull(), display_name(F.try_element_at(names, F.lit(1))))
+    identity = "try_element_at(profile.Identity, 1)"
+    primary = f"try_element_at(filter(coalesce({identity}.Alias, array()), a -> coalesce(a._Primary, false)), 1)"
+    names = D.documented_names_sql(primary, f"{identity}.NamePartGroups.MasterNamePartGroup")
+    return F.when(F.expr(f"{primary} is not null"), display_name(F.try_element_at(F.expr(names), F.lit(1))))
 
 
 def multi_passport_parties(spark: SparkSession, base_dir: str, pull=None) -> DataFrame:
@@ -94,7 +92,7 @@ def multi_passport_parties(spark: SparkSession, base_dir: str, pull=None) -> Dat
     counts = documents_of_type(spark, base_dir, "Passport", pull).where(F.col("documents") > 1)
     profiles = _profiles(spark, base_dir, pull, ["Identity"]).join(counts, "profile_id", "left_semi")
     named = with_codes(profiles, spark, base_dir, D.ALIAS_KINDS, pull)
-    return (named.select("profile_id", _primary_name(F.col("profile")).alias("name"))
+    return (named.select("profile_id", _primary_name().alias("name"))
             .join(counts, "profile_id")
             .select("profile_id", "name", F.col("documents").alias("passport_count")))
 

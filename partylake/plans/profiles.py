@@ -87,7 +87,7 @@ def build_silver_profiles(spark: SparkSession, base_dir: str, pull=None) -> Data
         D.party_type(F.col("profile._PartySubTypeID")).alias("party_type"),
         D.party_sub_type(F.col("profile._PartySubTypeID")).alias("party_sub_type"),
         D.app_profile_id(F.col("profile_id")).alias("app_profile_id"),
-        D.decode_features(F.col("profile.Feature")).alias("features")))
+        D.decode_features("profile.Feature").alias("features")))
 
     locations = _decoded_locations(spark, base_dir, pull)
     refs = (base.select("profile_id", F.explode(F.flatten(F.flatten(F.transform(
