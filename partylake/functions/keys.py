@@ -11,11 +11,6 @@ def app_profile_id(profile_id: Column) -> Column:
     return F.concat(F.lit("APP_"), F.md5(profile_id.cast("bigint").cast("string")))
 
 
-def json_digest(*cols: Column) -> Column:
-    """MD5 of the JSON text of a struct of the given columns."""
-    return F.md5(F.to_json(F.struct(*cols)))
-
-
 def sorted_json_array(arr: Column) -> Column:
     """JSON text of an array with its elements sorted by their own JSON text.
 

@@ -28,15 +28,6 @@ def nest_children(df: DataFrame, key: str, cols: list[str], name: str) -> DataFr
             .agg(F.array_sort(F.collect_list(F.struct(*cols))).alias(name)))
 
 
-def preaggregated_sum(fact: DataFrame, fine: list[str], value: str, extra_counts: dict[str, Column] | None = None
-                      ) -> DataFrame:
-    """Partial aggregate at a fine grain before a join: exact sum plus counts."""
-    aggs = [money_sum(F.col(value)).alias("total_amount"), F.count("*").alias("rows")]
-    for name, c in (extra_counts or {}).items():
-        aggs.append(c.alias(name))
-    return fact.groupBy(*fine).agg(*aggs)
-
-
 def top_tag_per_row(tags: Column) -> Column:
     """Most frequent element of an array (``struct<tag_count, top_tag>``); ties go to the greatest tag."""
     present = F.filter(tags, lambda t: t.isNotNull())

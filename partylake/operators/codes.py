@@ -112,11 +112,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def with_dictionary(df: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Attach each row's pull dictionary (left equi-join on ``pulled_at``)."""
-    return df.join(bounded_broadcast(dictionary, MAX_BROADCAST_PULLS), "pulled_at", "left")
-
-
 def code_entry(kind: str, code: Column) -> Column:
     return F.try_element_at(F.col(f"d_{kind}"), code.cast("bigint"))
 

@@ -1,7 +1,7 @@
 """Decoding raw feed records into readable rows with native expressions.
 
 Every function here expects its input to carry the row's pull dictionary
-(``operators.codes.with_dictionary``) with at least the kinds listed in the
+(``plans.common.with_codes``) with at least the kinds listed in the
 matching ``*_KINDS`` constant.  Nested lists are decoded in place with
 higher-order functions, so no Python runs per row and no regrouping shuffle
 is needed.  An absent optional list becomes an empty list.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from partylake.functions.dates import decode_period_at, decode_period_sql
 from partylake.functions.keys import app_profile_id
-from partylake.operators.codes import UNKNOWN, attribute, label, label_or_null
+from partylake.operators.codes import UNKNOWN, attribute, label
 
 PARTY_KINDS = ["PartySubType", "PartyType"]
 ALIAS_KINDS = PARTY_KINDS + ["AliasType", "NamePartType", "Script", "ScriptStatus"]

@@ -13,8 +13,4 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
 
 
-def expected_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
-
-
 ORACLE_SQL: dict[str, str] = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partylake.functions.dates import decode_period, simplify_period
+from partylake.functions.dates import simplify_period
 from partylake.functions.keys import section_hash
 from partylake.operators import decode as D
 from partylake.operators.codes import drop_dictionary

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from partylake.operators import filters as FL
 from partylake.session import new_work_dir
 from partylake.sources import sinks
@@ -58,3 +60,9 @@ def test_sql_over_layers(spark):
     assert [r[0] for r in out.collect()] == ["y"]
     view = FL.restricted_view(layers["layer_a"], ["id"], "layer_a_ids")
     assert view.columns == ["id"]
+
+
+def test_filter_nested_exists(spark):
+    df = _docs(spark)
+    out = FL.filter_nested_exists(df.select("id", F.flatten("feats").alias("feats")), "feats", "vals", lambda v: v > 2)
+    assert sorted(r[0] for r in out.select("id").collect()) == [2]
