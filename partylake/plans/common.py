@@ -10,7 +10,7 @@ from partylake.session import new_work_dir
 from partylake.sources.tables import read_table
 
 _CODE_TABLES: dict[tuple[str, str], str] = {}
-_DICTIONARIES: dict[tuple[str, str], str] = {}
+_DICTIONARIES: dict[tuple[str, str], DataFrame] = {}
 _PULL_COUNTS: dict[tuple[str, str], int] = {}
 
 
@@ -37,14 +37,16 @@ def stored_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
     code table.
     """
     key = (spark.sparkContext.applicationId, base_dir)
-    path = _DICTIONARIES.get(key)
-    if path is None:
+    stored = _DICTIONARIES.get(key)
+    if stored is None:
         table = stored_codes(spark, base_dir)
         kinds = sorted(r[0] for r in table.select("kind").distinct().collect())
         path = new_work_dir(spark, "code_dictionary") + "/dictionary"
         codes.pull_dictionary(table, kinds).write.mode("overwrite").parquet(path)
-        _DICTIONARIES[key] = path
-    return spark.read.parquet(path)
+        # Written by this session and never changed afterwards, so the read can be reused.
+        stored = spark.read.parquet(path)
+        _DICTIONARIES[key] = stored
+    return stored
 
 
 def dictionary(spark: SparkSession, base_dir: str, kinds: list[str], pull=None) -> DataFrame:
