@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partylake.functions.keys import row_fingerprint as fingerprint_rows
@@ -26,19 +26,32 @@ def _per_pull(pulls: DataFrame, counts: DataFrame, entity: str, check: str) -> D
                     F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")))
 
 
+def _digest(df: DataFrame) -> Column:
+    """A row's identity for counting: MD5 of its JSON text (only this travels through shuffles)."""
+    return F.md5(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+
+
 def feed_integrity_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Violation counts of every pull per entity and check."""
+    """Violation counts of every pull per entity and check.
+
+    Rows are compared through a digest, so counting distinct rows shuffles
+    a digest and a few keys per row rather than whole nested rows.
+    """
     tables = {t: read_table(spark, base_dir, t) for t in FEED_TABLES}
     pulls = reduce(DataFrame.unionByName, [df.select("pulled_at") for df in tables.values()]).distinct()
-    distinct = {t: df.distinct() for t, df in tables.items()}
+    keyed = {t: df.select("pulled_at", F.col(KEY_OF.get(t, "_ID")).alias("key"), _digest(df).alias("row"),
+                          *([F.col("_IdentityID")] if t == "id_reg_documents" else []),
+                          *([F.col("_ProfileID")] if t == "sanctions_entries" else []),
+                          *([F.col("_ToProfileID")] if t == "profile_relationships" else []))
+             for t, df in tables.items()}
+    distinct = {t: df.dropDuplicates(["pulled_at", "row"]) for t, df in keyed.items()}
     out = []
-    for t, df in tables.items():
-        rows = df.groupBy("pulled_at").agg(F.count("*").alias("n"))
+    for t in FEED_TABLES:
+        rows = keyed[t].groupBy("pulled_at").agg(F.count("*").alias("n"))
         uniq = distinct[t].groupBy("pulled_at").agg(F.count("*").alias("u"))
         repeated = rows.join(uniq, "pulled_at").select("pulled_at", (F.col("n") - F.col("u")).alias("violations"))
         out.append(_per_pull(pulls, repeated, t, "repeated_row"))
-        key = KEY_OF.get(t, "_ID")
-        dup = (distinct[t].groupBy("pulled_at", key).count().where(F.col("count") > 1)
+        dup = (distinct[t].groupBy("pulled_at", "key").count().where(F.col("count") > 1)
                .groupBy("pulled_at").agg(F.count("*").alias("violations")))
         out.append(_per_pull(pulls, dup, t, "duplicate_id"))
 
