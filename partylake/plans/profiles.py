@@ -289,15 +289,16 @@ def profile_json_export(spark: SparkSession, base_dir: str, profile_ids: list[in
                         pull=None) -> DataFrame:
     """Gold records of requested profiles exported as JSON, one folder per profile, in one job.
 
-    Without a request, the 20 smallest profile IDs of the pull are exported.
+    Without a request every profile of the pull is exported.  A request is
+    applied as a semi-join with the (small) list of requested IDs, so the
+    export stays one distributed job however many profiles are asked for.
     """
     gold = gold_profiles(spark, base_dir, pull)
-    if profile_ids is None:
-        profile_ids = [r[0] for r in gold.select("profile_id").orderBy("profile_id").limit(20).collect()]
-    wanted = spark.createDataFrame([(int(i),) for i in profile_ids], "profile_id bigint")
-    chosen = gold.join(F.broadcast(wanted), "profile_id", "left_semi")
+    if profile_ids is not None:
+        wanted = spark.createDataFrame([(int(i),) for i in profile_ids], "profile_id bigint")
+        gold = gold.join(F.broadcast(wanted), "profile_id", "left_semi")
     path = new_work_dir(spark, "profile_json_export")
-    chosen.select("profile_id", "app_profile_id", "party_type", "party_sub_type", "names", "addresses", "sanctions",
-                  "identifications", "additional-features", "relations") \
+    gold.select("profile_id", "app_profile_id", "party_type", "party_sub_type", "names", "addresses", "sanctions",
+                "identifications", "additional-features", "relations") \
         .write.mode("overwrite").partitionBy("profile_id").json(path)
     return spark.read.json(path)
