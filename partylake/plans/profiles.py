@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from partylake.functions.dates import simplify_period
 from partylake.functions.keys import section_hash
 from partylake.operators import decode as D
-from partylake.operators.codes import drop_dictionary
+from partylake.operators.codes import bounded_broadcast, drop_dictionary
 from partylake.plans.common import with_codes
 from partylake.plans.silver import pull_aliases
 from partylake.session import new_work_dir
@@ -285,6 +285,10 @@ def _gold(s: DataFrame) -> DataFrame:
         F.col("relationships_enriched").alias("relations"))
 
 
+# Requested profile lists up to this size are broadcast to the export join.
+MAX_REQUEST_BROADCAST = 1_000_000
+
+
 def profile_json_export(spark: SparkSession, base_dir: str, profile_ids: list[int] | None = None,
                         pull=None) -> DataFrame:
     """Gold records of requested profiles exported as JSON, one folder per profile, in one job.
@@ -296,7 +300,7 @@ def profile_json_export(spark: SparkSession, base_dir: str, profile_ids: list[in
     gold = gold_profiles(spark, base_dir, pull)
     if profile_ids is not None:
         wanted = spark.createDataFrame([(int(i),) for i in profile_ids], "profile_id bigint")
-        gold = gold.join(F.broadcast(wanted), "profile_id", "left_semi")
+        gold = gold.join(bounded_broadcast(wanted, MAX_REQUEST_BROADCAST), "profile_id", "left_semi")
     path = new_work_dir(spark, "profile_json_export")
     gold.select("profile_id", "app_profile_id", "party_type", "party_sub_type", "names", "addresses", "sanctions",
                 "identifications", "additional-features", "relations") \
