@@ -17,7 +17,7 @@ from partylake.operators.aggregates import MONEY, money, money_sum, top_tag_per_
 from partylake.operators.joins import multiway_nest as nest_frames
 from partylake.operators.joins import multiway_outer, salted_join
 from partylake.session import new_work_dir
-from partylake.sources.tables import read_table, table_path
+from partylake.sources.tables import partitions_for, read_table, table_path
 
 
 def _transactions(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
@@ -148,12 +148,18 @@ def clustered_write(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rewrite transactions range-ordered by date then customer, so filters skip files."""
     path = new_work_dir(spark, "clustered_write")
     tx = read_table(spark, base_dir, "transactions")
-    write_clustered(tx, ["txn_date", "customer_id"], path)
+    write_clustered(tx, ["txn_date", "customer_id"], path,
+                    partitions=partitions_for(spark, table_path(base_dir, "transactions")))
     return spark.read.parquet(path)
 
 
 def write_clustered(df: DataFrame, keys: list[str], path: str, partitions: int | None = None) -> None:
-    """Range-partition on ``keys`` and sort within files, so each file covers a narrow key range."""
+    """Range-partition on ``keys`` and sort within files, so each file covers a narrow key range.
+
+    ``partitions`` is the number of output files (size it from the input, see
+    ``sources.tables.partitions_for``); by default the session's shuffle
+    partition count.
+    """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
 

@@ -83,3 +83,16 @@ def read_feed(spark: SparkSession, base_dir: str, table: str, pull=None, all_pul
     elif not all_pulls:
         df = only_pull(df, resolve_pull(df, pull))
     return distinct_feed_rows(df, table)
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path`` (a file-system summary, no data read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def partitions_for(spark: SparkSession, path: str, bytes_per_partition: int = 256 << 20) -> int:
+    """How many output files a rewrite of ``path`` needs for files of about ``bytes_per_partition``."""
+    return max(1, -(-input_bytes(spark, path) // bytes_per_partition))

@@ -146,3 +146,23 @@ def test_incremental_merge_any_split_and_rerun(spark, odd):
     assert rows(split) == rows(full)
     loads = spark.read.parquet(split.progress).groupBy("load_date").count().where("count > 1").count()
     assert loads == 0
+
+
+def test_clustered_files_cover_narrow_date_ranges(spark, small):
+    import pyarrow.parquet as pq
+
+    from partylake.plans.analytics import write_clustered
+    from partylake.session import new_work_dir
+
+    tx = spark.read.parquet(f"{small}/transactions.parquet")
+    path = new_work_dir(spark, "clustered-test")
+    write_clustered(tx, ["txn_date", "customer_id"], path, partitions=4)
+    files = sorted(f for f in spark.read.parquet(path).inputFiles())
+    ranges = []
+    for f in files:
+        col = pq.read_table(f.replace("file:", ""), columns=["txn_date"]).column("txn_date").to_pylist()
+        ranges.append((min(col), max(col)))
+    ranges.sort()
+    # Files are range-ordered: each file's dates start at or after the previous file's last date.
+    assert all(b[0] >= a[1] for a, b in zip(ranges, ranges[1:]))
+    assert spark.read.parquet(path).count() == tx.count()
