@@ -129,3 +129,25 @@ def simplify_period(p: Column) -> Column:
         F.when(ranges, F.create_map(F.lit("from"), e_from, F.lit("to"), e_to)).alias("end_date_range"),
         F.when(any_set, p.getField("calendar_type_value")).alias("calendar_type"),
     )
+
+
+def simplify_period_sql(p: str) -> str:
+    """SQL text of :func:`simplify_period` for a decoded period at path ``p``."""
+    u = f"'{UNKNOWN}'"
+    s_range = f"({p}.start_fixed is null and {p}.start_from is not null)"
+    e_range = f"({p}.end_fixed is null and {p}.end_from is not null)"
+    unknown = (f"coalesce(({s_range} and {p}.start_from = {u} and {p}.start_to = {u}) or "
+               f"({e_range} and {p}.end_from = {u} and {p}.end_to = {u}), false)")
+    both_fixed = f"({p}.start_fixed is not null and {p}.end_fixed is not null and not {unknown})"
+    same_day = f"coalesce({both_fixed} and {p}.start_fixed = {p}.end_fixed, false)"
+    two_days = f"coalesce({both_fixed} and {p}.start_fixed != {p}.end_fixed, false)"
+    ranges = (f"coalesce({s_range} and {e_range} and not {unknown} and {p}.start_from != {u} and "
+              f"{p}.start_to != {u} and {p}.end_from != {u} and {p}.end_to != {u}, false)")
+    any_set = f"({same_day} or {two_days} or {ranges})"
+    return ("named_struct("
+            f"'date', if({same_day}, {p}.start_fixed, null), "
+            f"'start_date', if({two_days}, {p}.start_fixed, null), "
+            f"'end_date', if({two_days}, {p}.end_fixed, null), "
+            f"'start_date_range', if({ranges}, map('from', {p}.start_from, 'to', {p}.start_to), null), "
+            f"'end_date_range', if({ranges}, map('from', {p}.end_from, 'to', {p}.end_to), null), "
+            f"'calendar_type', if({any_set}, {p}.calendar_type_value, null))")

@@ -212,47 +212,33 @@ def decode_location_columns() -> list[Column]:
     ]
 
 
-def _capitalize_first(s: Column) -> Column:
-    """``POSTAL CODE`` -> ``Postal code``: first letter upper case, the rest lower case."""
-    return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substring(s, 2, 1 << 30)))
-
-
-def address_map(location_area: Column, location_country: Column, location_parts: Column) -> Column:
-    """Display address map of a decoded location; null when it has no keys.
+def address_map_sql(area: str, country: str, parts: str) -> str:
+    """SQL: display address map of a decoded location; null when it has no keys.
 
     ``Area`` is the first area's description, else its label; ``Country`` the
     first country; each part contributes its first value (skipping null, empty
     and ``Unknown``): ``ADDRESS*`` parts join with ``", "`` into ``Address``,
-    other parts are keyed by their type with only the first letter upper case.
-    Codes missing from the dictionary are skipped.
+    other parts are keyed by their type with only the first letter upper case
+    (``POSTAL CODE`` -> ``Postal code``), a later part of a key winning.  Codes
+    missing from the dictionary are skipped.
     """
-    first_area = F.try_element_at(location_area, F.lit(1))
-    area_value = F.when(first_area.getField("value") != UNKNOWN, first_area.getField("value"))
-    area = F.coalesce(first_area.getField("description"), area_value)
-    first_country = F.try_element_at(location_country, F.lit(1)).getField("country")
-    country = F.when(first_country != UNKNOWN, first_country)
-
-    parts = F.transform(_list(location_parts), lambda p: F.struct(
-        p.getField("part_type").alias("t"),
-        F.try_element_at(p.getField("part_values"), F.lit(1)).getField("value").alias("v"),
-    ))
-    usable = F.filter(parts, lambda p: p.getField("v").isNotNull() & (p.getField("v") != "")
-                      & (p.getField("v") != UNKNOWN))
-    address_parts = F.filter(usable, lambda p: p.getField("t").startswith("ADDRESS"))
-    address = F.when(F.size(address_parts) > 0,
-                     F.array_join(F.transform(address_parts, lambda p: p.getField("v")), ", "))
-    others = F.transform(
-        F.filter(usable, lambda p: ~p.getField("t").startswith("ADDRESS")),
-        lambda p: F.struct(_capitalize_first(p.getField("t")).alias("k"), p.getField("v").alias("v")),
-    )
-    head = F.array(
-        F.struct(F.lit("Area").alias("k"), area.alias("v")),
-        F.struct(F.lit("Country").alias("k"), country.alias("v")),
-    )
-    tail = F.array(F.struct(F.lit("Address").alias("k"), address.alias("v")))
-    entries = F.filter(F.concat(head, others, tail), lambda e: e.getField("v").isNotNull())
-    m = dedupe_entries_last_wins(entries)
-    return F.when(F.size(entries) > 0, m)
+    first_area = f"try_element_at({area}, 1)"
+    area_text = f"coalesce({first_area}.description, if({first_area}.value != '{UNKNOWN}', {first_area}.value, null))"
+    first_country = f"try_element_at({country}, 1).country"
+    country_text = f"if({first_country} != '{UNKNOWN}', {first_country}, null)"
+    usable = (f"filter(transform({listed(parts)}, lp -> named_struct('t', lp.part_type, "
+              f"'v', try_element_at(lp.part_values, 1).value)), "
+              f"x -> x.v is not null and x.v != '' and x.v != '{UNKNOWN}')")
+    address_parts = f"filter({usable}, x -> startswith(x.t, 'ADDRESS'))"
+    address = f"if(size({address_parts}) > 0, array_join(transform({address_parts}, x -> x.v), ', '), null)"
+    others = (f"transform(filter({usable}, x -> not startswith(x.t, 'ADDRESS')), "
+              f"x -> named_struct('k', concat(upper(substring(x.t, 1, 1)), lower(substring(x.t, 2))), 'v', x.v))")
+    entries = (f"filter(concat(array(named_struct('k', 'Area', 'v', {area_text}), "
+               f"named_struct('k', 'Country', 'v', {country_text})), {others}, "
+               f"array(named_struct('k', 'Address', 'v', {address}))), e -> e.v is not null)")
+    dedup = (f"map_from_entries(transform(array_distinct(transform({entries}, e -> e.k)), "
+             f"kk -> named_struct('k', kk, 'v', element_at(filter({entries}, e2 -> e2.k = kk), -1).v)))")
+    return f"if(size({entries}) > 0, {dedup}, null)"
 
 
 # --------------------------------------------------------------------------- documents

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partylake.functions.dates import simplify_period
+from partylake.functions.dates import simplify_period_sql
 from partylake.functions.keys import section_hash
 from partylake.operators import decode as D
 from partylake.operators.codes import bounded_broadcast, drop_dictionary
@@ -146,26 +146,23 @@ def build_silver_profiles(spark: SparkSession, base_dir: str, pull=None) -> Data
     )
 
 
-def _location_simple(loc: Column) -> Column:
-    """A decoded location reduced to area, country and parts; null when all three are empty."""
-    area = F.transform(loc.getField("location_area"), lambda a: F.struct(
-        a.getField("description").alias("description"), a.getField("value").alias("value")))
-    country = F.transform(loc.getField("location_country"), lambda c: F.struct(
-        c.getField("country").alias("country"), c.getField("country_relevance").alias("country_relevance")))
-    parts = F.transform(loc.getField("location_parts"), lambda p: F.struct(
-        p.getField("part_type").alias("part_type"),
-        F.transform(p.getField("part_values"), lambda v: F.struct(
-            F.nullif(v.getField("value_type"), F.lit("")).alias("location_value_script_type"),
-            v.getField("value").alias("location_value"), v.getField("is_primary").alias("is_primary")))
-        .alias("part_value")))
-    empty = ((F.coalesce(F.size(area), F.lit(0)) == 0) & (F.coalesce(F.size(country), F.lit(0)) == 0)
-             & (F.coalesce(F.size(parts), F.lit(0)) == 0))
-    return F.when(loc.isNotNull() & ~empty, F.struct(area.alias("area"), country.alias("country"),
-                                                     parts.alias("parts")))
+def _location_simple_sql(loc: str) -> str:
+    """SQL: a decoded location reduced to area, country and parts; null when all three are empty."""
+    area = f"transform({loc}.location_area, a -> named_struct('description', a.description, 'value', a.value))"
+    country = (f"transform({loc}.location_country, c -> named_struct('country', c.country, "
+               f"'country_relevance', c.country_relevance))")
+    value = ("named_struct('location_value_script_type', nullif(pv.value_type, ''), 'location_value', pv.value, "
+             "'is_primary', pv.is_primary)")
+    parts = (f"transform({loc}.location_parts, lp -> named_struct('part_type', lp.part_type, "
+             f"'part_value', transform(lp.part_values, pv -> {value})))")
+    empty = (f"(coalesce(size({loc}.location_area), 0) <= 0 and coalesce(size({loc}.location_country), 0) <= 0 "
+             f"and coalesce(size({loc}.location_parts), 0) <= 0)")
+    return (f"if({loc} is not null and not {empty}, "
+            f"named_struct('area', {area}, 'country', {country}, 'parts', {parts}), null)")
 
 
-def _non_empty(arr: Column) -> Column:
-    return F.when(F.size(arr) > 0, arr)
+def _non_empty(arr: str) -> str:
+    return f"if(size({arr}) > 0, {arr}, null)"
 
 
 def silver_simplified(spark: SparkSession, base_dir: str, pull=None) -> DataFrame:
@@ -175,58 +172,44 @@ def silver_simplified(spark: SparkSession, base_dir: str, pull=None) -> DataFram
 
 
 def _simplify(p: DataFrame) -> DataFrame:
-    """The plan of :func:`silver_simplified` over a stored profile layer."""
-    aliases = F.transform("aliases", lambda a: a.dropFields("identity_id"))
-    features = F.transform("features", lambda f: F.struct(
-        f.getField("feature_type").alias("type"),
-        F.transform(f.getField("feature_versions"), lambda v: F.struct(
-            v.getField("reliability_value").alias("reliability"),
-            F.transform(v.getField("date_period"), simplify_period).alias("date_period"),
-            F.transform(v.getField("versions"), lambda d: F.struct(
-                d.getField("value").alias("value"), d.getField("detail_type").alias("detail_type"),
-                d.getField("detail_reference").alias("detail_reference"))).alias("versions"),
-            _non_empty(F.filter(F.transform(v.getField("locations"), _location_simple), lambda x: x.isNotNull()))
-            .alias("locations"))).alias("feature_versions")))
-    sanctions = F.transform("sanction_entries", lambda e: F.struct(
-        e.getField("list_name").alias("list"),
-        _non_empty(F.transform(e.getField("entry_events"), lambda ev: F.struct(
-            ev.getField("event_type").alias("event_type"), ev.getField("event_date").alias("date"),
-            ev.getField("legal_basis").getField("legal_basis").alias("legal_basis"),
-            ev.getField("legal_basis").getField("sanctions_program").alias("sanctions_program")))).alias("events"),
-        _non_empty(F.transform(e.getField("sanctions_measures"), lambda m: F.struct(
-            m.getField("sanctions_type").alias("sanctions_type"), m.getField("comments").alias("comments"),
-            simplify_period(m.getField("date_period")).alias("date_period")))).alias("measures")))
-    documents = F.transform("id_documents", lambda d: F.struct(
-        d.getField("document_type").alias("type"),
-        F.nullif(d.getField("registration_number"), F.lit("")).alias("number"),
-        d.getField("issuing_country").alias("country"), d.getField("validity").alias("validity"),
-        _non_empty(F.transform(d.getField("document_dates"), lambda x: F.struct(
-            x.getField("date_type").alias("type"), simplify_period(x.getField("period")).alias("date_period"))))
-        .alias("dates"),
-        _location_simple(d.getField("issued_in_location")).alias("issued_location")))
-    relationships = F.transform("relationships", lambda r: F.struct(
-        r.getField("relation_quality").alias("quality"), r.getField("relation_type").alias("type"),
-        r.getField("to_profile_id").cast("string").alias("to_profile_id"),
-        simplify_period(r.getField("period")).alias("date_period"),
-        r.getField("to_profile_documented_name").alias("to_profile_names")))
+    """The plan of :func:`silver_simplified` over a stored profile layer (one SQL expression per column)."""
+    locations = f"filter(transform(v.locations, lc -> {_location_simple_sql('lc')}), x -> x is not null)"
+    version = (f"named_struct('reliability', v.reliability_value, "
+               f"'date_period', transform(v.date_period, dp -> {simplify_period_sql('dp')}), "
+               f"'versions', transform(v.versions, d -> named_struct('value', d.value, 'detail_type', d.detail_type, "
+               f"'detail_reference', d.detail_reference)), "
+               f"'locations', {_non_empty(locations)})")
+    features = f"transform(features, f -> named_struct('type', f.feature_type, 'feature_versions', transform(f.feature_versions, v -> {version})))"
+    events = (f"transform(e.entry_events, ev -> named_struct('event_type', ev.event_type, 'date', ev.event_date, "
+              f"'legal_basis', ev.legal_basis.legal_basis, 'sanctions_program', ev.legal_basis.sanctions_program))")
+    measures = (f"transform(e.sanctions_measures, m -> named_struct('sanctions_type', m.sanctions_type, "
+                f"'comments', m.comments, 'date_period', {simplify_period_sql('m.date_period')}))")
+    sanctions = (f"transform(sanction_entries, e -> named_struct('list', e.list_name, 'events', {_non_empty(events)}, "
+                 f"'measures', {_non_empty(measures)}))")
+    dates = (f"transform(d.document_dates, x -> named_struct('type', x.date_type, "
+             f"'date_period', {simplify_period_sql('x.period')}))")
+    documents = (f"transform(id_documents, d -> named_struct('type', d.document_type, "
+                 f"'number', nullif(d.registration_number, ''), 'country', d.issuing_country, 'validity', d.validity, "
+                 f"'dates', {_non_empty(dates)}, 'issued_location', {_location_simple_sql('d.issued_in_location')}))")
+    relationships = (f"transform(relationships, r -> named_struct('quality', r.relation_quality, "
+                     f"'type', r.relation_type, 'to_profile_id', cast(r.to_profile_id as string), "
+                     f"'date_period', {simplify_period_sql('r.period')}, "
+                     f"'to_profile_names', r.to_profile_documented_name))")
     return p.select(
-        "*", aliases.alias("aliases_enriched"), features.alias("features_enriched"),
-        sanctions.alias("sanction_entries_enriched"), documents.alias("id_documents_enriched"),
-        relationships.alias("relationships_enriched"))
+        "*",
+        F.transform("aliases", lambda a: a.dropFields("identity_id")).alias("aliases_enriched"),
+        F.expr(features).alias("features_enriched"),
+        F.expr(sanctions).alias("sanction_entries_enriched"),
+        F.expr(documents).alias("id_documents_enriched"),
+        F.expr(relationships).alias("relationships_enriched"))
 
 
-def _address(loc: Column) -> Column:
-    """Display address of a simplified location (see ``operators.decode.address_map``)."""
-    area = F.transform(loc.getField("area"), lambda a: F.struct(
-        F.coalesce(a.getField("value"), F.lit("Unknown")).alias("value"), a.getField("description").alias("description"),
-        F.lit(None).cast("string").alias("area_code_type")))
-    country = F.transform(loc.getField("country"), lambda c: F.struct(
-        c.getField("country").alias("country"), c.getField("country_relevance").alias("country_relevance")))
-    parts = F.transform(loc.getField("parts"), lambda p: F.struct(
-        p.getField("part_type").alias("part_type"),
-        F.transform(p.getField("part_value"), lambda v: F.struct(v.getField("location_value").alias("value")))
-        .alias("part_values")))
-    return D.address_map(area, country, parts)
+def _address_sql(loc: str) -> str:
+    """SQL: display address of a simplified location (see ``operators.decode.address_map_sql``)."""
+    area = f"transform({loc}.area, a -> named_struct('value', coalesce(a.value, 'Unknown'), 'description', a.description))"
+    parts = (f"transform({loc}.parts, lp2 -> named_struct('part_type', lp2.part_type, "
+             f"'part_values', transform(lp2.part_value, pv2 -> named_struct('value', pv2.location_value))))")
+    return f"if({loc} is null, null, {D.address_map_sql(area, loc + '.country', parts)})"
 
 
 def gold_profiles(spark: SparkSession, base_dir: str, pull=None) -> DataFrame:
@@ -236,53 +219,36 @@ def gold_profiles(spark: SparkSession, base_dir: str, pull=None) -> DataFrame:
 
 
 def _gold(s: DataFrame) -> DataFrame:
-    """The plan of :func:`gold_profiles` over a stored simplified layer."""
-    names = F.flatten(F.transform("aliases_enriched", lambda a: F.transform(
-        a.getField("documented_names"), lambda m: F.map_concat(
-            F.map_filter(m, lambda k, v: k != "ScriptStatus"),
-            F.create_map(F.lit("category"), F.when(a.getField("is_low_quality"), "weak").otherwise("strong"),
-                         F.lit("primary"), a.getField("is_primary").cast("string"))))))
-    def first_version(f: Column) -> Column:
-        return F.try_element_at(f.getField("feature_versions"), F.lit(1))
-
-    feats = F.coalesce(F.col("features_enriched"), F.array())
-    addresses = F.flatten(F.transform(
-        F.filter(feats, lambda f: f.getField("type") == "Location"),
-        lambda f: F.filter(F.transform(F.coalesce(first_version(f).getField("locations"), F.array()), _address),
-                           lambda m: m.isNotNull())))
-    sanctions = F.transform(F.coalesce(F.col("sanction_entries_enriched"), F.array()), lambda e: F.struct(
-        e.getField("list").alias("List"),
-        F.transform(F.coalesce(e.getField("measures"), F.array()), lambda m: F.struct(
-            m.getField("sanctions_type").alias("Sanctions type"),
-            F.array_join(F.coalesce(m.getField("comments"), F.array()), "; ").alias("Values"))).alias("Measures")))
-    identifications = F.transform(F.coalesce(F.col("id_documents_enriched"), F.array()), lambda d: F.struct(
-        d.getField("type").alias("Type"), d.getField("number").alias("Value"), d.getField("country").alias("Country"),
-        d.getField("dates").alias("Dates"),
-        F.when(d.getField("issued_location").isNotNull(), _address(d.getField("issued_location")))
-        .alias("Issued Location")))
-
-    def feature_view(f: Column) -> Column:
-        v = first_version(f)
-        detail = F.try_element_at(v.getField("versions"), F.lit(1))
-        period = F.try_element_at(v.getField("date_period"), F.lit(1))
-        period_text = F.coalesce(period.getField("date"),
-                                 F.when(period.getField("start_date").isNotNull(),
-                                        F.concat_ws(" - ", period.getField("start_date"), period.getField("end_date"))))
-        loc = F.try_element_at(v.getField("locations"), F.lit(1))
-        is_date = detail.getField("detail_type") == "DATE"
-        value = (F.when(is_date, F.lit(None))
-                 .when(detail.getField("detail_reference").isNotNull(), detail.getField("detail_reference"))
-                 .otherwise(detail.getField("value")))
-        return F.struct(f.getField("type").alias("Type"),
-                        F.when(is_date | detail.isNull(), period_text).alias("Date"),
-                        value.alias("Value"),
-                        F.when(loc.isNotNull(), _address(loc)).alias("Location"))
-
-    features = F.transform(F.filter(feats, lambda f: f.getField("type") != "Location"), feature_view)
-    return s.select(
-        "*", names.alias("names"), addresses.alias("addresses"), sanctions.alias("sanctions"),
-        identifications.alias("identifications"), features.alias("additional-features"),
-        F.col("relationships_enriched").alias("relations"))
+    """The plan of :func:`gold_profiles` over a stored simplified layer (one SQL expression per column)."""
+    names = ("flatten(transform(aliases_enriched, a -> transform(a.documented_names, nm -> map_concat("
+             "map_filter(nm, (k, v) -> k != 'ScriptStatus'), "
+             "map('category', if(a.is_low_quality, 'weak', 'strong'), 'primary', cast(a.is_primary as string))))))")
+    feats = "coalesce(features_enriched, array())"
+    first = "try_element_at(f.feature_versions, 1)"
+    addresses = (f"flatten(transform(filter({feats}, f -> f.type = 'Location'), "
+                 f"f -> filter(transform(coalesce({first}.locations, array()), lc -> {_address_sql('lc')}), "
+                 f"x -> x is not null)))")
+    sanctions = ("transform(coalesce(sanction_entries_enriched, array()), e -> named_struct('List', e.list, "
+                 "'Measures', transform(coalesce(e.measures, array()), m -> named_struct('Sanctions type', "
+                 "m.sanctions_type, 'Values', array_join(coalesce(m.comments, array()), '; ')))))")
+    identifications = (f"transform(coalesce(id_documents_enriched, array()), d -> named_struct('Type', d.type, "
+                       f"'Value', d.number, 'Country', d.country, 'Dates', d.dates, "
+                       f"'Issued Location', {_address_sql('d.issued_location')}))")
+    detail = f"try_element_at({first}.versions, 1)"
+    period = f"try_element_at({first}.date_period, 1)"
+    period_text = (f"coalesce({period}.date, if({period}.start_date is not null, "
+                   f"concat_ws(' - ', {period}.start_date, {period}.end_date), null))")
+    is_date = f"{detail}.detail_type = 'DATE'"
+    value = (f"case when {is_date} then null when {detail}.detail_reference is not null "
+             f"then {detail}.detail_reference else {detail}.value end")
+    loc = f"try_element_at({first}.locations, 1)"
+    feature = (f"named_struct('Type', f.type, 'Date', if(coalesce({is_date}, false) or {detail} is null, "
+               f"{period_text}, null), 'Value', {value}, 'Location', {_address_sql(loc)})")
+    features = f"transform(filter({feats}, f -> f.type != 'Location'), f -> {feature})"
+    return s.select("*", F.expr(names).alias("names"), F.expr(addresses).alias("addresses"),
+                    F.expr(sanctions).alias("sanctions"), F.expr(identifications).alias("identifications"),
+                    F.expr(features).alias("additional-features"),
+                    F.col("relationships_enriched").alias("relations"))
 
 
 # Requested profile lists up to this size are broadcast to the export join.
