@@ -22,8 +22,10 @@ UNKNOWN = "Unknown"
 
 ENTRY_ARRAY = "array<struct<kind:string,id:bigint,value:string,attrs:map<string,string>,pos:int>>"
 
-# Rows of the per-pull dictionary that may be broadcast (one row per pull).
-MAX_BROADCAST_PULLS = 20000
+# Rows of the per-pull dictionary that may be broadcast: one row per pull, each a
+# few KB to a few hundred KB (a dictionary of a few thousand codes), and jobs keep
+# only the code sets they use; 1000 pulls is about twenty years of weekly pulls.
+MAX_BROADCAST_PULLS = 1000
 
 
 def _q(name: str) -> str:
