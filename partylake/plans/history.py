@@ -150,15 +150,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def publish_log(spark: SparkSession, store: HistoryStore) -> DataFrame:
+    """The publish log: one row per published run, in ``seq`` order of publication.
+
+    Rows are stored partitioned by ``seq`` and ``run_id``, so the current run
+    can be found from the folder names alone (see :func:`current_run`).
+    """
     if not _exists(spark, store.log):
         return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(store.log)
+    raw = spark.read.parquet(store.log)
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA.fields])
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
 def current_run(spark: SparkSession, store: HistoryStore) -> tuple[str | None, int]:
-    """(run_id, seq) of the published run, or (None, 0)."""
-    last = publish_log(spark, store).orderBy(F.col("seq").desc()).select("run_id", "seq").first()
-    return (last[0], last[1]) if last else (None, 0)
+    """(run_id, seq) of the published run, or (None, 0), read from the log's folder names."""
+    seqs = [int(name.split("=", 1)[1]) for name in _children(spark, store.log) if name.startswith("seq=")]
+    if not seqs:
+        return None, 0
+    last = max(seqs)
+    runs = [name.split("=", 1)[1] for name in _children(spark, f"{store.log}/seq={last}")
+            if name.startswith("run_id=")]
+    return (runs[0] if runs else None), last
 
 
 def _run_changes(spark: SparkSession, store: HistoryStore) -> DataFrame:
@@ -232,7 +252,8 @@ def publish(spark: SparkSession, store: HistoryStore, run: str, base_run: str |
     if current != base_run:
         return False
     row = [(TABLE_NAME, seq + 1, run, base_run, _dt.datetime.now(_dt.timezone.utc))]
-    spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(store.log)
+    (spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append")
+     .partitionBy("seq", "run_id").parquet(store.log))
     return True
 
 
