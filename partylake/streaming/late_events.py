@@ -56,8 +56,7 @@ def normalised_events(events: DataFrame) -> DataFrame:
 
 def daily_stats(events: DataFrame) -> DataFrame:
     """Per event date: distinct users, distinct events and distinct events per type."""
-    per_type = (events.select("event_date", "event_type", "event_id").distinct()
-                .groupBy("event_date", "event_type").agg(F.count("*").alias("n")))
+    per_type = events.groupBy("event_date", "event_type").agg(F.countDistinct("event_id").alias("n"))
     types = per_type.groupBy("event_date").agg(
         F.map_from_entries(F.collect_list(F.struct("event_type", "n"))).alias("event_counts"))
     totals = events.groupBy("event_date").agg(
