@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partylake.llm import lines, mixing, rows
+from partylake.llm import chat, decontaminate, lines, mixing, quality, rows, topk, warc
+from partylake.session import new_work_dir
 from partylake.sources.tables import read_table
 
 
@@ -20,3 +21,50 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without the passages of three or more lines that appeared earlier."""
     return lines.dedup_lines(read_table(spark, base_dir, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Formats conversations as chat texts and digests what is read back from them."""
+    formatted = chat.format_chat(chat.canonical_turns(conversations, "conv_id")).drop("turns")
+    read = formatted.withColumn("turns", chat.read_chat(F.col("formatted"))) \
+        .withColumn("learnt", chat.loss_text(F.col("formatted"), F.col("loss_spans")))
+    whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(whole, 256).alias("turns_sha256"),
+                       F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def warc_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archives all pages, reads every record back and reports its full payload's size and digest."""
+    index = rows.stored(warc.write_archives(read_table(spark, base_dir, "pages"), new_work_dir(spark, "warc")), "warc_index")
+    read = rows.stored(warc.read_records(index).select(
+        "page_id", "record_type", "refers_to", F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest")), "warc_records")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    whole = read.where("record_type = 'response'").select(*columns)
+    originals = whole.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
+    again = read.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(originals, "refers_to")
+    return whole.unionByName(again.select(*columns))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores every document; documents of the held-out third lend no labels to the model."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality.learn_quality(docs, read_table(spark, base_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and of which."""
+    found = decontaminate.decontaminate(read_table(spark, base_dir, "documents").select("doc_id", "text"),
+                                        read_table(spark, base_dir, "benchmark"))
+    return found.select("doc_id", (F.size("item_ids") == 0).alias("kept"), "item_ids")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten highest inner products for every hundredth vector, against all vectors."""
+    vectors = rows.stored(read_table(spark, base_dir, "embeddings")
+                          .select("vec_id", topk.integer_vector(F.col("embedding")).alias("v")), "vectors")
+    return topk.top_k(vectors, vectors.where("vec_id % 100 = 0"))
