@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partylake.llm import chat, decontaminate, lines, mixing, quality, rows, topk, warc
+from partylake.llm import chat, decontaminate, lines, mixing, neardup, quality, rows, topk, warc
 from partylake.session import new_work_dir
 from partylake.sources.tables import read_table
 
@@ -68,3 +68,9 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     vectors = rows.stored(read_table(spark, base_dir, "embeddings")
                           .select("vec_id", topk.integer_vector(F.col("embedding")).alias("v")), "vectors")
     return topk.top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups documents that agree in 85 of 100 three-word shingles, directly or through others."""
+    found = neardup.near_duplicates(read_table(spark, base_dir, "documents"), size=3, percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
