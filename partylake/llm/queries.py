@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partylake.llm import chat, decontaminate, lines, mixing, neardup, quality, rows, topk, warc
+from partylake.llm import chat, decontaminate, lines, mixing, neardup, personal, quality, repeats, rows, topk, warc
 from partylake.session import new_work_dir
 from partylake.sources.tables import read_table
 
@@ -74,3 +74,20 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups documents that agree in 85 of 100 three-word shingles, directly or through others."""
     found = neardup.near_duplicates(read_table(spark, base_dir, "documents"), size=3, percent=85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the pattern spans, and all spans."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = personal.find_personal_data(F.col("text"), personal.learn_tagger(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("found.base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    return docs.select("doc_id", found.alias("found")).select(
+        "doc_id", *counts, F.sha2(listed(F.col("found.base")), 256).alias("base_sha256"), listed(F.col("found.spans")).alias("spans"))
+
+
+def repeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that occurred before."""
+    left = repeats.remove_repeats(read_table(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
