@@ -2,8 +2,10 @@
 
 MinHash samples of every set are hashed in bands, which bring similar
 documents together, and folded into an odd sketch, a bitmap of parities.  The
-set bits of the XOR of two sketches bound the number of samples that differ,
-which rules out most wrong candidates; the rest are compared on full sets.
+set bits of the XOR of two sketches bound the number of samples that differ.
+A second sketch folds the whole set and bounds the number of shingles that
+differ, which is sharp for short texts.  Together they rule out most wrong
+candidates; the rest are compared on full sets.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ _RNG = np.random.default_rng(2024)
 _BYTES, _PLACES = (_RNG.integers(1, 2**63, n, dtype="uint64") | np.uint64(1) for n in (256, 64))
 _FACTORS, _SHIFTS = (_RNG.integers(1, 2**32, SAMPLES, dtype="uint32") | np.uint32(1) for _ in range(2))
 _STEP = 0x9E3779B97F4A7C15
-SIGNATURE = "doc_id long, n long, set1 long, set2 long, bands array<long>, sketch array<long>"
+SIGNATURE = "doc_id long, n long, set1 long, set2 long, bands array<long>, sketch array<long>, parity array<long>"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -90,6 +92,11 @@ def _samples(hashes: np.ndarray) -> np.ndarray:
     return reduce(np.minimum, least)
 
 
+def _parity(places: np.ndarray) -> np.ndarray:
+    """A bitmap of the places that occur an odd number of times."""
+    return np.packbits((np.bincount(places.astype("int64"), minlength=BITS) & 1).astype("uint8")).view("int64")
+
+
 def signature_digest(hashes: np.ndarray) -> int:
     """A digest of a set that does not depend on order."""
     return int(_mix(hashes).sum(dtype="uint64").astype("int64"))
@@ -98,13 +105,12 @@ def signature_digest(hashes: np.ndarray) -> int:
 def signature(hashes: np.ndarray) -> tuple:
     """Size, digest, bands and odd sketch of a set."""
     if not len(hashes):
-        return 0, 0, 0, None, None
+        return 0, 0, 0, None, None, None
     samples = _samples(hashes).astype("uint64")
     bands = _mix((samples.reshape(BANDS, PER_BAND) * _PLACES[:PER_BAND]).sum(1) + np.arange(BANDS, dtype="uint64"))
     places = _mix(samples * np.uint64(SAMPLES) + np.arange(SAMPLES, dtype="uint64")) % np.uint64(BITS)
-    parity = np.bincount(places.astype("int64"), minlength=BITS) & 1
     second = int(np.bitwise_xor.reduce(_mix(hashes + np.uint64(1))).astype("int64"))
-    return len(hashes), signature_digest(hashes), second, bands.astype("int64"), np.packbits(parity.astype("uint8")).view("int64")
+    return len(hashes), signature_digest(hashes), second, bands.astype("int64"), _parity(places), _parity(hashes % np.uint64(BITS))
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -113,7 +119,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [signature(s) for s in shingle_sets(list(frame["text"]), size)]
-            out = pd.DataFrame(found, columns=["n", "set1", "set2", "bands", "sketch"])
+            out = pd.DataFrame(found, columns=["n", "set1", "set2", "bands", "sketch", "parity"])
             out.insert(0, "doc_id", frame["doc_id"].to_numpy())
             yield out
 
@@ -132,6 +138,11 @@ def _xor_bits(a: Column, b: Column) -> Column:
     return reduce(lambda x, y: x + y, [F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(BITS // 64)])
 
 
+def _may_reach(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets (structs of n and parity) can be similar, from how many shingles differ at least."""
+    return _xor_bits(a["parity"], b["parity"]) * (100 + percent) <= (a["n"] + b["n"]) * (100 - percent)
+
+
 class _Links:
     """Confirms candidate pairs of representatives on their full sets."""
 
@@ -142,10 +153,10 @@ class _Links:
     def confirmed(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) with 100 * common >= percent * united shingles."""
         percent = self.percent
-        x, y = (self.sets.select(F.col("rep").alias(r), F.col("n").alias(f"n_{r}"), F.col("sketch").alias(f"sketch_{r}")) for r in "ab")
-        near = (pairs.join(x, "a").join(y, "b")
-                .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-                .where(_xor_bits(F.col("sketch_a"), F.col("sketch_b")) <= self.most).select("a", "b"))
+        x, y = (self.sets.select(F.col("rep").alias(r), F.struct("n", "parity", "sketch").alias(f"of_{r}")) for r in "ab")
+        a, b = F.col("of_a"), F.col("of_b")
+        near = (pairs.join(x, "a").join(y, "b").where(_may_reach(a, b, percent))
+                .where(_xor_bits(a["sketch"], b["sketch"]) <= self.most).select("a", "b"))
         x, y = (self.sets.select(F.col("rep").alias(r), F.col("shingles").alias(f"set_{r}")) for r in "ab")
 
         def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,7 +172,7 @@ class _Links:
 
 
 def _rest(unsettled: DataFrame, percent: int) -> DataFrame:
-    """All pairs in different components that may reach the similarity, from ``rep, component, n, shingles``.
+    """All pairs in different components that may reach the similarity, from ``rep, component, n, parity, shingles``.
 
     Two similar sets share a shingle among the first few of each, whatever
     common order the shingles have; with rare ones first, few others share
@@ -178,14 +189,16 @@ def _rest(unsettled: DataFrame, percent: int) -> DataFrame:
                 .select("rep", "component", "n", "alone", F.posexplode("common").alias("i", "at"))
                 .select("rep", "component", "n", "at.shingle", (F.col("n") - F.col("alone") - F.col("i")).alias("left")))
     needed = F.ceil(F.col("n") * percent / 100)
-    first = stored(in_order.where(F.col("left") >= needed), "first_shingles")
+    parity = unsettled.select("rep", F.struct("n", "parity").alias("of"))
+    first = stored(in_order.where(F.col("left") >= needed).join(parity, "rep"), "first_shingles")
     main = (first.groupBy("shingle", "component").agg(F.count("*").alias("docs"))
             .groupBy("shingle").agg(F.max_by("component", "docs").alias("main")))
     x = first.join(main, "shingle").where("component != main").drop("main").alias("x")
     y = first.alias("y")
     common = F.least("x.left", "y.left")
     return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
-                   & (common * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent))
+                   & (common * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent)
+                   & _may_reach(F.col("x.of"), F.col("y.of"), percent))
             .select(F.greatest("x.rep", "y.rep").alias("a"), F.least("x.rep", "y.rep").alias("b")).distinct())
 
 
@@ -220,15 +233,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     signed = stored(signatures(docs, size), "signatures")
     sets = stored(signed.where("n > 0").groupBy("set1", "set2", "n")
-                  .agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "sets")
+                  .agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
+                       F.first("parity").alias("parity")), "sets")
     in_bands = sets.select("rep", F.explode("bands").alias("band"))
-    buckets = (in_bands.groupBy("band").agg(F.min_by("rep", F.xxhash64("rep", "band")).alias("pivot"), F.count("*").alias("members"))
+    buckets = (in_bands.groupBy("band").agg(F.min_by("rep", F.xxhash64("rep")).alias("pivot"), F.count("*").alias("members"))
                .where("members > 1"))
     members = stored(in_bands.join(buckets, "band"), "members")
     wanted = sets.drop("set2", "bands").join(members.select("rep").distinct(), "rep", "left_semi")
     links = _Links(stored(_full_sets(docs, wanted, size), "full_sets"), percent)
-    pairs = (members.where("rep != pivot")
-             .select(F.greatest("rep", "pivot").alias("a"), F.least("rep", "pivot").alias("b")).distinct())
+    pairs = stored(members.where("rep != pivot")
+                   .select(F.greatest("rep", "pivot").alias("a"), F.least("rep", "pivot").alias("b")).distinct(), "pairs")
     found = stored(links.confirmed(pairs), "links")
     classes = components(found)
     placed = (members.where("members > 2").join(classes, F.col("rep") == F.col("node"), "left")
@@ -236,7 +250,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     unsettled = stored(placed.join(mixed.select("band"), "band").select("rep", "component").distinct(), "unsettled")
     if not unsettled.isEmpty():
-        more = links.confirmed(_rest(links.sets.join(unsettled, "rep").dropDuplicates(["rep"]), percent))
+        rest = _rest(links.sets.join(unsettled, "rep").dropDuplicates(["rep"]), percent)
+        more = links.confirmed(rest.join(pairs, ["a", "b"], "left_anti"))
         classes = components(classes.toDF("a", "b").union(more))
     by_set = (sets.select("set1", "set2", "n", "rep").join(classes, F.col("rep") == F.col("node"), "left")
               .select("set1", "set2", "n", F.coalesce("component", "rep").alias("component")))
