@@ -102,7 +102,7 @@ def _text_blocks(docs: DataFrame) -> DataFrame:
         def block() -> pd.DataFrame:
             ends = np.cumsum([len(t) for t in texts], dtype="int64")
             return pd.DataFrame({"block": [int(rng.integers(2**63))], "ids": [np.array(ids, "int64").tobytes()],
-                                 "ends": [ends.tobytes()], "texts": [zlib.compress(b"".join(texts), 2)]})
+                                 "ends": [ends.tobytes()], "texts": [zlib.compress(b"".join(texts), 6)]})
 
         for frame in frames:
             for doc_id, text in zip(frame["doc_id"].tolist(), frame["text"]):
