@@ -20,11 +20,13 @@ from partylake.session import new_work_dir
 from partylake.sources.tables import partitions_for, read_table, table_path
 
 
-def _transactions(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    """Transactions with identical retries removed (copies share a transaction_id)."""
+def _transactions(spark: SparkSession, base_dir: str, *cols: str, since: _dt.date | None = None) -> DataFrame:
+    """Transactions with identical retries removed (copies share a transaction_id), from a date on if given."""
     tx = read_table(spark, base_dir, "transactions")
     if cols:
         tx = tx.select(*cols)
+    if since is not None:
+        tx = tx.where(F.col("txn_date") >= F.lit(since))  # before the copies go, so that the scan skips older rows
     return tx.dropDuplicates(["transaction_id"])
 
 
@@ -72,8 +74,8 @@ def country_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_country_summary(spark: SparkSession, base_dir: str, start_date: str = "2025-07-01") -> DataFrame:
     """Daily per-country transactions and totals from a start date, stored for repeated reads."""
     start = _dt.date.fromisoformat(start_date)
-    tx = _transactions(spark, base_dir, "transaction_id", "customer_id", "amount", "txn_date") \
-        .where((F.col("txn_date") >= F.lit(start)) & F.col("customer_id").isNotNull())
+    tx = _transactions(spark, base_dir, "transaction_id", "customer_id", "amount", "txn_date", since=start) \
+        .where(F.col("customer_id").isNotNull())
     per_customer_day = _per_customer(tx, ["txn_date"])
     customers = _customers(spark, base_dir, "customer_id", "country")
     summary = (per_customer_day.join(customers, "customer_id")

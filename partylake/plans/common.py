@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 from partylake.operators import codes
 from partylake.session import new_work_dir
-from partylake.sources.tables import read_table
+from partylake.sources.tables import input_state, read_table
 
-_CODE_TABLES: dict[tuple[str, str], str] = {}
-_DICTIONARIES: dict[tuple[str, str], DataFrame] = {}
-_PULL_COUNTS: dict[tuple[str, str], int] = {}
+_CODE_TABLES: dict[tuple, str] = {}
+_DICTIONARIES: dict[tuple, DataFrame] = {}
+_PULL_COUNTS: dict[tuple, int] = {}
+
+
+def _input_key(spark: SparkSession, base_dir: str) -> tuple:
+    """Names what was stored from the code dictionary as it is now; a new pull gives a new key."""
+    return spark.sparkContext.applicationId, base_dir, input_state(spark, base_dir, "reference_value_sets")
 
 
 def stored_codes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The unpivoted code table, written once per session and read back.
+    """The unpivoted code table, written once per state of the input and read back.
 
     Later jobs join to the stored table, so the wide dictionary rows are
     unpivoted once and the planner sees the real (small) size of the table.
     """
-    key = (spark.sparkContext.applicationId, base_dir)
+    key = _input_key(spark, base_dir)
     path = _CODE_TABLES.get(key)
     if path is None:
         path = new_work_dir(spark, "code_sets") + "/codes"
@@ -36,7 +41,7 @@ def stored_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
     Jobs select only the maps they need from it, so no job re-aggregates the
     code table.
     """
-    key = (spark.sparkContext.applicationId, base_dir)
+    key = _input_key(spark, base_dir)
     stored = _DICTIONARIES.get(key)
     if stored is None:
         table = stored_codes(spark, base_dir)
@@ -67,7 +72,7 @@ def dictionary(spark: SparkSession, base_dir: str, kinds: list[str], pull=None)
 
 def dictionary_pulls(spark: SparkSession, base_dir: str) -> int:
     """Number of pulls in the stored code table (the row count of the per-pull dictionary)."""
-    key = (spark.sparkContext.applicationId, base_dir)
+    key = _input_key(spark, base_dir)
     if key not in _PULL_COUNTS:
         _PULL_COUNTS[key] = stored_codes(spark, base_dir).select("pulled_at").distinct().count()
     return _PULL_COUNTS[key]

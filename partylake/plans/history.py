@@ -40,7 +40,7 @@ from partylake.functions.keys import extraction_timestamp, run_id, updated_at_te
 from partylake.operators import decode as D
 from partylake.plans.silver import SECTION_HASHES, pull_aliases, pull_snapshots
 from partylake.session import new_work_dir
-from partylake.sources.tables import read_table
+from partylake.sources.tables import input_state, read_table
 
 TABLE_NAME = "silver_alias_history"
 HISTORY_COLUMNS = D.ALIAS_COLUMNS + ["version", "active_flag", "updated_at", "end_date"]
@@ -430,27 +430,29 @@ def run_loads(spark: SparkSession, base_dir: str, store: HistoryStore, audit_lim
     return report
 
 
-_STORES: dict[tuple[str, str], HistoryStore] = {}
+#: Stores of this session with the state of the input that they have seen.
+_STORES: dict[tuple, tuple[HistoryStore, tuple]] = {}
 
 
 def built_history(spark: SparkSession, base_dir: str, feed_limits: dict[str, int] | None = None) -> HistoryStore:
-    """The alias history of all pulls, built once per session and base folder.
+    """The alias history of all pulls; pulls that arrived since the last call are applied first.
 
     ``feed_limits`` (``{"entity.check": max violations}``, see
     ``plans.audit.feed_integrity_audit``) blocks publishing a pull whose
-    feed audit exceeds them; by default no feed limit applies.
+    feed audit exceeds them; by default no feed limit applies.  Each set of
+    limits has a store of its own.
     """
-    key = (spark.sparkContext.applicationId, base_dir)
-    store = _STORES.get(key)
-    if store is None:
-        store = HistoryStore(new_work_dir(spark, "alias_history"))
+    key = (spark.sparkContext.applicationId, base_dir, tuple(sorted((feed_limits or {}).items())))
+    store, seen = _STORES.get(key) or (HistoryStore(new_work_dir(spark, "alias_history")), None)
+    state = input_state(spark, base_dir, "party_pulls", "reference_value_sets")
+    if seen != state:
         gate = None
         if feed_limits:
             from partylake.plans.audit import feed_audit_gate
 
             gate = feed_audit_gate(spark, base_dir)
         run_loads(spark, base_dir, store, audit_limits=feed_limits, feed_audit=gate)
-        _STORES[key] = store
+        _STORES[key] = store, state
     return store
 
 
@@ -475,7 +477,9 @@ def list_runs(spark: SparkSession, store: HistoryStore) -> DataFrame:
     log = publish_log(spark, store).select("run_id", F.lit(True).alias("published"))
     runs = active.join(closed, "run_id", "left").join(log, "run_id", "left")
     if _exists(spark, store.tombstones):
-        runs = runs.join(spark.read.parquet(store.tombstones), "run_id", "left_anti")
+        # A discarded run that was staged again and published counts.
+        gone = spark.read.parquet(store.tombstones).join(log, "run_id", "left_anti")
+        runs = runs.join(gone, "run_id", "left_anti")
     # Closed rows accumulate over the runs before and including each run.
     # One row per run: a single ordered window over this tiny frame is fine.
     cumulative = F.sum(F.coalesce(F.col("closed_now"), F.lit(0))).over(

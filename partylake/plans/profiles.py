@@ -22,7 +22,7 @@ from partylake.operators.codes import bounded_broadcast, drop_dictionary
 from partylake.plans.common import with_codes
 from partylake.plans.silver import pull_aliases
 from partylake.session import new_work_dir
-from partylake.sources.tables import read_feed, read_table, resolve_pull
+from partylake.sources.tables import input_state, read_feed, read_table, resolve_pull
 
 
 def _sorted(arr: Column, key) -> Column:
@@ -46,6 +46,8 @@ def _decoded_locations(spark: SparkSession, base_dir: str, pull) -> DataFrame:
 
 
 _LAYERS: dict[tuple, str] = {}
+FEED_TABLES = ("party_pulls", "id_reg_documents", "feed_locations", "sanctions_entries", "profile_relationships",
+               "reference_value_sets")
 
 
 def _stored(spark: SparkSession, name: str, key: tuple, build) -> DataFrame:
@@ -54,7 +56,8 @@ def _stored(spark: SparkSession, name: str, key: tuple, build) -> DataFrame:
     The next layer starts from a short plan over stored files, and a layer
     already written in this session for the same input and pull is reused.
     """
-    full_key = (spark.sparkContext.applicationId, name) + key
+    state = input_state(spark, key[0], *FEED_TABLES)
+    full_key = (spark.sparkContext.applicationId, name, state) + key
     path = _LAYERS.get(full_key)
     if path is None:
         path = new_work_dir(spark, name)

@@ -87,7 +87,9 @@ def as_of_restore(spark: SparkSession, base_dir: str, as_of=None, publish: bool
     if as_of is not None:
         cutoff = spark.range(1).select(H.run_id(F.lit(as_of))).first()[0]
         log = log.where(F.col("run_id") <= F.lit(cutoff))
-    last = log.orderBy(F.col("seq").desc()).select("run_id").first()
+    # At a given time the newest pull counts, whatever was made current again later.
+    newest = F.col("seq") if as_of is None else F.col("run_id")
+    last = log.orderBy(newest.desc(), F.col("seq").desc()).select("run_id").first()
     if last is None:
         return H.run_view(spark, store, None).select(*OUTPUT_COLUMNS)
     if publish:

@@ -21,6 +21,16 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def input_state(spark: SparkSession, base_dir: str, *names: str) -> tuple:
+    """Length and time of change of the tables' files; it differs once a table gets new rows."""
+    jvm, found = spark._jvm, []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+        found += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files]
+    return tuple(sorted(found))
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
