@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partylake.operators.codes import bounded_broadcast
+from partylake.sources.sinks import stored
 
 
 def hot_keys(df: DataFrame, keys: str | list[str], share: float = 0.01, sample_fraction: float = 0.05,
@@ -37,7 +38,8 @@ def salted_join(fact: DataFrame, dim: DataFrame, keys: str | list[str], how: str
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     keys = [keys] if isinstance(keys, str) else list(keys)
-    hot = hot_keys(fact, keys, share) if hot is None else hot
+    # Stored, so that both sides salt the same keys even if the sample would differ when drawn again.
+    hot = stored(hot_keys(fact, keys, share), "hot_keys") if hot is None else hot
     bound = int(1 / share) + 1
     hot = bounded_broadcast(hot.withColumn("_hot", F.lit(True)), bound)
     fact_cols = [F.col(f"`{c}`") for c in fact.columns]

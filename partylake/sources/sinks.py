@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partylake.session import new_work_dir
+
 
 def create_or_append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Create the table at ``path`` or append to it; readers merge evolved schemas."""
@@ -43,3 +45,19 @@ def sql_over_layers(spark: SparkSession, layers: dict[str, DataFrame], sql: str)
     """Register the layers and run a SQL query over them."""
     register_layers(layers)
     return spark.sql(sql)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Writes a frame below the shared checkpoint folder and reads it back.
+
+    The stored copy cuts lineage, is not computed twice and survives lost
+    executors.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
