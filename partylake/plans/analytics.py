@@ -128,17 +128,21 @@ def partitioned_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     path = new_work_dir(spark, "partitioned_append")
     tx = read_table(spark, base_dir, "transactions")
-    months = [(r[0], r[1]) for r in tx.select(F.year("txn_date"), F.month("txn_date")).distinct()
-              .orderBy(1, 2).collect()]
-    for year, month in months:
-        batch = tx.where((F.year("txn_date") == year) & (F.month("txn_date") == month))
-        append_partition(batch, path, {"year": year, "month": month})
+    months = [r[0] for r in tx.select(F.trunc("txn_date", "month")).distinct().orderBy(1).collect()]
+    for first in months:
+        if first is None:
+            append_partition(tx.where("txn_date IS NULL"), path, {"year": None, "month": None})
+            continue
+        following = (first + _dt.timedelta(days=31)).replace(day=1)
+        # Plain bounds on the column let the scan skip the other months.
+        batch = tx.where((F.col("txn_date") >= F.lit(first)) & (F.col("txn_date") < F.lit(following)))
+        append_partition(batch, path, {"year": first.year, "month": first.month})
     stored = spark.read.parquet(path)
     return stored.groupBy("year", "month").agg(F.count("*").alias("rows")).select(
         F.col("year").cast("int"), F.col("month").cast("int"), "rows")
 
 
-def append_partition(df: DataFrame, path: str, constants: dict[str, int]) -> None:
+def append_partition(df: DataFrame, path: str, constants: dict[str, int | None]) -> None:
     """Add constant partition columns and append under ``path`` partitioned by them."""
     out = df
     for name, value in constants.items():

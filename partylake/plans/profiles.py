@@ -19,6 +19,7 @@ from partylake.functions.dates import simplify_period_sql
 from partylake.functions.keys import section_hash
 from partylake.operators import decode as D
 from partylake.operators.codes import bounded_broadcast, drop_dictionary
+from partylake.operators.joins import salted_join
 from partylake.plans.common import with_codes
 from partylake.plans.silver import pull_aliases
 from partylake.session import new_work_dir
@@ -119,8 +120,10 @@ def build_silver_profiles(spark: SparkSession, base_dir: str, pull=None) -> Data
 
     docs = read_feed(spark, base_dir, "id_reg_documents", pull=pull)
     docs = with_codes(docs, spark, base_dir, D.DOCUMENT_KINDS, pull).select(*D.decode_document_columns())
-    docs = docs.join(locations.withColumnRenamed("location_id", "issued_in_location_id")
-                     .withColumnRenamed("loc", "issued_in_location"), "issued_in_location_id", "left")
+    # Most documents name no place of issue; they would all meet in one task of the join.
+    placed = docs.where("issued_in_location_id IS NOT NULL").join(
+        locations.toDF("issued_in_location_id", "issued_in_location"), "issued_in_location_id", "left")
+    docs = placed.unionByName(docs.where("issued_in_location_id IS NULL"), allowMissingColumns=True)
     owners = profiles.select("profile_id", F.explode("profile.Identity._ID").alias("identity_id")).distinct()
     doc_arr = _nest(docs.join(owners, "identity_id"), "profile_id",
                     [c for c in docs.columns], "id_documents")
@@ -133,7 +136,7 @@ def build_silver_profiles(spark: SparkSession, base_dir: str, pull=None) -> Data
     rels = with_codes(rels, spark, base_dir, D.RELATIONSHIP_KINDS, pull).select(*D.decode_relationship_columns())
     targets = (aliases.where("is_primary").select(F.col("profile_id").alias("to_profile_id"), "documented_names")
                .withColumnRenamed("documented_names", "to_profile_documented_name"))
-    rels = rels.join(targets, "to_profile_id", "left")
+    rels = salted_join(rels, targets, "to_profile_id", "left")  # a few hubs are the target of many links
     rel_arr = _nest(rels.withColumnRenamed("from_profile_id", "profile_id"), "profile_id",
                     [c if c != "from_profile_id" else "profile_id" for c in rels.columns
                      if c != "from_profile_id"], "relationships")
@@ -238,9 +241,11 @@ def _gold(s: DataFrame) -> DataFrame:
                        f"'Value', d.number, 'Country', d.country, 'Dates', d.dates, "
                        f"'Issued Location', {_address_sql('d.issued_location')}))")
     detail = f"try_element_at({first}.versions, 1)"
-    period = f"try_element_at({first}.date_period, 1)"
-    period_text = (f"coalesce({period}.date, if({period}.start_date is not null, "
-                   f"concat_ws(' - ', {period}.start_date, {period}.end_date), null))")
+    # One date, two dates, or two dates each known to lie within a range; all periods, one after the other.
+    within = ("concat(dp.start_date_range['from'], ' to ', dp.start_date_range['to'], ' - ', "
+              "dp.end_date_range['from'], ' to ', dp.end_date_range['to'])")
+    one_period = f"coalesce(dp.date, concat(dp.start_date, ' - ', dp.end_date), {within})"
+    period_text = (f"nullif(array_join(transform(coalesce({first}.date_period, array()), dp -> {one_period}), '; '), '')")
     is_date = f"{detail}.detail_type = 'DATE'"
     value = (f"case when {is_date} then null when {detail}.detail_reference is not null "
              f"then {detail}.detail_reference else {detail}.value end")

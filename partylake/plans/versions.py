@@ -111,9 +111,9 @@ def list_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.list_runs(spark, store)
 
 
-def _identity_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per identity of the latest pull: its decoded documents as JSON text."""
-    docs = read_feed(spark, base_dir, "id_reg_documents")
+def _identity_documents(spark: SparkSession, base_dir: str, pull=None) -> DataFrame:
+    """Per identity of a pull (default: the latest): its decoded documents as JSON text."""
+    docs = read_feed(spark, base_dir, "id_reg_documents", pull=pull)
     decoded = with_codes(docs, spark, base_dir, D.DOCUMENT_KINDS)
     rows = decoded.select(*D.decode_document_columns()).where(F.col("identity_id").isNotNull())
     return rows.groupBy("identity_id").agg(F.to_json(F.array_sort(F.collect_list(F.struct(
@@ -126,12 +126,19 @@ def gold_cdm(spark: SparkSession, base_dir: str) -> DataFrame:
     Primary aliases carry their identity's documents of the latest pull.
     """
     store = H.built_history(spark, base_dir)
+    path = new_work_dir(spark, "gold_cdm")
     active = H.published_history(spark, store).where(F.col("active_flag") == "Y")
-    docs = _identity_documents(spark, base_dir)
+    gold_rows(spark, base_dir, active).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def gold_rows(spark: SparkSession, base_dir: str, active: DataFrame, pull=None) -> DataFrame:
+    """The flat business rows of the active aliases, with the documents of a pull (default: the latest)."""
+    docs = _identity_documents(spark, base_dir, pull)
     joined = active.join(docs, "identity_id", "left")
     record_sub_type = (F.when((F.col("party_type") == "Entity") & ~F.col("party_sub_type").isin("Vessel", "Aircraft"),
                               F.lit("Company")).otherwise(F.col("party_sub_type")))
-    gold = joined.select(
+    return joined.select(
         F.col("profile_id").alias("OFAC_RISK_ID"),
         F.col("app_profile_id").alias("UNIQUE_RISK_ID"),
         F.col("alias_id").alias("ALIAS_ID"),
@@ -144,9 +151,6 @@ def gold_cdm(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("party_type") == "Individual", F.lit("I")).otherwise(F.lit("E")).alias("RECORD_TYPE"),
         record_sub_type.alias("RECORD_SUB_TYPE"),
     )
-    path = new_work_dir(spark, "gold_cdm")
-    gold.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
 
 
 def gold_record_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,12 +42,13 @@ def existing_orders(state: DataFrame) -> DataFrame:
 def cdc_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """The orders table after applying the change feed batch by batch (one batch per quarter)."""
     feed = read_table(spark, base_dir, "order_changes")
-    quarters = [r[0] for r in feed.select(F.date_trunc("quarter", "changed_at").alias("q")).distinct()
-                .orderBy("q").collect()]
+    starts = feed.where("changed_at IS NOT NULL").select(F.date_trunc("quarter", "changed_at").alias("start")).distinct()
+    quarters = starts.select("start", (F.col("start") + F.expr("INTERVAL 3 MONTHS")).alias("end")).orderBy("start").collect()
     root = new_work_dir(spark, "cdc_apply")
     target = None
-    for i, q in enumerate(quarters):
-        batch = feed.where(F.date_trunc("quarter", "changed_at") == F.lit(q))
+    for i, quarter in enumerate(quarters):
+        # Plain bounds on the column let the scan skip the other quarters.
+        batch = feed.where((F.col("changed_at") >= F.lit(quarter["start"])) & (F.col("changed_at") < F.lit(quarter["end"])))
         path = f"{root}/target_{i}"
         apply_batch(target, batch).write.mode("overwrite").parquet(path)
         target = spark.read.parquet(path)

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from partylake.functions.keys import utc_date
 from partylake.operators.aggregates import MONEY, money_sum
 from partylake.session import new_work_dir
+from partylake.sources.sinks import path_exists
 from partylake.sources.tables import read_table
 
 PROGRESS_SCHEMA = T.StructType([
@@ -48,6 +49,14 @@ class MergeState:
         return f"{self.root}/progress"
 
 
+def _day_start(day: _dt.date) -> _dt.datetime:
+    return _dt.datetime.combine(day, _dt.time(), _dt.timezone.utc)
+
+
+def progress(self) -> str:
+        return f"{self.root}/progress"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -56,7 +65,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def progress(spark: SparkSession, state: MergeState) -> tuple:
     """(last load processed, current version); (None, 0) before the first run."""
-    if not _exists(spark, state.progress):
+    if not path_exists(spark, state.progress):
         return None, 0
     row = spark.read.schema(PROGRESS_SCHEMA).parquet(state.progress) \
         .agg(F.max("load_date"), F.max("version")).first()
@@ -70,10 +79,13 @@ def run_incremental(spark: SparkSession, log: DataFrame, state: MergeState, unti
     Returns the load dates processed.
     """
     last, version = progress(spark, state)
-    loads = log.withColumn("load_date", utc_date(F.col("posted_at")))
-    pending = loads if last is None else loads.where(F.col("load_date") > F.lit(last))
+    # Bounds on the stored column reach the scan, which then skips the loads already processed.
+    pending = log.where(F.col("posted_at").isNotNull())
+    if last is not None:
+        pending = pending.where(F.col("posted_at") >= F.lit(_day_start(last + _dt.timedelta(days=1))))
     if until is not None:
-        pending = pending.where(F.col("load_date") <= F.lit(until))
+        pending = pending.where(F.col("posted_at") < F.lit(_day_start(until + _dt.timedelta(days=1))))
+    pending = pending.withColumn("load_date", utc_date(F.col("posted_at")))
     dates = [r[0] for r in pending.select("load_date").distinct().orderBy("load_date").collect()]
     if not dates:
         return []
