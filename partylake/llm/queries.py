@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from partylake.llm import chat, decontaminate, lines, mixing, neardup, personal, quality, repeats, rows, topk, warc
 from partylake.session import new_work_dir
+from partylake.sources.sinks import stored
 from partylake.sources.tables import read_table
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words the mix takes from each document."""
     docs = read_table(spark, base_dir, "documents")
-    sized = rows.stored(docs.select("doc_id", "source", F.size(rows.words(F.col("text"))).alias("size")), "sizes")
+    sized = stored(docs.select("doc_id", "source", F.size(rows.words(F.col("text"))).alias("size")), "sizes")
     mixed = mixing.mix(sized, F.col("size"), F.col("source"), F.xxhash64(F.lit(20), F.col("doc_id")))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
@@ -36,8 +37,8 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 
 def warc_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archives all pages, reads every record back and reports its full payload's size and digest."""
-    index = rows.stored(warc.write_archives(read_table(spark, base_dir, "pages"), new_work_dir(spark, "warc")), "warc_index")
-    read = rows.stored(warc.read_records(index).select(
+    index = stored(warc.write_archives(read_table(spark, base_dir, "pages"), new_work_dir(spark, "warc")), "warc_index")
+    read = stored(warc.read_records(index).select(
         "page_id", "record_type", "refers_to", F.length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest")), "warc_records")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
@@ -65,7 +66,7 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten highest inner products for every hundredth vector, against all vectors."""
-    vectors = rows.stored(read_table(spark, base_dir, "embeddings")
+    vectors = stored(read_table(spark, base_dir, "embeddings")
                           .select("vec_id", topk.integer_vector(F.col("embedding")).alias("v")), "vectors")
     return topk.top_k(vectors, vectors.where("vec_id % 100 = 0"))
 

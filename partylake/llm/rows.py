@@ -1,12 +1,10 @@
-"""Small helpers shared by the text operators: word rules, row keys and stored intermediate tables."""
+"""Small helpers shared by the text operators: word rules and row keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from partylake.session import new_work_dir
-
 #: A word is a maximal run of characters other than ASCII white space.
 BLANKS = r"[\x20\x09-\x0D]+"
 BLANK_CHARS = " \t\n\x0b\f\r"
@@ -30,13 +28,3 @@ def row_key(doc_id: Column, text: Column) -> Column:
     stay apart.  Struct equality treats null IDs as equal, so null IDs join.
     """
     return F.struct(doc_id.alias("id"), F.xxhash64(text).alias("digest"))
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Writes a frame below the shared checkpoint folder and reads it back.
-
-    The stored copy cuts lineage and survives lost executors.
-    """
-    path = new_work_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

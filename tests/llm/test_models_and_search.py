@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from partylake.llm import quality, queries, topk, warc
 from partylake.session import new_work_dir
+from partylake.sources.sinks import stored
 
 
 @pytest.mark.parametrize("block", [2048, 16])
@@ -40,7 +41,7 @@ def test_archives_read_back_whole(spark):
             (8, "u", ""), (None, "u", big), (9, "u", "\r\n\r\n" + big + "x"), (5, None, big)]
     data += [(100 + i, f"http://c/{i}", "".join(rng.choice("ab\n") for _ in range(rng.randint(0, 3000)))) for i in range(50)]
     pages = spark.createDataFrame(data, "page_id long, url string, html string")
-    index = queries.rows.stored(warc.write_archives(pages, new_work_dir(spark, "warc")), "index")
+    index = stored(warc.write_archives(pages, new_work_dir(spark, "warc")), "index")
     got = warc.read_records(index).collect()
     assert len(got) == len(data)
     payload = {i: (h or "").encode() for i, _, h in data}
