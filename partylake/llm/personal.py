@@ -8,6 +8,7 @@ without their country code, and adds what the patterns miss.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
+#: What may stand before the @ of an e-mail address.
+LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),  # from the @ on; ``_matches`` adds what is before it
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -49,12 +52,24 @@ def _valid(kind: str, text: str) -> bool:
     return kind == "email" or kind == "card" and 12 <= len(digits) <= 19 and _luhn(digits) or kind == "phone" and 9 <= len(digits) <= 15
 
 
+def _matches(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost matches that do not overlap, in time linear in the text, however long its runs of letters or digits."""
+    free = 0
+    for m in PATTERNS[kind].finditer(text):
+        start = m.start()
+        if kind == "email":
+            start = free + len(text[free:start].rstrip(LOCAL))
+            free = m.end() if start < m.start() else m.start() + 1
+            if start == m.start():
+                continue
+        yield start, m.end()
+
+
 def pattern_spans(text: str) -> list[Span]:
     """(kind, start, end) of the well-formed cases, by start, then kind."""
     if not SIGN.search(text):
         return []
-    found = [(kind, m.start(), m.end()) for kind in KINDS if kind != "email" or "@" in text
-             for m in PATTERNS[kind].finditer(text) if _valid(kind, m[0])]
+    found = [(kind, start, end) for kind in KINDS for start, end in _matches(kind, text) if _valid(kind, text[start:end])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

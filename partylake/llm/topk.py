@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 #: Vectors in one block of candidates, and in one block of queries.
 BLOCK, QUERIES = 2048, 2048
-#: Tasks that share the candidates of one block of queries.
+#: The candidates are dealt out to shards of about so many bytes, each held by one task at a time.
+SHARD_BYTES = 64 * 1024 * 1024
+#: Shards at least, so that small tables are searched in parallel too.
 SHARDS = 24
 
 
@@ -115,36 +117,43 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, lead: int = 16) -
     without a vector take no part; shorter vectors count as padded with 0.
     Ties go to the smaller ID; a query never finds its own ID.  A query ID
     that is repeated counts once, with its smallest vector.
+
+    Every candidate goes to one shard and every block of queries to all of
+    them, so what is shuffled grows with the candidates and with the queries
+    times the number of shards.
     """
     vectors = vectors.where("v IS NOT NULL AND vec_id IS NOT NULL").select("vec_id", "v")
     queries = queries.where("v IS NOT NULL AND vec_id IS NOT NULL").groupBy("vec_id").agg(F.min("v").alias("v"))
-    width = vectors.unionByName(queries).agg(F.max(F.size("v"))).first()[0] or 1
+    sizes = vectors.unionByName(queries).agg(F.max(F.size("v")), F.count("*")).first()
+    width = sizes[0] or 1
+    shards = max(SHARDS, -(-sizes[1] * width * 8 // SHARD_BYTES))
     lead = min(lead, width)
     rotation = _rotation(vectors, width)
     packed = "ids binary, vectors binary, longest double"
     length = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
-    base = (vectors.repartitionByRange(SHARDS, length.desc(), "vec_id").sortWithinPartitions(length.desc())
+    base = (vectors.repartitionByRange(shards, length.desc(), "vec_id").sortWithinPartitions(length.desc())
             .mapInPandas(_blocks(width, BLOCK), packed)
-            .withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(SHARDS))))
-    asked = queries.mapInPandas(_blocks(width, QUERIES), packed).select(
-        F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
-    pairs = base.crossJoin(asked).repartition("shard", "query_ids").sortWithinPartitions("query_ids", F.desc("longest"))
+            .select(F.pmod(F.xxhash64("ids"), F.lit(shards)).alias("shard"), F.lit(False).alias("asks"), "*"))
+    asked = (queries.mapInPandas(_blocks(width, QUERIES), packed)
+             .select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), F.lit(True).alias("asks"), "*"))
+    dealt = base.unionByName(asked).repartition(shards, "shard").sortWithinPartitions("shard", "asks", F.desc("longest"))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        now, best = None, None
+        shard, held = None, []
         for frame in frames:
             for row in frame.itertuples():
-                if row.query_ids != now:
-                    if best is not None:
-                        yield best.frame()
-                    now = row.query_ids
-                    ids = np.frombuffer(now, "int64")
-                    best = _Best(ids, np.frombuffer(row.query_vectors).reshape(len(ids), width), rotation, lead, k)
+                if row.shard != shard:
+                    shard, held = row.shard, []
                 ids = np.frombuffer(row.ids, "int64")
-                best.add(ids, np.frombuffer(row.vectors).reshape(len(ids), width), row.longest)
-        if best is not None:
-            yield best.frame()
-
-    found = pairs.mapInPandas(search, "query_id long, vec_id long, score long")
+                block = np.frombuffer(row.vectors).reshape(len(ids), width)
+                if not row.asks:
+                    held.append((ids, block, row.longest))
+                    continue
+                best = _Best(ids, block, rotation, lead, k)
+                for candidates in held:  # longest first
+                    best.add(*candidates)
+                yield best.frame()
+
+    found = dealt.mapInPandas(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

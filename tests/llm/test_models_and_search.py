@@ -20,6 +20,8 @@ from partylake.sources.sinks import stored
 def test_top_k_equals_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(topk, "BLOCK", block)
     monkeypatch.setattr(topk, "QUERIES", 3)
+    monkeypatch.setattr(topk, "SHARDS", 3)
+    monkeypatch.setattr(topk, "SHARD_BYTES", block * 100)
     rng = np.random.default_rng(1)
     data = [(i, [float(x) for x in rng.normal(size=8) * rng.choice([0.1, 1, 5])]) for i in range(300)]
     data += [(300 + i, data[7][1]) for i in range(40)]  # ties

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
+import re
+import time
 
 import numpy as np
 
@@ -32,6 +33,20 @@ def test_patterns_and_digest_of_odd_texts(spark):
     assert personal.learn_tagger(df.limit(0)).spans(["a1"]) is not None
 
 
+def test_matches_equal_plain_patterns_and_long_runs_take_linear_time():
+    # Invented strings of the characters that the patterns look for.
+    rng = random.Random(8)
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    for _ in range(20_000):
+        text = "".join(rng.choice("a1..@_ ") for _ in range(rng.randint(0, 24)))
+        for kind, pattern in plain.items():
+            assert list(personal._matches(kind, text)) == [m.span() for m in re.finditer(pattern, text)], text
+    began = time.monotonic()
+    assert personal.pattern_spans("a" * 1_000_000 + " 1") == personal.pattern_spans("9" * 1_000_000) == []
+    assert personal.pattern_spans("a" * 1_000_000 + "@b.example") == [("email", 0, 1_000_010)]
+    assert time.monotonic() - began < 10
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
     scores, moves, tags = rng.normal(size=(6, 3, 5)), rng.normal(size=(5, 5)), rng.integers(0, 5, (6, 3))
