@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from partylake.operators.codes import UNKNOWN, label
+from partylake.operators.codes import UNKNOWN
 
 PERIOD_FIELDS = ["start_fixed", "start_from", "start_to", "end_fixed", "end_from", "end_to",
                  "calendar_type_id", "calendar_type_value"]
@@ -44,7 +44,13 @@ def _boundary_sql(b: str) -> tuple[str, str, str]:
 
 
 def decode_period_sql(p: str) -> str:
-    """SQL text of :func:`decode_period` for a period expression ``p``."""
+    """SQL text that decodes a period expression ``p``: each boundary is a fixed date or a from/to range.
+
+    A boundary is fixed when From and To are both present and equal; otherwise
+    it is a range whose missing side reads ``Unknown``.  The calendar is
+    decoded through the row's ``CalendarType`` dictionary.  A null period gives
+    a struct whose fields are all null.
+    """
     s_fixed, s_from, s_to = _boundary_sql(f"{p}.Start")
     e_fixed, e_from, e_to = _boundary_sql(f"{p}.End")
     cal = f"{p}._CalendarTypeID"
@@ -54,41 +60,8 @@ def decode_period_sql(p: str) -> str:
     return f"named_struct({fields})"
 
 
-def _boundary(boundary: Column) -> tuple[Column, Column, Column]:
-    frm = boundary.getField("From")
-    to = boundary.getField("To")
-    is_fixed = (
-        frm.isNotNull() & to.isNotNull()
-        & frm.getField("Year").eqNullSafe(to.getField("Year"))
-        & frm.getField("Month").eqNullSafe(to.getField("Month"))
-        & frm.getField("Day").eqNullSafe(to.getField("Day"))
-    )
-    is_fixed = F.coalesce(is_fixed, F.lit(False))
-    fixed = F.when(is_fixed, point_text(frm))
-    range_from = F.when(~is_fixed, F.coalesce(point_text(frm), F.lit(UNKNOWN)))
-    range_to = F.when(~is_fixed, F.coalesce(point_text(to), F.lit(UNKNOWN)))
-    return fixed, range_from, range_to
-
-
-def decode_period(period: Column) -> Column:
-    """Decode one period: each boundary is a fixed date or a from/to range.
-
-    A boundary is fixed when From and To are both present and equal; otherwise
-    it is a range whose missing side reads ``Unknown``.  The calendar is
-    decoded through the row's ``CalendarType`` dictionary.  A null period gives
-    a struct whose fields are all null.  (``decode_period_sql`` is the same
-    expression as SQL text, cheaper to build inside large expressions.)
-    """
-    s_fixed, s_from, s_to = _boundary(period.getField("Start"))
-    e_fixed, e_from, e_to = _boundary(period.getField("End"))
-    cal = period.getField("_CalendarTypeID")
-    present = period.isNotNull()
-    values = [s_fixed, s_from, s_to, e_fixed, e_from, e_to, cal.cast("bigint"), label("CalendarType", cal)]
-    return F.struct(*[F.when(present, v).alias(n) for n, v in zip(PERIOD_FIELDS, values)])
-
-
 def decode_period_at(path: str) -> Column:
-    """:func:`decode_period` of the period at a column path, built as one SQL expression."""
+    """The decoded period at a column path."""
     return F.expr(decode_period_sql(path))
 
 

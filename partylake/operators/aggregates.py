@@ -1,8 +1,8 @@
-"""Aggregation operators: exact money sums, nesting children, rollups and tag counts."""
+"""Aggregation operators: exact money sums and tag counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,2)"
@@ -18,16 +18,6 @@ def money_sum(c: Column) -> Column:
     return F.sum(money(c)).cast(MONEY)
 
 
-def nest_children(df: DataFrame, key: str, cols: list[str], name: str) -> DataFrame:
-    """``(key, array<struct>)``: children collected per key, duplicates kept, in a fixed order.
-
-    Use only where a key's children are naturally few (documents of an
-    identity, entries of a profile).
-    """
-    return (df.groupBy(key)
-            .agg(F.array_sort(F.collect_list(F.struct(*cols))).alias(name)))
-
-
 def top_tag_per_row(tags: Column) -> Column:
     """Most frequent element of an array (``struct<tag_count, top_tag>``); ties go to the greatest tag."""
     present = F.filter(tags, lambda t: t.isNotNull())

@@ -3,42 +3,19 @@
 ``ordered_row_number`` numbers the rows of each key 1, 2, ... in a fixed
 order.  A plain ``row_number()`` window puts every row of a key into one
 task; here the data is range-partitioned on the whole sort key instead, so a
-key holding a large share of the rows spreads over several partitions.  Rows
-are numbered locally per partition (one ordered pass), and each key gets the
-count of its rows in earlier partitions added.  Only keys that cross a
-partition boundary need such an offset, so the offset table has at most two
-rows per partition and is broadcast.
+key holding a large share of the rows spreads over several ranges.  Rows are
+numbered per key and range, and each key gets the count of its rows in earlier
+ranges added.  Only keys that cross a range boundary need such an
+offset, so the offset table has at most one row per range and is broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from partylake.operators.codes import bounded_broadcast
-from partylake.session import checkpoint_root
-
-
-def _number_locally(key: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = TaskContext.get().partitionId()
-        last_key, count = object(), 0
-        for pdf in batches:
-            keys = pdf[key].tolist()
-            numbers = []
-            for k in keys:
-                same = (k == last_key) or (k is None and last_key is None) or (
-                    isinstance(k, float) and isinstance(last_key, float) and k != k and last_key != last_key)
-                count = count + 1 if same else 1
-                last_key = k
-                numbers.append(count)
-            yield pdf.assign(_pid=pid, _local_n=numbers)
-    return run
+from partylake.sources.sinks import stored
 
 
 def ordered_row_number(df: DataFrame, key: str, order: list[Column], name: str = "n",
@@ -48,17 +25,15 @@ def ordered_row_number(df: DataFrame, key: str, order: list[Column], name: str =
     The numbering depends only on the data, never on file or partition
     layout, as long as ``order`` fully orders the rows of a key.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col(key).asc_nulls_first(), *order]
-    ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-    schema = T.StructType(df.schema.fields + [T.StructField("_pid", T.IntegerType()),
-                                              T.StructField("_local_n", T.LongType())])
-    local = ranged.mapInPandas(_number_locally(key), schema).checkpoint()
-    spans = local.groupBy("_pid", key).agg(F.max("_local_n").alias("_c"))
-    w = Window.partitionBy(key).orderBy("_pid")
-    offsets = (spans.withColumn("_offset", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)))
-               .where(F.col("_offset") > 0).select("_pid", key, "_offset"))
-    joined = local.join(bounded_broadcast(offsets, 2 * n + 2), ["_pid", key], "left")
-    return joined.select(*df.columns, (F.col("_local_n") + F.coalesce(F.col("_offset"), F.lit(0))).alias(name))
\ No newline at end of file
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Stored, so that a row keeps its range however often it is read.
+    ranged = stored(df.repartitionByRange(n, F.col(key).asc_nulls_first(), *order)
+                    .withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_range", key).agg(F.count("*").alias("_rows"))
+               .withColumn("_offset", F.sum("_rows").over(before)).where("_offset > 0")
+               .select(F.col("_range").alias("_at"), F.col(key).alias("_of"), "_offset"))
+    numbered = ranged.withColumn("_n", F.row_number().over(Window.partitionBy("_range", key).orderBy(*order)))
+    same = (F.col("_range") == F.col("_at")) & F.col(key).eqNullSafe(F.col("_of"))
+    joined = numbered.join(bounded_broadcast(offsets, n), same, "left")
+    return joined.select(*df.columns, (F.col("_n") + F.coalesce("_offset", F.lit(0))).alias(name))

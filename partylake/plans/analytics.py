@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from partylake.operators.aggregates import MONEY, money, money_sum, top_tag_per_row
 from partylake.operators.joins import multiway_nest as nest_frames
 from partylake.operators.joins import multiway_outer, salted_join
-from partylake.session import new_work_dir
+from partylake.session import new_work_dir, table_dir
+from partylake.sources.sinks import replace_table
 from partylake.sources.tables import partitions_for, read_table, table_path
 
 
@@ -82,9 +83,7 @@ def daily_country_summary(spark: SparkSession, base_dir: str, start_date: str =
                .groupBy("txn_date", "country")
                .agg(F.sum("transactions").cast("bigint").alias("transactions"),
                     F.sum("total_amount").cast(MONEY).alias("total_amount")))
-    path = new_work_dir(spark, "daily_country_summary")
-    summary.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(summary, table_dir(spark, "daily_country_summary", base_dir))
 
 
 def fine_grain_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,11 +260,19 @@ def json_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+#: What may be known of a customer outside the team that serves them.
+SHARED_CUSTOMER_COLUMNS = ("customer_id", "name", "first_name", "last_name", "country", "created_at", "address",
+                           "past_addresses", "address_book")
+
+
 def restricted_customer_view(spark: SparkSession, base_dir: str, view: str = "customer_profiles_shared") -> DataFrame:
-    """Customers without personal contact details, registered as a shareable view."""
-    customers = read_table(spark, base_dir, "customer_profiles")
-    shared = customers.drop("email", "phone", "contact_info")
-    shared.createOrReplaceTempView(view)
+    """Customers without personal contact details, as a catalog view that other sessions can query.
+
+    Only the listed columns are shared, so a column added to the customers
+    later stays private until someone lists it.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(SHARED_CUSTOMER_COLUMNS)} "
+              f"FROM parquet.`{table_path(base_dir, 'customer_profiles')}`")
     return spark.table(view)
 
 

@@ -8,7 +8,6 @@ that row is loaded again.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +15,12 @@ from pyspark.sql import functions as F
 
 from partylake.plans import bronze, versions
 from partylake.plans import history as H
-from partylake.session import checkpoint_root
+from partylake.session import table_dir
 from partylake.sources.sinks import path_exists
 
 REPORT = "run_id string, bronze_rows bigint, added bigint, closed bigint, history_rows bigint, gold_rows bigint"
 
 
-def tables_root(spark: SparkSession, base_dir: str) -> str:
-    """Where the tables fed from ``base_dir`` lie: the same folder in every session with this ``spark.checkpoint.dir``."""
-    return f"{checkpoint_root(spark)}/partylake/refresh-{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:16]}"
-
-
 def finished(spark: SparkSession, root: str) -> DataFrame:
     """One row per finished pull, with the folder of its gold table."""
     schema = f"{REPORT}, gold string"
@@ -68,6 +62,6 @@ def refresh(spark: SparkSession, base_dir: str, root: str) -> None:
 
 def weekly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Brings the named tables up to date and reports what each pull stored, added and closed."""
-    root = tables_root(spark, base_dir)
+    root = table_dir(spark, "refresh", base_dir)
     refresh(spark, base_dir, root)
     return finished(spark, root).drop("gold")

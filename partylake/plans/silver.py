@@ -22,7 +22,8 @@ from partylake.operators import decode as D
 from partylake.operators.codes import drop_dictionary
 from partylake.operators.joins import salted_join
 from partylake.plans.common import with_codes
-from partylake.session import new_work_dir
+from partylake.session import table_dir
+from partylake.sources.sinks import replace_table
 from partylake.sources.tables import read_feed, read_table, resolve_pull, slim_profiles
 
 LINEAGE = ("pulled_at", "input_file")
@@ -56,9 +57,7 @@ def silver_alias_refresh(spark: SparkSession, base_dir: str, pull=None) -> DataF
     """The flat alias table of one pull (default: the latest), replaced in full and read back."""
     pull = resolve_pull(read_table(spark, base_dir, "party_pulls").select("pulled_at"), pull)
     aliases = pull_aliases(spark, base_dir, pull).select(*D.ALIAS_COLUMNS, "app_profile_id")
-    path = new_work_dir(spark, "silver_alias_refresh")
-    aliases.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(aliases, table_dir(spark, "silver_alias_refresh", base_dir))
 
 
 def _content(df: DataFrame) -> F.Column:

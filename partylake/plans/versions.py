@@ -13,7 +13,8 @@ from partylake.functions.names import display_name
 from partylake.operators import decode as D
 from partylake.plans import history as H
 from partylake.plans.common import with_codes
-from partylake.session import new_work_dir
+from partylake.session import table_dir
+from partylake.sources.sinks import replace_table
 from partylake.sources.tables import read_feed
 
 OUTPUT_COLUMNS = H.HISTORY_COLUMNS
@@ -70,9 +71,7 @@ def scd1_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current state only: the active aliases, replaced in full on each load and read back."""
     active = silver_alias_history(spark, base_dir).where(F.col("active_flag") == "Y").select(
         *D.ALIAS_COLUMNS, "version", "updated_at")
-    path = new_work_dir(spark, "scd1_current")
-    active.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(active, table_dir(spark, "scd1_current", base_dir))
 
 
 def as_of_restore(spark: SparkSession, base_dir: str, as_of=None, publish: bool = False) -> DataFrame:
@@ -126,10 +125,8 @@ def gold_cdm(spark: SparkSession, base_dir: str) -> DataFrame:
     Primary aliases carry their identity's documents of the latest pull.
     """
     store = H.built_history(spark, base_dir)
-    path = new_work_dir(spark, "gold_cdm")
     active = H.published_history(spark, store).where(F.col("active_flag") == "Y")
-    gold_rows(spark, base_dir, active).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(gold_rows(spark, base_dir, active), table_dir(spark, "gold_cdm", base_dir))
 
 
 def gold_rows(spark: SparkSession, base_dir: str, active: DataFrame, pull=None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,3 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/partylake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def table_dir(spark: SparkSession, table: str, base_dir: str) -> str:
+    """Where a table fed from ``base_dir`` lies: the same folder in every session with this ``spark.checkpoint.dir``."""
+    return f"{checkpoint_root(spark)}/partylake/{table}-{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:16]}"

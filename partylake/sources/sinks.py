@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partylake.session import new_work_dir
 
+VERSIONS = "version int, folder string"
+
 
 def create_or_append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Create the table at ``path`` or append to it; readers merge evolved schemas."""
@@ -20,11 +25,35 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, database: str, table: str, path: str) -> DataFrame:
-    """Full refresh: ensure the database, then rewrite the table at ``path`` and register it there."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    df.write.mode("overwrite").option("path", path).saveAsTable(f"{database}.{table}")
-    return spark.table(f"{database}.{table}")
+def replace_table(df: DataFrame, root: str) -> DataFrame:
+    """Makes ``df`` the whole content of the table at ``root`` and reads it back.
+
+    The rows go to a folder of their own, which then becomes the current one,
+    so readers see the old or the new table, never a part of it, and a write
+    that stops midway changes nothing.  Folders of earlier versions stay until
+    their owner removes them.
+    """
+    spark = df.sparkSession
+    version = _current_version(spark, root)[0] + 1
+    folder = f"{root}/version-{version}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(folder)
+    spark.createDataFrame([(version, folder)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{root}/versions")
+    return spark.read.parquet(folder)
+
+
+def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The table at ``root`` as the last ``replace_table`` left it, in whichever session that was."""
+    version, folder = _current_version(spark, root)
+    if not version:
+        raise ValueError(f"no table has been written to {root}")
+    return spark.read.parquet(folder)
+
+
+def _current_version(spark: SparkSession, root: str) -> tuple[int, str]:
+    if not path_exists(spark, f"{root}/versions"):
+        return 0, ""
+    last = spark.read.schema(VERSIONS).parquet(f"{root}/versions").agg(F.max(F.struct("version", "folder"))).first()[0]
+    return (last["version"], last["folder"]) if last else (0, "")
 
 
 def json_export(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

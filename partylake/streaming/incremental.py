@@ -53,16 +53,6 @@ def _day_start(day: _dt.date) -> _dt.datetime:
     return _dt.datetime.combine(day, _dt.time(), _dt.timezone.utc)
 
 
-def progress(self) -> str:
-        return f"{self.root}/progress"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def progress(spark: SparkSession, state: MergeState) -> tuple:
     """(last load processed, current version); (None, 0) before the first run."""
     if not path_exists(spark, state.progress):
@@ -95,10 +85,9 @@ def run_incremental(spark: SparkSession, log: DataFrame, state: MergeState, unti
     if version > 0:
         counted = spark.read.parquet(state.seen).where(F.col("version") <= version).select("transaction_id")
         batch = batch.join(counted, "transaction_id", "left_anti")
-    batch.select("transaction_id", F.lit(new_version).alias("version")) \
-        .write.mode("overwrite").parquet(f"{state.seen}/version={new_version}")
-    fresh = spark.read.parquet(f"{state.seen}/version={new_version}").select("transaction_id")
-    delta = (batch.join(fresh, "transaction_id", "left_semi")
+    counted_now = f"{state.seen}/version={new_version}"
+    batch.select("transaction_id", "customer_id", "amount", "txn_date").write.mode("overwrite").parquet(counted_now)
+    delta = (spark.read.parquet(counted_now)
              .groupBy("customer_id").agg(F.count("*").alias("d_n"), money_sum(F.col("amount")).alias("d_total"),
                                          F.max("txn_date").alias("d_last")))
     if version > 0:

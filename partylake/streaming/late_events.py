@@ -85,7 +85,9 @@ def late_data_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     events = normalised_events(read_table(spark, base_dir, "user_events"))
     root = new_work_dir(spark, "late_data_upsert")
     staged_path = f"{root}/events"
-    events.write.mode("overwrite").partitionBy("event_date").parquet(staged_path)
+    # In ranges of the date, split by event where a date is large: few files per date, and none too large.
+    (events.repartitionByRange("event_date", "event_id").write.mode("overwrite")
+     .partitionBy("event_date").parquet(staged_path))
     staged = spark.read.parquet(staged_path)
     # Which event dates each arrival day touches: at most one row per (arrival day, event date).
     touches: dict = {}

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from partylake.operators import filters as FL
+from partylake.operators import joins
+from partylake.plans import analytics
 from partylake.session import new_work_dir
 from partylake.sources import sinks
 
@@ -66,3 +69,31 @@ def test_filter_nested_exists(spark):
     df = _docs(spark)
     out = FL.filter_nested_exists(df.select("id", F.flatten("feats").alias("feats")), "feats", "vals", lambda v: v > 2)
     assert sorted(r[0] for r in out.select("id").collect()) == [2]
+
+
+def test_a_replaced_table_is_found_by_another_session(spark):
+    root = new_work_dir(spark, "replace-test")
+    first = sinks.replace_table(spark.createDataFrame([(1,), (2,)], "a long"), root)
+    sinks.replace_table(spark.createDataFrame([(3, "x")], "a long, b string"), root)
+    assert [tuple(r) for r in sinks.current_table(spark.newSession(), root).collect()] == [(3, "x")]
+    assert first.count() == 2  # who reads the earlier version still can
+    with pytest.raises(ValueError):
+        sinks.current_table(spark, root + "-none")
+
+
+def test_the_shared_customer_view_serves_other_sessions(spark, odd):
+    view = analytics.restricted_customer_view(spark, odd, "customers_for_partners")
+    assert not {"email", "phone", "contact_info"} & set(view.columns)
+    assert spark.newSession().table("customers_for_partners").count() == view.count() > 0
+
+
+def test_every_way_to_join_gives_the_same_rows(spark):
+    # One key holds most rows of the large side; a null key matches nothing.
+    fact = spark.createDataFrame([(7, i) for i in range(900)] + [(k, k) for k in range(20)] + [(None, 1)], "k long, x long")
+    dim = spark.createDataFrame([(k, f"n{k}") for k in range(5, 30)], "k long, name string")
+    for how in ("inner", "left"):
+        want = sorted(map(tuple, fact.join(dim, "k", how).collect()), key=repr)
+        hot = spark.createDataFrame([(7,)], "k long")
+        for got in (joins.salted_join(fact, dim, "k", how, salts=4, hot=hot), joins.broadcast_join(fact, dim, "k", how),
+                    joins.broadcast_join(fact, dim, "k", how, max_rows=3), joins.repartitioned_join(fact, dim, "k", 5, how)):
+            assert sorted(map(tuple, got.collect()), key=repr) == want
