@@ -1,13 +1,15 @@
 """Finds personal data: e-mail addresses, IP addresses, card numbers and phone numbers.
 
 Patterns find the well-formed cases.  A character tagger (a bidirectional LSTM
-with a linear-chain CRF) is trained on those and on phone numbers written
-without their country code, and adds what the patterns miss.
+with a linear-chain CRF) is trained on those, on phone numbers written without
+their country code and on card numbers side by side, and adds what the patterns
+miss.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +29,8 @@ PATTERNS = {
 }
 #: All four kinds hold one of these characters, so texts and places far from any need no closer look.
 SIGN = re.compile("[0-9@]")
+#: The longest card numbers.
+MOST_DIGITS = 19
 #: A window shows a cell of characters and half as many on either side; the cell's tags are taken from it.
 CELL, WINDOW = 32, 64
 HIDDEN, TAGS, CHARS = 16, len(KINDS) + 1, 130
@@ -49,7 +53,7 @@ def _valid(kind: str, text: str) -> bool:
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
     digits = _digits(text) if kind != "email" else []
-    return kind == "email" or kind == "card" and 12 <= len(digits) <= 19 and _luhn(digits) or kind == "phone" and 9 <= len(digits) <= 15
+    return kind == "email" or kind == "card" and 12 <= len(digits) <= MOST_DIGITS and _luhn(digits) or kind == "phone" and 9 <= len(digits) <= 15
 
 
 def _matches(kind: str, text: str) -> Iterator[tuple[int, int]]:
@@ -223,10 +227,60 @@ class Tagger:
 
 
 def _plausible(kind: str, text: str) -> bool:
-    """Keeps tagged spans that have the least that their kind needs."""
+    """Whether a tagged text has the least that its kind needs."""
     if kind == "email":
         return re.fullmatch(r"\S+@\S+", text) is not None
-    return kind == "phone" and 9 <= len(_digits(text)) <= 15 and not re.search(r"[^0-9+() .-]", text)
+    if kind == "phone":
+        return 9 <= len(_digits(text)) <= 15 and not re.search(r"[^0-9+() .-]", text)
+    shape = r"[0-9]+(\.[0-9]+){3}" if kind == "ip" else r"[0-9]([ -]?[0-9])+"
+    return re.fullmatch(shape, text) is not None and _valid(kind, text)
+
+
+def _split(kind: str, text: str, start: int, end: int) -> list[Span]:
+    """The plausible spans in a tagged one: the whole, or those between its blanks that together cover most of it."""
+    words = [(start + m.start(), start + m.end()) for m in re.finditer(r"[^\s-]+" if kind == "card" else r"\S+", text[start:end])]
+    best, came = [(0, 0)], []  # of the first words: characters covered and spans (negative), and where the last span starts
+    for last, (_, b) in enumerate(words):
+        ways = [(best[last], last, False)]
+        for first in range(last, max(-1, last - MOST_DIGITS), -1):
+            a = words[first][0]
+            if _plausible(kind, text[a:b]):
+                ways.append(((best[first][0] + b - a, best[first][1] - 1), first, True))
+        score, *step = max(ways)
+        best.append(score)
+        came.append(step)
+    found, at = [], len(words)
+    while at:
+        first, taken = came[at - 1]
+        if taken:
+            found.append((kind, words[first][0], words[at - 1][1]))
+        at = first
+    return found[::-1]
+
+
+def _additions(text: str, base: list[Span], tagged: list[Span]) -> list[Span]:
+    """What the pattern spans lack: card numbers beside other numbers, and what the tags add.
+
+    A card tag that is no card number points to the run of digits around it,
+    which may be several numbers side by side.
+    """
+    runs = [(a, b) for a, b in _matches("card", text) if " " in text[a:b] and not _valid("card", text[a:b])] if SIGN.search(text) else []
+    words = [("card", a + m.start(), a + m.end()) for a, b in runs for m in re.finditer("[^ ]+", text[a:b]) if _valid("card", m[0])]
+    beside = [s for s in words if not any(s[1] < b[2] and b[1] < s[2] for b in base)]
+    spans: dict[Span, None] = {}
+    for kind, start, end in tagged:
+        if kind == "card" and not _plausible(kind, text[start:end]):
+            at = bisect_right(runs, start, key=lambda run: run[0]) - 1
+            if at >= 0 and start < runs[at][1]:
+                start, end = runs[at]
+        spans[kind, start, end] = None
+    found, free = beside, 0
+    known = base + beside
+    for span in sorted((s for span in spans for s in _split(span[0], text, *span[1:])), key=lambda s: (s[1], -s[2])):
+        if span[1] >= free and not any(span[1] < b[2] and b[1] < span[2] for b in known):
+            found.append(span)
+            free = span[2]
+    return found
 
 
 def all_spans(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[Span]]]:
@@ -234,28 +288,42 @@ def all_spans(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[S
     out = []
     for text, tagged in zip(texts, tagger.spans(texts)):
         base = pattern_spans(text)
-        more = [s for s in tagged if _plausible(s[0], text[s[1]:s[2]]) and not any(s[1] < b[2] and b[1] < s[2] for b in base)]
-        out.append((base, sorted(base + more, key=lambda s: (s[1], KINDS.index(s[0])))))
+        out.append((base, sorted(base + _additions(text, base, tagged), key=lambda s: (s[1], KINDS.index(s[0])))))
     return out
 
 
+def _card_shaped(text: str) -> list[Span]:
+    """Numbers as long as a card's, whatever their check digit."""
+    return [("card", a, b) for a, b in _matches("card", text) if 12 <= len(_digits(text[a:b])) <= MOST_DIGITS]
+
+
 def examples(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Windows and tags of a text, with its pattern spans as labels.
 
     Every second phone number loses its country code first, so that the
-    tagger learns the national form too.
+    tagger learns the national form too, and every second card number comes
+    twice, side by side.  Numbers with a wrong check digit are labelled as
+    cards as well: the tagger learns their shape, the digit is checked later.
     """
-    phones = [s for s in pattern_spans(text) if s[0] == "phone"][::2]
-    local, cuts = text, []
-    for _, start, end in reversed(phones):
-        code = re.match(r"\+[0-9]+ ", text[start:end])
-        if code and len(_digits(text[start + code.end():end])) >= 9:
-            local = local[:start] + local[start + code.end():]
-            cuts = [(a - code.end(), b - code.end()) for a, b in cuts] + [(start, end - code.end())]
+    phones = [s for s in pattern_spans(text) if s[0] == "phone"]
+    parts, changed, done, length = [], [], 0, 0
+    for kind, start, end in sorted(phones[::2] + _card_shaped(text)[::2], key=lambda s: s[1]):
+        shown = text[start:end]
+        code = re.match(r"\+[0-9]+ ", shown)
+        if start < done or kind == "phone" and not (code and len(_digits(shown[code.end():])) >= 9):
+            continue
+        copies = [shown[code.end():]] if kind == "phone" else [shown, shown]
+        parts += [text[done:start], " ".join(copies)]
+        length += start - done
+        for copy in copies:
+            changed.append((kind, length, length + len(copy)))
+            length += len(copy) + 1
+        done, length = end, length - 1
+    local = "".join([*parts, text[done:]])
     codes = _codes(local)
     tags = np.zeros(len(codes) + 2 * WINDOW, "uint8")
     edge = (WINDOW - CELL) // 2
-    for kind, start, end in [*pattern_spans(local), *(("phone", a, b) for a, b in cuts)]:
+    for kind, start, end in [*_card_shaped(local), *pattern_spans(local), *changed]:
         tags[edge + start:edge + end] = KINDS.index(kind) + 1
     cells, seen = windows(codes)
     return seen, tags[cells[:, None] * CELL + np.arange(WINDOW)]

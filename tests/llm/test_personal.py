@@ -81,3 +81,45 @@ def test_tagger_finds_held_out_and_national_numbers():
     local = "tofa rebas (917) 555-2670 dost carte"
     (base, spans), = personal.all_spans([local], tagger)
     assert base == [] and spans == [("phone", 11, 25)]
+
+
+class Marked:
+    """Tags the given parts of any text."""
+
+    def __init__(self, *tags):
+        self.tags = tags
+
+    def spans(self, texts):
+        return [[(kind, t.index(part), t.index(part) + len(part)) for kind, part in self.tags] for t in texts]
+
+
+def added(text, *tags):
+    (base, spans), = personal.all_spans([text], Marked(*tags))
+    return [(kind, text[a:b]) for kind, a, b in spans if (kind, a, b) not in base]
+
+
+def test_tagged_cards_and_addresses_that_the_patterns_lose():
+    # Well-known test card numbers and invented addresses.
+    one, two = "4111 1111 1111 1111", "5500 0000 0000 0004"
+    assert added(f"pay {one} {two} now", ("card", f"{one} {two}")) == [("card", one), ("card", two)]
+    assert added(f"pay {one} {two} now", ("card", "1111 5500")) == [("card", one), ("card", two)]
+    assert added("pay 4111111111111111 5500000000000004 now") == [("card", "4111111111111111"), ("card", "5500000000000004")]
+    assert added("pay 4111111111111111 5500000000000005", ("card", "4111111111111111 55")) == [("card", "4111111111111111")]
+    assert added("no 70012 4111111111111111", ("card", "4111111111111111")) == [("card", "4111111111111111")]
+    assert added("at 300.10.0.0.1 or 300.10.0.0.256", ("ip", "10.0.0.1"), ("ip", "10.0.0.256")) == [("ip", "10.0.0.1")]
+
+
+def test_trained_tagger_finds_cards_side_by_side():
+    # Invented words and numbers; every card number has a right check digit.
+    rng = random.Random(6)
+
+    def card():
+        start = [rng.randint(1, 9) for _ in range(15)]
+        return "".join(map(str, [*start, next(d for d in range(10) if personal._luhn([*start, d]))]))
+
+    texts = [f"{a[:90]} {card()} {a[90:]}" for a in made_up(rng, 400)]
+    tagger = personal.Tagger.new()
+    tagger.train(*(np.concatenate(x) for x in zip(*map(personal.examples, texts))))
+    pairs = [(card(), card()) for _ in range(20)]
+    found = personal.all_spans([f"tofa rebas {a} {b} dost carte" for a, b in pairs], tagger)
+    assert sum(spans == [("card", 11, 27), ("card", 28, 44)] for _, spans in found) >= 19
