@@ -12,6 +12,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -34,8 +35,8 @@ MOST_DIGITS = 19
 #: A window shows a cell of characters and half as many on either side; the cell's tags are taken from it.
 CELL, WINDOW = 32, 64
 HIDDEN, TAGS, CHARS = 16, len(KINDS) + 1, 130
-#: The tagger is trained on windows of at most so many documents, and on so many windows.
-SAMPLE_DOCS, SAMPLE_WINDOWS = 4000, 3000
+#: The tagger is trained on at most so many documents, so many windows of each, and so many windows in all.
+SAMPLE_DOCS, DOC_WINDOWS, SAMPLE_WINDOWS = 4000, 8, 12_000
 
 Span = tuple[str, int, int]
 
@@ -329,20 +330,31 @@ def examples(text: str) -> tuple[np.ndarray, np.ndarray]:
     return seen, tags[cells[:, None] * CELL + np.arange(WINDOW)]
 
 
-def learn_tagger(docs: DataFrame, sample: int = SAMPLE_DOCS) -> Tagger:
-    """Trains on windows of at most ``sample`` documents with digits or @, those with the smallest hash."""
+def drawn_examples(text: str, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``most`` of the ``examples`` of a text, drawn from all of it by its hash."""
+    seen, tags = examples(text)
+    rows = np.random.default_rng(crc32(text.encode("utf-8", "surrogatepass"))).permutation(len(seen))[:most]
+    return seen[rows], tags[rows]
+
+
+def learn_tagger(docs: DataFrame, sample: int = SAMPLE_DOCS, per_doc: int = DOC_WINDOWS, most: int = SAMPLE_WINDOWS) -> Tagger:
+    """Trains on windows of at most ``sample`` documents with digits or @, those with the smallest hash.
+
+    Each gives at most ``per_doc`` windows, drawn from its whole text; the
+    first ``most`` windows in the order of the documents' hashes are used.
+    """
 
     @F.pandas_udf("struct<seen:binary,tags:binary>")
     def labelled(texts: pd.Series) -> pd.DataFrame:
-        found = [examples(t) for t in texts]
-        return pd.DataFrame({"seen": [s[:8].tobytes() for s, _ in found], "tags": [t[:8].tobytes() for _, t in found]})
+        found = [drawn_examples(t, per_doc) for t in texts]
+        return pd.DataFrame({"seen": [s.tobytes() for s, _ in found], "tags": [t.tobytes() for _, t in found]})
 
     drawn = (docs.where(F.col("text").rlike(SIGN.pattern)).select(F.xxhash64("text").alias("draw")).distinct()
              .orderBy("draw").limit(sample))
     rows = (docs.select("text", F.xxhash64("text").alias("draw")).join(F.broadcast(drawn), "draw")  # ``sample`` numbers
             .select("draw", labelled("text").alias("x")).select("draw", "x.*")
             .orderBy("draw").limit(sample).collect())
-    seen, tags = (np.frombuffer(b"".join(bytes(r[c]) for r in rows), "uint8").reshape(-1, WINDOW)[:4 * SAMPLE_WINDOWS]
+    seen, tags = (np.frombuffer(b"".join(bytes(r[c]) for r in rows), "uint8").reshape(-1, WINDOW)[:most]
                   for c in ("seen", "tags"))
     tagger = Tagger.new()
     tagger.train(seen, tags)

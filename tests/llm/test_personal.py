@@ -123,3 +123,12 @@ def test_trained_tagger_finds_cards_side_by_side():
     pairs = [(card(), card()) for _ in range(20)]
     found = personal.all_spans([f"tofa rebas {a} {b} dost carte" for a, b in pairs], tagger)
     assert sum(spans == [("card", 11, 27), ("card", 28, 44)] for _, spans in found) >= 19
+
+
+def test_examples_are_drawn_from_the_whole_text():
+    # An invented address after many plain numbers.
+    text = "tofa 12 " * 200 + "a.b@c.example.com " * 200
+    seen, tags = personal.drawn_examples(text, 8)
+    assert seen.shape == tags.shape == (8, personal.WINDOW) and tags.any() and not tags.all(1).any()
+    assert (personal.drawn_examples(text, 8)[0] == seen).all()
+    assert len(personal.drawn_examples(text, 10_000)[0]) == len(personal.examples(text)[0])
