@@ -15,23 +15,25 @@ from partylake.sources.sinks import stored
 
 #: Word offsets of each seed.  The first finds any 13 words of which two are changed.
 SEEDS = ((0, 1, 3, 6, 7), (0, 1, 2, 3, 4))
+#: For items of fewer than ``SHORT`` words: one stays whole with one of 5 to 9 words changed, or two of 10 to 12.
+SHORT, SHORT_SEEDS = 13, ((0, 1, 2), (0, 1, 3))
 #: Up to so many seed hashes of the benchmark (about 100 MB) go to every executor; more are shuffled.
 BROADCAST_SEEDS = 2_000_000
 
 
 def _seed_hashes(hashes: Column) -> Column:
     """An array with, for every position, the word hashes that the seeds need from there on."""
-    span = max(max(s) for s in SEEDS) + 1
+    span = max(max(s) for s in SEEDS + SHORT_SEEDS) + 1
     return F.arrays_zip(*[F.slice(hashes, F.lit(i + 1), F.greatest(F.size(hashes) - i, F.lit(0))).alias(f"w{i}")
                           for i in range(span)])
 
 
-def _seeded(texts: DataFrame, *keep: str) -> DataFrame:
+def _seeded(texts: DataFrame, offsets: tuple[tuple[int, ...], ...], *keep: str) -> DataFrame:
     """One row per seed and position of ``words``: ``keep``, ``pos`` and ``seed`` (a hash)."""
     hashes = F.transform("words", lambda w: F.xxhash64(w))
     at = texts.select(*keep, F.posexplode(_seed_hashes(hashes)).alias("pos", "near"))
-    seeds = [F.when(F.col(f"near.w{s[-1]}").isNotNull(), F.xxhash64(F.lit(n), *[F.col(f"near.w{i}") for i in s]))
-             for n, s in enumerate(SEEDS)]
+    seeds = [F.when(F.col(f"near.w{s[-1]}").isNotNull(), F.xxhash64(F.lit(str(s)), *[F.col(f"near.w{i}") for i in s]))
+             for s in offsets]
     return at.select(*keep, "pos", F.explode(F.array(*seeds)).alias("seed")).where("seed IS NOT NULL")
 
 
@@ -47,12 +49,15 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 13, share:
              .where(F.size("words") >= 5).groupBy("words").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
              .select(F.xxhash64("words").alias("item"), "item_ids", "words"))
     items = stored(items, "benchmark_items")
-    seeds = stored(_seeded(items.withColumn("n_words", F.size("words")), "item", "n_words")
-                   .withColumnRenamed("pos", "item_pos"), "benchmark_seeds")
+    sized = items.withColumn("n_words", F.size("words"))
+    short = sized.where(F.col("n_words") < SHORT)
+    seeds = stored(_seeded(sized.where(F.col("n_words") >= SHORT), SEEDS, "item", "n_words")
+                   .union(_seeded(short, SHORT_SEEDS, "item", "n_words")).withColumnRenamed("pos", "item_pos"), "benchmark_seeds")
+    offsets = SEEDS if short.isEmpty() else SEEDS + SHORT_SEEDS
     few = seeds.count() <= BROADCAST_SEEDS
     words = rows.words(rows.ascii_lower(F.col("text")))
     key = rows.row_key(F.col("doc_id"), F.col("text")).alias("key")
-    hits = (_seeded(docs.select(key, words.alias("words")), "key").join(F.broadcast(seeds) if few else seeds, "seed")
+    hits = (_seeded(docs.select(key, words.alias("words")), offsets, "key").join(F.broadcast(seeds) if few else seeds, "seed")
             .select("key", F.struct("item", "n_words", (F.col("pos") - F.col("item_pos")).alias("shift")).alias("hit"))
             .groupBy("key").agg(F.collect_set("hit").alias("hits")))
     # Only the words under each item travel on, not the whole text.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -158,3 +159,15 @@ def test_layouts_give_the_same_turns(spark):
         assert [tuple(t) for t in chat.canonical_turns(df, "id").first().turns] == pair
     with pytest.raises(ValueError):
         chat.canonical_turns(spark.createDataFrame([(1, "q")], "id long, question string"), "id")
+
+
+def test_short_benchmark_items_are_found_with_every_allowed_change(spark):
+    items, docs = [], []
+    for n in range(5, 13):
+        words = [f"w{n}x{i}" for i in range(n)]
+        items.append((n, " ".join(words)))
+        for changed in combinations(range(n), n // 5):
+            docs.append((len(docs), n, " ".join(["before", *("other" if i in changed else w for i, w in enumerate(words)), "after"])))
+    found = decontaminate.decontaminate(spark.createDataFrame(docs, "doc_id long, n long, text string"),
+                                        spark.createDataFrame(items, "item_id long, text string"))
+    assert [r for r in found.collect() if r.item_ids != [r.n]] == []
