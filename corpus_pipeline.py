@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from partylake.llm import decontaminate, lines, mixing, neardup, quality
 from partylake.session import new_work_dir
+from partylake.sources.sinks import stored
 from partylake.sources.tables import read_table
 
 
@@ -32,10 +33,12 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keeps the document with the smallest ID of each group of near-duplicates."""
-    groups = neardup.near_duplicates(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group of near-duplicates: that with the smallest ID, or any if none has one."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed_rows")
+    groups = neardup.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text")).withColumnRenamed("doc_id", "key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    kept = rows.select("key", "row.doc_id").join(groups, "key").groupBy("component_id").agg(first.alias("first")).select("first.key")
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
