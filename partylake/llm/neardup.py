@@ -172,7 +172,7 @@ class _Links:
 
 
 def _rest(unsettled: DataFrame, percent: int) -> DataFrame:
-    """All pairs in different components that may reach the similarity, from ``rep, component, n, parity, shingles``.
+    """All pairs in different components that may reach the similarity, from ``rep, set1, component, n, parity, shingles``.
 
     Two similar sets share a shingle among the first few of each, whatever
     common order the shingles have; with rare ones first, few others share
@@ -180,17 +180,17 @@ def _rest(unsettled: DataFrame, percent: int) -> DataFrame:
     made.
     """
     as_longs = F.pandas_udf(_unpack, "array<long>")
-    each = stored(unsettled.select("rep", "component", "n", F.explode(as_longs("shingles")).alias("shingle")), "shingles")
+    each = stored(unsettled.select("rep", "set1", "component", "n", F.explode(as_longs("shingles")).alias("shingle")), "shingles")
     shared = each.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     # Shingles that one document alone has come first; they link nothing and only push the others back.
-    in_order = (each.join(shared, "shingle").groupBy("rep", "component", "n")
+    in_order = (each.join(shared, "shingle").groupBy("rep", "set1", "component", "n")
                 .agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("common"))
                 .withColumn("alone", F.col("n") - F.size("common"))
-                .select("rep", "component", "n", "alone", F.posexplode("common").alias("i", "at"))
-                .select("rep", "component", "n", "at.shingle", (F.col("n") - F.col("alone") - F.col("i")).alias("left")))
+                .select("rep", "set1", "component", "n", "alone", F.posexplode("common").alias("i", "at"))
+                .select("rep", "set1", "component", "n", "at.shingle", (F.col("n") - F.col("alone") - F.col("i")).alias("left")))
     needed = F.ceil(F.col("n") * percent / 100)
-    parity = unsettled.select("rep", F.struct("n", "parity").alias("of"))
-    first = stored(in_order.where(F.col("left") >= needed).join(parity, "rep"), "first_shingles")
+    parity = unsettled.select("rep", "set1", F.struct("n", "parity").alias("of"))
+    first = stored(in_order.where(F.col("left") >= needed).join(parity, ["rep", "set1"]), "first_shingles")
     main = (first.groupBy("shingle", "component").agg(F.count("*").alias("docs"))
             .groupBy("shingle").agg(F.max_by("component", "docs").alias("main")))
     x = first.join(main, "shingle").where("component != main").drop("main").alias("x")
@@ -250,7 +250,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     unsettled = stored(placed.join(mixed.select("band"), "band").select("rep", "component").distinct(), "unsettled")
     if not unsettled.isEmpty():
-        rest = _rest(links.sets.join(unsettled, "rep").dropDuplicates(["rep"]), percent)
+        rest = _rest(links.sets.join(unsettled, "rep").dropDuplicates(["rep", "set1"]), percent)
         more = links.confirmed(rest.join(pairs, ["a", "b"], "left_anti"))
         classes = components(classes.toDF("a", "b").union(more))
     by_set = (sets.select("set1", "set2", "n", "rep").join(classes, F.col("rep") == F.col("node"), "left")

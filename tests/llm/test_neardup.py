@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from partylake.llm import neardup
@@ -78,3 +79,10 @@ def test_repeated_ids_and_empty_tables(spark):
     got = neardup.near_duplicates(df)
     assert sorted(r.component_id for r in got.collect()) == [4] * 4
     assert neardup.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_both_texts_of_a_repeated_id_are_searched(spark):
+    sets = {(1, 10): range(0, 10), (1, 11): range(100, 110), (2, 12): range(0, 10), (3, 13): range(100, 110)}
+    rows = [(rep, set1, rep, 10, [0] * 8, np.array(s, "int64").tobytes()) for (rep, set1), s in sets.items()]
+    unsettled = spark.createDataFrame(rows, "rep long, set1 long, component long, n long, parity array<long>, shingles binary")
+    assert {(r.a, r.b) for r in neardup._rest(unsettled, 80).collect()} == {(2, 1), (3, 1)}
