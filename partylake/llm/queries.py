@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partylake.llm import chat, decontaminate, lines, mixing, neardup, personal, quality, repeats, rows, topk, warc
+from partylake.llm import (alignment, chat, decontaminate, lines, mixing, neardup, nearvec, personal, phrases, quality, repeats, rows,
+                           topk, warc)
 from partylake.session import new_work_dir
 from partylake.sources.sinks import stored
 from partylake.sources.tables import read_table
@@ -93,3 +94,19 @@ def repeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
     left = repeats.remove_repeats(read_table(spark, base_dir, "documents"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words in each language."""
+    return phrases.collocations(read_table(spark, base_dir, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups embeddings with a cosine of 0.95 or more, directly or through others."""
+    found = nearvec.near_vectors(read_table(spark, base_dir, "embeddings").select("vec_id", F.col("embedding").alias("v")))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer meet in every document."""
+    return alignment.align_tokens(read_table(spark, base_dir, "documents"))
