@@ -22,7 +22,7 @@ from partylake.llm.lookup import with_counts
 from partylake.sources.sinks import stored
 
 #: Bytes of text that are aligned at once; a longer text is aligned alone.
-CHUNK = 4 << 20
+CHUNK = 1 << 19
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 ALIGNED = ("row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -60,8 +60,8 @@ class Aligner:
         self.numbers = pa.array([f"{i}{end}".encode() for end in ",|;" for i in range(self.top)], pa.binary())
 
     def tokens(self, texts: list[str]) -> list[pa.ListArray]:
-        ids = ([e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)],
-               self.b.encode(texts, num_threads=1))
+        # One text at a time: what the first tokenizer returns for a text is many times its size.
+        ids = ([self.a.encode_batch_fast([" " + t], add_special_tokens=False)[0].ids for t in texts], self.b.encode(texts, num_threads=1))
         return [pa.array(i, pa.list_(pa.int32())) for i in ids]
 
     def faithful(self, texts: list[str], lists: pa.ListArray, of: pa.Array) -> np.ndarray:

@@ -23,7 +23,7 @@ from partylake.llm.lookup import with_counts
 from partylake.sources.sinks import stored
 
 #: Bytes of text from which one set of partial subtrees is built.
-CHUNK = 16 << 20
+CHUNK = 4 << 20
 #: Suffixes that a prefix may have before it is extended: a task's memory holds the leaves of so many.
 BUDGET = 8_000_000
 #: Prefixes are also extended if they have so large a part of all suffixes, to spread the work.
