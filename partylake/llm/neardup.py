@@ -171,6 +171,37 @@ class _Links:
         return near.join(x, "a").join(y, "b").mapInPandas(compare, "a long, b long")
 
 
+def _settled(members: DataFrame, links: _Links) -> tuple[DataFrame, DataFrame]:
+    """Compares the members (band, rep, members) of every bucket with its pivots: links, and the sets that may have others.
+
+    The pivot is the set that meets most others in all of its buckets: of
+    many copies of one text, that nearest to the text.  Buckets where several
+    components are left get another pivot, from a component that had none,
+    for as long as that links more than a few sets.
+    """
+    central = members.groupBy("rep").agg(F.sum("members").alias("met"))
+    placed = stored(members.join(central, "rep").select("band", "rep", F.struct("met", F.xxhash64("rep"), "rep").alias("rank"),
+                                                        F.col("rep").alias("component"), F.lit(False).alias("tried")), "placed")
+    classes = placed.select(F.col("rep").alias("a"), F.col("rep").alias("b")).limit(0)
+    while True:
+        parts = placed.groupBy("band", "component").agg(F.max("tried").alias("tried"), F.max("rank").alias("best"))
+        untried = F.when(~F.col("tried"), F.struct("best", "component"))
+        pivots = parts.groupBy("band").agg(F.count("*").alias("parts"), F.max(untried).alias("pivot")).where("parts > 1")
+        mixed = stored(placed.join(pivots, "band"), "mixed_buckets")
+        pivot = F.col("pivot.best.rep")
+        pairs = stored(mixed.where("component != pivot.component")
+                       .select(F.greatest("rep", pivot).alias("a"), F.least("rep", pivot).alias("b")).distinct(), "pairs")
+        found = stored(links.confirmed(pairs), "links")
+        classes = components(classes.union(found)).toDF("a", "b")
+        placed = stored(mixed.join(classes, F.col("rep") == F.col("a"), "left").select(
+            "band", "rep", "rank", F.coalesce("b", "rep").alias("component"),
+            (F.col("tried") | F.coalesce(F.col("rep") == pivot, F.lit(False))).alias("tried")), "placed")
+        if found.count() * 20 <= pairs.count():
+            left = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+                    .where("low < high AND members > 2"))  # two members have been compared
+            return classes, stored(placed.join(left.select("band"), "band").select("rep", "component").distinct(), "unsettled")
+
+
 def _rest(unsettled: DataFrame, percent: int) -> DataFrame:
     """All pairs in different components that may reach the similarity, from ``rep, set1, component, n, parity, shingles``.
 
@@ -227,8 +258,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     words are linked with nothing.  Rows that share an ID count as versions of
     one document and are in one component; rows without an ID are left out.
 
-    Equal sets are one node.  In each bucket of a band every member is compared
-    with one of them; where a bucket still holds several components, its
+    Equal sets are one node.  In each bucket of a band the members are compared
+    with a few of them; where a bucket still holds several components, its
     members are searched for the remaining links by their rarest shingles.
     """
     signed = stored(signatures(docs, size), "signatures")
@@ -236,23 +267,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                   .agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
                        F.first("parity").alias("parity")), "sets")
     in_bands = sets.select("rep", F.explode("bands").alias("band"))
-    buckets = (in_bands.groupBy("band").agg(F.min_by("rep", F.xxhash64("rep")).alias("pivot"), F.count("*").alias("members"))
-               .where("members > 1"))
-    members = stored(in_bands.join(buckets, "band"), "members")
+    sizes = in_bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    members = stored(in_bands.join(sizes, "band"), "members")
     wanted = sets.drop("set2", "bands").join(members.select("rep").distinct(), "rep", "left_semi")
     links = _Links(stored(_full_sets(docs, wanted, size), "full_sets"), percent)
-    pairs = stored(members.where("rep != pivot")
-                   .select(F.greatest("rep", "pivot").alias("a"), F.least("rep", "pivot").alias("b")).distinct(), "pairs")
-    found = stored(links.confirmed(pairs), "links")
-    classes = components(found)
-    placed = (members.where("members > 2").join(classes, F.col("rep") == F.col("node"), "left")
-              .select("band", "rep", F.coalesce("component", "rep").alias("component")))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    unsettled = stored(placed.join(mixed.select("band"), "band").select("rep", "component").distinct(), "unsettled")
+    classes, unsettled = _settled(members, links)
     if not unsettled.isEmpty():
         rest = _rest(links.sets.join(unsettled, "rep").dropDuplicates(["rep", "set1"]), percent)
-        more = links.confirmed(rest.join(pairs, ["a", "b"], "left_anti"))
-        classes = components(classes.toDF("a", "b").union(more))
+        classes = components(classes.union(links.confirmed(rest)))
+    classes = classes.toDF("node", "component")
     by_set = (sets.select("set1", "set2", "n", "rep").join(classes, F.col("rep") == F.col("node"), "left")
               .select("set1", "set2", "n", F.coalesce("component", "rep").alias("component")))
     return signed.join(by_set, ["set1", "set2", "n"], "left").select(

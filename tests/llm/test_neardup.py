@@ -86,3 +86,18 @@ def test_both_texts_of_a_repeated_id_are_searched(spark):
     rows = [(rep, set1, rep, 10, [0] * 8, np.array(s, "int64").tobytes()) for (rep, set1), s in sets.items()]
     unsettled = spark.createDataFrame(rows, "rep long, set1 long, component long, n long, parity array<long>, shingles binary")
     assert {(r.a, r.b) for r in neardup._rest(unsettled, 80).collect()} == {(2, 1), (3, 1)}
+
+
+def test_candidates_grow_with_the_copies(spark, monkeypatch):
+    """Twice as many near copies of one text give about twice the pairs that are looked at."""
+    rng = random.Random(8)
+    text = [f"w{rng.randrange(10**6)}" for _ in range(80)]
+    confirmed, pairs = neardup._Links.confirmed, []
+    monkeypatch.setattr(neardup._Links, "confirmed", lambda self, found: pairs.append(found.count()) or confirmed(self, found))
+    seen = []
+    for n in (400, 800):
+        copies = [" ".join(w if rng.random() > 0.02 else "changed" + str(rng.randrange(10**6)) for w in text) for _ in range(n)]
+        pairs.clear()
+        neardup.near_duplicates(spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string"), 3, 85).count()
+        seen.append(sum(pairs))
+    assert seen[1] < 2.6 * seen[0]
