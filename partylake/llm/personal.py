@@ -42,7 +42,7 @@ Span = tuple[str, int, int]
 
 
 def _digits(text: str) -> list[int]:
-    return [int(c) for c in text if c.isdigit()]
+    return [int(c) for c in text if c in "0123456789"]  # not those of other scripts, nor raised ones
 
 
 def _luhn(digits: list[int]) -> bool:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Vectors in one block of candidates, and in one block of queries.
 BLOCK, QUERIES = 2048, 2048
+#: Whole numbers from here on are not exact in double precision.
+EXACT = 2.0 ** 53
 #: The candidates are dealt out to shards of about so many bytes, each held by one task at a time.
 SHARD_BYTES = 64 * 1024 * 1024
 #: Shards at least, so that small tables are searched in parallel too.
@@ -93,8 +95,14 @@ class _Best:
             return
         columns = columns[np.argsort(ids[columns], kind="stable")]
         ids = ids[columns]
-        scores = self.queries[rows] @ vectors[columns].T  # whole numbers below 2**53: exact
+        scores = self.queries[rows] @ vectors[columns].T  # exact while no sum can leave the whole numbers below 2**53
         scores[self.ids[rows][:, None] == ids[None, :]] = -np.inf
+        large = np.outer(self.length[rows], np.sqrt((vectors[columns] ** 2).sum(1))) >= EXACT
+        for row, column in zip(*np.nonzero(large & np.isfinite(scores))):
+            score = sum(int(x) * int(y) for x, y in zip(self.queries[rows[row]], vectors[columns[column]]))
+            if score >= EXACT:
+                raise OverflowError(f"the inner product of {self.ids[rows[row]]} and {ids[column]} is {score}, above 2**53")
+            scores[row, column] = score
         hit = scores.max(1) >= self.scores[rows, -1]
         rows, scores = rows[hit], scores[hit]
         top = np.argsort(-scores, axis=1, kind="stable")[:, : self.k]
@@ -116,7 +124,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, lead: int = 16) -
     Both frames hold ``vec_id`` (long) and ``v`` (whole numbers).  Rows
     without a vector take no part; shorter vectors count as padded with 0.
     Ties go to the smaller ID; a query never finds its own ID.  A query ID
-    that is repeated counts once, with its smallest vector.
+    that is repeated counts once, with its smallest vector.  A score of 2**53
+    or more raises an error, as it could not be exact.
 
     Every candidate goes to one shard and every block of queries to all of
     them, so what is shuffled grows with the candidates and with the queries
@@ -130,7 +139,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, lead: int = 16) -
     lead = min(lead, width)
     rotation = _rotation(vectors, width)
     packed = "ids binary, vectors binary, longest double"
-    length = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
+    length = F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
     base = (vectors.repartitionByRange(shards, length.desc(), "vec_id").sortWithinPartitions(length.desc())
             .mapInPandas(_blocks(width, BLOCK), packed)
             .select(F.pmod(F.xxhash64("ids"), F.lit(shards)).alias("shard"), F.lit(False).alias("asks"), "*"))

@@ -72,3 +72,14 @@ def test_quality_takes_any_text_and_no_labels(spark):
     labels = spark.createDataFrame([(1, None), (2, 1)], "doc_id long, quality int")
     model = quality.learn_quality(docs, labels)
     assert [r[0] for r in docs.select(model.score(F.col("text"))).collect()] == [0.5] * 5
+
+
+def test_search_with_very_large_components(spark):
+    big = 10_000_000 * 1024
+    data = {1: [big, 5], 2: [1, 7], 3: [-3, 2], 4: [0, -big]}
+    df = spark.createDataFrame([(i, v) for i, v in data.items()], "vec_id long, v array<long>")
+    want = {q: sorted((-sum(a * b for a, b in zip(data[q], v)), i) for i, v in data.items() if i != q) for q in data}
+    got = topk.top_k(df, df).collect()
+    assert {(r.query_id, r.rank, r.vec_id, r.score) for r in got} == {(q, n, i, -s) for q, f in want.items() for n, (s, i) in enumerate(f, 1)}
+    with pytest.raises(Exception, match="above 2"):
+        topk.top_k(df.union(spark.createDataFrame([(5, [big, 0])], df.schema)), df).collect()

@@ -132,3 +132,13 @@ def test_examples_are_drawn_from_the_whole_text():
     assert seen.shape == tags.shape == (8, personal.WINDOW) and tags.any() and not tags.all(1).any()
     assert (personal.drawn_examples(text, 8)[0] == seen).all()
     assert len(personal.drawn_examples(text, 10_000)[0]) == len(personal.examples(text)[0])
+
+
+def test_raised_digits_are_no_digits():
+    """Made-up numbers followed by the sign of a footnote, in places where the tagger finds something."""
+    assert personal._digits("1²٣４") == [1]
+    for sign in "¹²³٣४":
+        for text in (f"(273) 555-1543{sign}", f"4111 1111 1111 1111{sign}", f"1.2.3.4{sign}"):
+            for kind in personal.KINDS:
+                assert personal._plausible(kind, text) is False
+            personal._additions(text, [(k, 0, len(text)) for k in personal.KINDS], [])
