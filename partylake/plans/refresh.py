@@ -44,7 +44,8 @@ def refresh(spark: SparkSession, base_dir: str, root: str) -> None:
     store = H.HistoryStore(f"{root}/history")
     H.run_loads(spark, base_dir, store)
     loads = {r["run_id"]: r for r in H.list_runs(spark, store).where("published").collect()}
-    changes = {r["run_id"]: r for r in spark.read.parquet(store.changes).groupBy("run_id").agg(
+    published = {e["run_id"]: e for e in H.published_line(spark, store)}
+    changes = {r["run_id"]: r for r in H.published_changes(spark, store).groupBy("run_id").agg(
         F.count_if(F.col("action") != "delete").alias("added"), F.count_if(F.col("action") == "delete").alias("closed")).collect()}
     for pull in pending:
         run = pull["run_id"]
@@ -53,7 +54,7 @@ def refresh(spark: SparkSession, base_dir: str, root: str) -> None:
         bronze.ingest(spark, base_dir, f"{root}/bronze", pulled_at=pull["pulled_at"])
         stored = bronze.bronze_counts(spark, f"{root}/bronze").where(F.col("extraction_timestamp") == pull["stamp"])
         gold = f"{root}/gold/{run}-{uuid.uuid4().hex[:8]}"
-        active = spark.read.parquet(f"{store.active}/run_id={run}")
+        active = H.active_rows(spark, store, published[run])
         versions.gold_rows(spark, base_dir, active, pull["pulled_at"]).write.parquet(gold)
         added, closed = (changes[run]["added"], changes[run]["closed"]) if run in changes else (0, 0)
         row = (run, stored.agg(F.sum("rows")).first()[0] or 0, added, closed, loads[run]["rows"], spark.read.parquet(gold).count(), gold)

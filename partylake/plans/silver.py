@@ -65,25 +65,35 @@ def _content(df: DataFrame) -> F.Column:
     return F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in LINEAGE])
 
 
+def _with_content(df: DataFrame, spark: SparkSession, base_dir: str, kinds: list[str], decoded: list[F.Column], pull=None) -> DataFrame:
+    """Adds ``content``: the row and what its codes lead to in the dictionary of its pull."""
+    content = F.struct(_content(df).alias("row"), F.struct(*decoded).alias("decoded"))
+    return with_codes(df, spark, base_dir, kinds, pull).select(*df.columns, content.alias("content"))
+
+
 def section_fingerprints(spark: SparkSession, base_dir: str, primary_names: DataFrame, pull=None, after=None,
                          all_pulls=False) -> dict[str, DataFrame]:
     """Per-(pull, key) fingerprints of the four sections.
 
     ``primary_names`` holds ``(pulled_at, profile_id, documented_names)`` of
     the primary aliases; relationship elements carry their target's names, so
-    renaming a target changes the source's fingerprint.
+    renaming a target changes the source's fingerprint.  Codes count with the
+    labels that their own pull's dictionary gives them.
     """
     scope = dict(pull=pull, after=after, all_pulls=all_pulls)
-    docs = _feed(spark, base_dir, "id_reg_documents", **scope)
+    docs = _with_content(_feed(spark, base_dir, "id_reg_documents", **scope), spark, base_dir, D.DOCUMENT_KINDS,
+                         D.decode_document_columns(), pull)
     documents = K.set_fingerprint(
-        docs.select("pulled_at", F.col("_IdentityID").alias("identity_id"), K.element_digest(_content(docs)).alias("h"))
+        docs.select("pulled_at", F.col("_IdentityID").alias("identity_id"), K.element_digest(F.col("content")).alias("h"))
         .where(F.col("identity_id").isNotNull()), ["pulled_at", "identity_id"], name="documents_hash")
 
     parties = _feed(spark, base_dir, "party_pulls", profile_fields=["_ID", "Feature"], **scope)
     profiles = D.explode_profiles(parties).select("pulled_at", F.col("profile._ID").alias("profile_id"), "profile") \
         .where(F.col("profile_id").isNotNull())
-    feature_elems = profiles.select("pulled_at", "profile_id", F.explode("profile.Feature").alias("f")) \
-        .select("pulled_at", "profile_id", K.element_digest(F.col("f")).alias("h"))
+    feature_elems = (with_codes(profiles, spark, base_dir, D.FEATURE_KINDS, pull)
+                     .select("pulled_at", "profile_id", F.explode(F.arrays_zip(
+                         F.col("profile.Feature").alias("row"), D.decode_features("profile.Feature").alias("decoded"))).alias("f"))
+                     .select("pulled_at", "profile_id", K.element_digest(F.col("f")).alias("h")))
     location_ids = F.flatten(F.transform(
         F.flatten(F.transform(F.coalesce(F.col("profile.Feature"), F.array()),
                               lambda f: F.coalesce(f.getField("FeatureVersion"), F.array()))),
@@ -91,24 +101,27 @@ def section_fingerprints(spark: SparkSession, base_dir: str, primary_names: Data
                               lambda loc: loc.getField("_LocationID"))))
     location_refs = (profiles.select("pulled_at", "profile_id", F.explode(location_ids).alias("location_id"))
                      .where(F.col("location_id").isNotNull()).distinct())
-    locations = _feed(spark, base_dir, "feed_locations", **scope)
+    locations = _with_content(_feed(spark, base_dir, "feed_locations", **scope), spark, base_dir, D.LOCATION_KINDS,
+                              D.decode_location_columns(), pull)
     location_digests = locations.select("pulled_at", F.col("_ID").alias("location_id"),
-                                        K.element_digest(_content(locations)).alias("h"))
+                                        K.element_digest(F.col("content")).alias("h"))
     location_elems = (location_refs.join(location_digests, ["pulled_at", "location_id"], "left")
                       .select("pulled_at", "profile_id", F.coalesce(F.col("h"), K.element_digest(
                           F.struct(F.col("location_id").alias("missing_location")))).alias("h")))
     features = K.set_fingerprint(feature_elems.unionByName(location_elems), ["pulled_at", "profile_id"],
                                  name="features_hash")
 
-    entries = _feed(spark, base_dir, "sanctions_entries", **scope)
+    entries = _with_content(_feed(spark, base_dir, "sanctions_entries", **scope), spark, base_dir, D.SANCTIONS_KINDS,
+                            D.decode_sanctions_entry_columns(), pull)
     sanctions = K.set_fingerprint(
         entries.select("pulled_at", F.col("_ProfileID").alias("profile_id"),
-                       K.element_digest(_content(entries)).alias("h"))
+                       K.element_digest(F.col("content")).alias("h"))
         .where(F.col("profile_id").isNotNull()), ["pulled_at", "profile_id"], name="sanctions_hash")
 
-    rels = _feed(spark, base_dir, "profile_relationships", **scope)
+    rels = _with_content(_feed(spark, base_dir, "profile_relationships", **scope), spark, base_dir, D.RELATIONSHIP_KINDS,
+                         D.decode_relationship_columns(), pull)
     links = rels.select("pulled_at", F.col("_FromProfileID").alias("from_profile_id"),
-                        F.col("_ToProfileID").alias("target_id"), _content(rels).alias("link"))
+                        F.col("_ToProfileID").alias("target_id"), F.col("content").alias("link"))
     targets = primary_names.select("pulled_at", F.col("profile_id").alias("target_id"),
                                    F.to_json("documented_names").alias("target_names"))
     # One hub profile is the target of a large share of links: salt it.

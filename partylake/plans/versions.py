@@ -27,10 +27,8 @@ def silver_alias_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def change_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every recorded change of every published load."""
-    store = H.built_history(spark, base_dir)
-    published = H.publish_log(spark, store).select("run_id")
-    return spark.read.parquet(store.changes).join(published, "run_id", "left_semi")
+    """Every recorded change of the loads that the current history consists of."""
+    return H.published_changes(spark, H.built_history(spark, base_dir))
 
 
 def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,25 +75,16 @@ def scd1_current(spark: SparkSession, base_dir: str) -> DataFrame:
 def as_of_restore(spark: SparkSession, base_dir: str, as_of=None, publish: bool = False) -> DataFrame:
     """The history as published at time ``as_of`` (default: now, i.e. the current history).
 
-    Runs are named by their pull minute, so the state at ``as_of`` is the
-    last published run at or before it.  With ``publish`` the restored run is
-    made current again by a new publish-log row (a rollback).
+    Runs are named by their pull minute, so the state at ``as_of`` is that
+    after the last published run at or before it, even if a restore took that
+    run back later.  With ``publish`` that run becomes the current one again.
     """
     store = H.built_history(spark, base_dir)
-    log = H.publish_log(spark, store)
-    if as_of is not None:
-        cutoff = spark.range(1).select(H.run_id(F.lit(as_of))).first()[0]
-        log = log.where(F.col("run_id") <= F.lit(cutoff))
-    # At a given time the newest pull counts, whatever was made current again later.
-    newest = F.col("seq") if as_of is None else F.col("run_id")
-    last = log.orderBy(newest.desc(), F.col("seq").desc()).select("run_id").first()
-    if last is None:
-        return H.run_view(spark, store, None).select(*OUTPUT_COLUMNS)
-    if publish:
-        current, _ = H.current_run(spark, store)
-        if current != last[0]:
-            H.publish(spark, store, last[0], current)
-    return H.run_view(spark, store, last[0]).select(*OUTPUT_COLUMNS)
+    run = None if as_of is None else spark.range(1).select(H.run_id(F.lit(as_of))).first()[0]
+    line = H.line_as_of(spark, store, run)
+    if publish and line and not H.restore(spark, store, line[-1]["run_id"]):
+        raise RuntimeError("another session has published a run meanwhile")
+    return H.run_view(spark, store, line).select(*OUTPUT_COLUMNS)
 
 
 def publish_load(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def test_one_pass_equals_pull_by_pull(spark, built):
     active = H._empty_history(spark).select(*H.STORED_COLUMNS)
     closed = None
     for st in stamps:
-        snap = spark.read.parquet(f"{store.snapshots}/run_id={st['run_id']}")
+        snap = spark.read.parquet(store.snapshots).where(F.col("run_id") == st["run_id"])
         changes = H.snapshot_changes(snap, active, st["pull_time"], st["stamp"]).checkpoint()
         gone = changes.where(F.col("action") == "delete").select(*H.STORED_COLUMNS)
         closed = gone if closed is None else closed.unionByName(gone)
