@@ -9,6 +9,7 @@ tokens are flattened, ends are running sums, common ends a hash join.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 
@@ -24,6 +25,8 @@ from partylake.sources.sinks import stored
 #: Bytes of text that are aligned at once; a longer text is aligned alone.
 CHUNK = 1 << 19
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
+#: Where the byte-level tokenizer divides a text before it merges bytes: ends of English short forms, words, numbers, signs, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ALIGNED = ("row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
            "pairs array<long>, times array<long>")
@@ -42,17 +45,20 @@ class Aligner:
     """Both tokenizers, with the bytes of every token."""
 
     def __init__(self, folder: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.a = Tokenizer.from_file(os.path.join(folder, BYTE_LEVEL))
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECES))
-        alphabet, vocabulary = byte_alphabet(), self.a.get_vocab()
+        with open(os.path.join(folder, BYTE_LEVEL), encoding="utf-8") as file:
+            described = json.load(file)
+        special = {token["content"] for token in described["added_tokens"]}  # in a text, these are ordinary text
+        vocabulary = {token: i for token, i in described["model"]["vocab"].items() if token not in special}
+        alphabet = byte_alphabet()
         of_a = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             of_a[i] = bytes(alphabet[c] for c in token)
+        # Token IDs follow the order of merges, so they serve as ranks.
+        self.a = tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks={b: i for i, b in enumerate(of_a)}, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECES))
         of_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                 for i, p in enumerate(self.b.id_to_piece(list(range(self.b.get_piece_size()))))]
         self.bytes = [pa.array(of_a, pa.binary()), pa.array(of_b, pa.binary())]
@@ -60,8 +66,7 @@ class Aligner:
         self.numbers = pa.array([f"{i}{end}".encode() for end in ",|;" for i in range(self.top)], pa.binary())
 
     def tokens(self, texts: list[str]) -> list[pa.ListArray]:
-        # One text at a time: what the first tokenizer returns for a text is many times its size.
-        ids = ([self.a.encode_batch_fast([" " + t], add_special_tokens=False)[0].ids for t in texts], self.b.encode(texts, num_threads=1))
+        ids = [self.a.encode_ordinary(" " + t) for t in texts], self.b.encode(texts, num_threads=1)
         return [pa.array(i, pa.list_(pa.int32())) for i in ids]
 
     def faithful(self, texts: list[str], lists: pa.ListArray, of: pa.Array) -> np.ndarray:

@@ -69,6 +69,14 @@ def test_equals_plain_alignment(spark, monkeypatch):
     assert [row for t in TEXTS for row in rows([t])] == rows(TEXTS)
 
 
+def test_long_runs_of_one_character():
+    aligner = alignment.Aligner(os.environ["TOKENIZER_DIR"])
+    a = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{alignment.BYTE_LEVEL}")
+    for sign in (" ", "a", "\n", "é", "=", "日"):
+        text = sign * 300_000 + "b"
+        assert aligner.a.encode_ordinary(text) == a.encode(text, add_special_tokens=False).ids
+
+
 def test_repeated_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "one"), (1, "one"), (None, "two words"), (None, None)], "doc_id long, text string")
     got = sorted(tuple(r[:5]) for r in alignment.align_tokens(docs).na.fill(-1).collect())
