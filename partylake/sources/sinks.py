@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from py4j.protocol import Py4JJavaError
@@ -94,21 +95,19 @@ def create_once(spark: SparkSession, path: str, text: str) -> bool:
     The text is written to a hidden file first, which then takes the name in
     one step that fails if the name is taken.
     """
-    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    target = hadoop.Path(path)
     fs = target.getFileSystem(conf)
     target = fs.makeQualified(target)
-    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}-{uuid.uuid4().hex}")
+    if target.toUri().getScheme() == "file":  # renaming a local file would replace the other
+        return _create_local(target.toUri().getPath(), text)
+    draft = hadoop.Path(target.getParent(), f".{target.getName()}-{uuid.uuid4().hex}")
     out = fs.create(draft, False)
     out.write(bytearray(text.encode()))
     out.close()
     try:
-        if target.toUri().getScheme() == "file":  # renaming a local file would replace the other
-            paths = jvm.java.nio.file.Paths
-            jvm.java.nio.file.Files.createLink(paths.get(target.toUri()), paths.get(draft.toUri()))
-        else:
-            options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
-            jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(draft, target, options)
+        options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        hadoop.FileContext.getFileContext(target.toUri(), conf).rename(draft, target, options)
         return True
     except Py4JJavaError:
         if fs.exists(target):
@@ -118,6 +117,21 @@ def create_once(spark: SparkSession, path: str, text: str) -> bool:
         fs.delete(draft, False)
 
 
+def _create_local(path: str, text: str) -> bool:
+    folder, name = os.path.split(path)
+    os.makedirs(folder, exist_ok=True)
+    draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    with open(draft, "x", encoding="utf-8") as out:
+        out.write(text)
+    try:
+        os.link(draft, path)
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        os.remove(draft)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)

@@ -2,73 +2,96 @@
 
 A run reads only the daily loads (UTC days of ``posted_at``) newer than the
 recorded progress, drops transactions already counted (a retried copy may
-arrive in a later load), upserts the per-customer results and then records
-progress.  Results, the set of counted transaction IDs and progress are
-versioned: a run writes a new results version and its own slice of counted
-IDs first, and only the final progress rows (one per load processed) make
-the version current.  A stop before that leaves the previous version
-current, so the loads are simply processed again: none skipped, none
-repeated.
+arrive in a later load) and stores what each load adds to each customer.  Then
+it records the loads one after the other; a load counts from that moment.  A
+stop in between leaves the recorded loads in force, and the next run goes on
+with the others: none skipped, none repeated.
+
+The counted transaction IDs lie in buckets of their hash.  A run brings its new
+rows to those buckets, so the IDs of earlier loads are read but never shuffled.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from partylake.functions.keys import utc_date
 from partylake.operators.aggregates import MONEY, money_sum
 from partylake.session import new_work_dir
-from partylake.sources.sinks import path_exists
+from partylake.sources.sinks import create_once, path_exists
 from partylake.sources.tables import read_table
 
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("load_date", T.DateType()),
-    T.StructField("version", T.IntegerType()),
-])
+RESULTS = "customer_id bigint, transactions bigint, total_amount decimal(38,2), last_txn_date date"
 
 
 @dataclass
 class MergeState:
-    root: str
+    """Where the results lie, and over how many buckets the counted IDs are spread.
 
-    @property
-    def results(self) -> str:
-        return f"{self.root}/results"
+    ``buckets`` must stay the same for a folder; a cluster wants at least as
+    many as it has cores.
+    """
 
-    @property
-    def seen(self) -> str:
-        return f"{self.root}/counted"
+    root: str
+    buckets: int = 16
 
     @property
     def progress(self) -> str:
         return f"{self.root}/progress"
 
+    def results(self, run: str) -> str:
+        """What each load of the run adds to each customer; without a load, the results before the run."""
+        return f"{self.root}/runs/{run}/results"
+
 
 def _day_start(day: _dt.date) -> _dt.datetime:
     return _dt.datetime.combine(day, _dt.time(), _dt.timezone.utc)
 
 
-def progress(spark: SparkSession, state: MergeState) -> tuple:
-    """(last load processed, current version); (None, 0) before the first run."""
+def progress(spark: SparkSession, state: MergeState) -> tuple[_dt.date | None, str | None]:
+    """The last load recorded and the run that processed it; nothing before the first one."""
     if not path_exists(spark, state.progress):
-        return None, 0
-    row = spark.read.schema(PROGRESS_SCHEMA).parquet(state.progress) \
-        .agg(F.max("load_date"), F.max("version")).first()
-    return row[0], row[1] or 0
-
-
-def run_incremental(spark: SparkSession, log: DataFrame, state: MergeState, until=None) -> list:
-    """Process every pending load up to ``until`` (a date; default: all) in one run.
+        return None, None
+    folder = spark._jvm.org.apache.hadoop.fs.Path(state.progress)
+    entries = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    loads = [name for name in (e.getPath().getName() for e in entries) if not name.startswith(".")]
+    if not loads:
+        return None, None
+    return _dt.date.fromisoformat(max(loads)), spark.read.text(f"{state.progress}/{max(loads)}").first()[0]
+
+
+def _counted(spark: SparkSession, state: MergeState) -> str:
+    """Name under which this session knows the bucketed table of counted transaction IDs."""
+    name, folder = f"counted_{uuid.uuid5(uuid.NAMESPACE_URL, state.root).hex}", f"{state.root}/counted".replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (transaction_id BIGINT, load_date DATE) USING parquet "
+              f"CLUSTERED BY (transaction_id) INTO {state.buckets} BUCKETS LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)  # another session may have added files
+    return name
+
+
+def new_transactions(spark: SparkSession, pending: DataFrame, state: MergeState, last: _dt.date | None) -> DataFrame:
+    """The pending transactions that no load up to ``last`` has counted, each in its earliest load."""
+    first = (pending.where("customer_id IS NOT NULL").repartition(state.buckets, "transaction_id").groupBy("transaction_id")
+             .agg(F.min(F.struct("load_date", "customer_id", "amount", "txn_date")).alias("row"))
+             .select("transaction_id", "row.*"))
+    if last is None:
+        return first
+    before = spark.table(_counted(spark, state)).where(F.col("load_date") <= F.lit(last)).select("transaction_id")
+    return first.join(before.hint("merge"), "transaction_id", "left_anti")
+
+
+def run_incremental(spark: SparkSession, log: DataFrame, state: MergeState, until: _dt.date | None = None) -> list[_dt.date]:
+    """Processes every pending load up to ``until`` (default: all) and returns the loads that it recorded.
 
     ``log`` is the transaction log with its loads defined by ``posted_at``.
-    Returns the load dates processed.
+    If another run records one of the loads first, this one leaves the rest to it.
     """
-    last, version = progress(spark, state)
+    last, _ = progress(spark, state)
     # Bounds on the stored column reach the scan, which then skips the loads already processed.
     pending = log.where(F.col("posted_at").isNotNull())
     if last is not None:
@@ -79,40 +102,29 @@ def run_incremental(spark: SparkSession, log: DataFrame, state: MergeState, unti
     dates = [r[0] for r in pending.select("load_date").distinct().orderBy("load_date").collect()]
     if not dates:
         return []
-    new_version = version + 1
-    batch = (pending.where(F.col("customer_id").isNotNull())
-             .dropDuplicates(["transaction_id"]))
-    if version > 0:
-        counted = spark.read.parquet(state.seen).where(F.col("version") <= version).select("transaction_id")
-        batch = batch.join(counted, "transaction_id", "left_anti")
-    counted_now = f"{state.seen}/version={new_version}"
-    batch.select("transaction_id", "customer_id", "amount", "txn_date").write.mode("overwrite").parquet(counted_now)
-    delta = (spark.read.parquet(counted_now)
-             .groupBy("customer_id").agg(F.count("*").alias("d_n"), money_sum(F.col("amount")).alias("d_total"),
-                                         F.max("txn_date").alias("d_last")))
-    if version > 0:
-        current = spark.read.parquet(f"{state.results}/version={version}")
-        merged = current.join(delta, "customer_id", "full").select(
-            "customer_id",
-            (F.coalesce(F.col("transactions"), F.lit(0)) + F.coalesce(F.col("d_n"), F.lit(0)))
-            .cast("bigint").alias("transactions"),
-            F.when(F.col("total_amount").isNull() & F.col("d_total").isNull(), F.lit(None))
-            .otherwise(F.coalesce(F.col("total_amount"), F.lit(0)) + F.coalesce(F.col("d_total"), F.lit(0)))
-            .cast(MONEY).alias("total_amount"),
-            F.greatest(F.col("last_txn_date"), F.col("d_last")).alias("last_txn_date"))
-    else:
-        merged = delta.select("customer_id", F.col("d_n").cast("bigint").alias("transactions"),
-                              F.col("d_total").cast(MONEY).alias("total_amount"),
-                              F.col("d_last").alias("last_txn_date"))
-    merged.write.mode("overwrite").parquet(f"{state.results}/version={new_version}")
-    rows = [(d, new_version) for d in dates]
-    spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(state.progress)
+    run = uuid.uuid4().hex
+    rows = f"{state.root}/runs/{run}/rows"
+    new_transactions(spark, pending, state, last).write.parquet(rows)
+    new = spark.read.parquet(rows)
+    added = new.groupBy("load_date", "customer_id").agg(
+        F.count("*").alias("transactions"), money_sum(F.col("amount")).alias("total_amount"), F.max("txn_date").alias("last_txn_date"))
+    added.unionByName(current_results(spark, state), allowMissingColumns=True).write.parquet(state.results(run))
+    new.select("transaction_id", "load_date").repartition(state.buckets, "transaction_id").write.insertInto(_counted(spark, state))
+    for number, load in enumerate(dates):
+        if not create_once(spark, f"{state.progress}/{load}", run):
+            return dates[:number]
     return dates
 
 
 def current_results(spark: SparkSession, state: MergeState) -> DataFrame:
-    _, version = progress(spark, state)
-    return spark.read.parquet(f"{state.results}/version={version}")
+    """Results per customer after the last recorded load."""
+    last, run = progress(spark, state)
+    if run is None:
+        return spark.createDataFrame([], RESULTS)
+    stored = spark.read.parquet(state.results(run)).where(F.col("load_date").isNull() | (F.col("load_date") <= F.lit(last)))
+    return stored.groupBy("customer_id").agg(
+        F.sum("transactions").alias("transactions"), F.sum("total_amount").cast(MONEY).alias("total_amount"),
+        F.max("last_txn_date").alias("last_txn_date"))
 
 
 def incremental_merge(spark: SparkSession, base_dir: str, runs_per_year: int = 4) -> DataFrame:
@@ -121,8 +133,7 @@ def incremental_merge(spark: SparkSession, base_dir: str, runs_per_year: int = 4
     state = MergeState(new_work_dir(spark, "incremental_merge"))
     bounds = log.agg(F.min(utc_date(F.col("posted_at"))), F.max(utc_date(F.col("posted_at")))).first()
     if bounds[0] is None:
-        return spark.createDataFrame([], "customer_id bigint, transactions bigint, total_amount decimal(38,2), "
-                                         "last_txn_date date")
+        return spark.createDataFrame([], RESULTS)
     start, end = bounds
     span = (end - start).days + 1
     step = max(span // runs_per_year, 1)
@@ -131,4 +142,4 @@ def incremental_merge(spark: SparkSession, base_dir: str, runs_per_year: int = 4
         run_incremental(spark, log, state, until=cut)
         cut = cut + _dt.timedelta(days=step)
     run_incremental(spark, log, state)
-    return current_results(spark, state).select("customer_id", "transactions", "total_amount", "last_txn_date")
+    return current_results(spark, state)

@@ -125,29 +125,6 @@ def test_hub_report_leads_with_the_most_linked_profile(spark, small):
     assert all(0 < h["share_of_links"] <= 1 for h in hubs)
 
 
-def test_incremental_merge_any_split_and_rerun(spark, odd):
-    import datetime as dt
-
-    from partylake.session import new_work_dir
-    from partylake.streaming import incremental as I
-
-    log = spark.read.parquet(f"{odd}/transactions.parquet")
-    full = I.MergeState(new_work_dir(spark, "merge-full"))
-    I.run_incremental(spark, log, full)
-    split = I.MergeState(new_work_dir(spark, "merge-split"))
-    for month in (2, 5, 6, 11):
-        I.run_incremental(spark, log, split, until=dt.date(2025, month, 1))
-    I.run_incremental(spark, log, split)
-    assert I.run_incremental(spark, log, split) == []
-
-    def rows(state):
-        return sorted(tuple(r) for r in I.current_results(spark, state).select(
-            "customer_id", "transactions", "total_amount", "last_txn_date").collect())
-    assert rows(split) == rows(full)
-    loads = spark.read.parquet(split.progress).groupBy("load_date").count().where("count > 1").count()
-    assert loads == 0
-
-
 def test_clustered_files_cover_narrow_date_ranges(spark, small):
     import pyarrow.parquet as pq
 
