@@ -93,6 +93,13 @@ def dedupe_entries_last_wins(entries: Column) -> Column:
     ))
 
 
+def last_wins_sql(entries: str) -> str:
+    """SQL form of :func:`dedupe_entries_last_wins`; the list of one element binds the entries, so they are computed once."""
+    last = "element_at(filter(es, e -> e.k = kk), -1).v"
+    one = f"map_from_entries(transform(array_distinct(transform(es, e -> e.k)), kk -> named_struct('k', kk, 'v', {last})))"
+    return f"element_at(transform(array({entries}), es -> {one}), 1)"
+
+
 def name_part_type_sql(groups: str, group_id: str) -> str:
     """SQL: type label of a name part through its identity's name-part groups ('Unknown' if undeclared)."""
     match = f"try_element_at(filter({listed(groups)}, g -> g.NamePartGroup._ID = {group_id}), -1)"
@@ -112,9 +119,7 @@ def documented_names_sql(alias: str, groups: str) -> str:
               f"named_struct('k', 'ScriptStatus', 'v', {lbl('ScriptStatus', last + '._ScriptStatusID')})), "
               f"cast(array() as array<struct<k:string,v:string>>))")
     entries = f"concat({typed}, {script})"
-    one = (f"map_from_entries(transform(array_distinct(transform({entries}, e -> e.k)), "
-           f"kk -> named_struct('k', kk, 'v', element_at(filter({entries}, e2 -> e2.k = kk), -1).v)))")
-    return f"transform({listed(alias + '.DocumentedName')}, dn -> {one})"
+    return f"transform({listed(alias + '.DocumentedName')}, dn -> {last_wins_sql(entries)})"
 
 
 def documented_names(alias: str, groups: str) -> Column:
@@ -236,9 +241,7 @@ def address_map_sql(area: str, country: str, parts: str) -> str:
     entries = (f"filter(concat(array(named_struct('k', 'Area', 'v', {area_text}), "
                f"named_struct('k', 'Country', 'v', {country_text})), {others}, "
                f"array(named_struct('k', 'Address', 'v', {address}))), e -> e.v is not null)")
-    dedup = (f"map_from_entries(transform(array_distinct(transform({entries}, e -> e.k)), "
-             f"kk -> named_struct('k', kk, 'v', element_at(filter({entries}, e2 -> e2.k = kk), -1).v)))")
-    return f"if(size({entries}) > 0, {dedup}, null)"
+    return f"element_at(transform(array({entries}), en -> if(size(en) > 0, {last_wins_sql('en')}, null)), 1)"
 
 
 # --------------------------------------------------------------------------- documents

@@ -17,7 +17,7 @@ from partylake.operators.aggregates import MONEY, money, money_sum, top_tag_per_
 from partylake.operators.joins import multiway_nest as nest_frames
 from partylake.operators.joins import multiway_outer, salted_join
 from partylake.session import new_work_dir, table_dir
-from partylake.sources.sinks import replace_table
+from partylake.sources.sinks import replace_table, stored
 from partylake.sources.tables import partitions_for, read_table, table_path
 
 
@@ -180,15 +180,22 @@ def external_table_query(spark: SparkSession, base_dir: str, table: str = "trans
 
 
 def store_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each retail line with its store's total revenue of that day.
+    """Each retail line with its store's total revenue of that day."""
+    return with_daily_totals(read_table(spark, base_dir, "retail_lines").select("line_id", "store_id", "sale_date", "revenue"))
 
-    The daily totals are aggregated first (map-side partial sums) and joined
-    back, so a large store-day never sits in one window buffer.
+
+def with_daily_totals(lines: DataFrame, busy: float = 0.01) -> DataFrame:
+    """``lines`` with ``daily_total``, the revenue of all lines of the same store and day.
+
+    The totals are aggregated first (map-side partial sums) and joined back.
+    Their counts tell which store-days hold more than the share ``busy`` of all
+    lines; those are spread over several tasks of the join.
     """
-    lines = read_table(spark, base_dir, "retail_lines").select("line_id", "store_id", "sale_date", "revenue")
-    daily = lines.groupBy("store_id", "sale_date").agg(money_sum(F.col("revenue")).alias("daily_total"))
-    return lines.join(daily, ["store_id", "sale_date"]).select(
-        "line_id", "store_id", "sale_date", "revenue", "daily_total")
+    days = stored(lines.groupBy("store_id", "sale_date").agg(money_sum(F.col("revenue")).alias("daily_total"),
+                                                             F.count("*").alias("n")), "store_days")
+    total = days.agg(F.sum("n")).first()[0] or 0
+    hot = days.where(F.col("n") > total * busy).select("store_id", "sale_date")
+    return salted_join(lines, days.drop("n"), ["store_id", "sale_date"], share=busy, hot=hot).select(*lines.columns, "daily_total")
 
 
 def store_moving_average(spark: SparkSession, base_dir: str) -> DataFrame:

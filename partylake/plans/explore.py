@@ -130,19 +130,18 @@ def feature_detail_flatten(spark: SparkSession, base_dir: str, detail_type: str
 
 def feed_stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parties, profiles, aliases, primary aliases and documents of every pull."""
-    parties = read_feed(spark, base_dir, "party_pulls", all_pulls=True)
+    # Aliases are counted where they are read: only numbers are shuffled.
+    aliases = F.transform(F.col("Profile.Identity"), lambda ids: F.flatten(F.transform(
+        F.coalesce(ids, F.array()), lambda i: F.array_distinct(F.coalesce(i.getField("Alias"), F.array())))))
+    counted = F.arrays_zip(F.col("Profile._ID").alias("profile_id"), F.transform(aliases, lambda a: F.struct(
+        F.size(a).alias("aliases"), F.size(F.filter(a, lambda x: F.coalesce(x.getField("_Primary"), F.lit(False)))).alias("primary")))
+        .alias("n"))
+    parties = read_table(spark, base_dir, "party_pulls").select("pulled_at", "_FixedRef", counted.alias("profiles"))
     party_counts = parties.groupBy("pulled_at").agg(F.countDistinct("_FixedRef").alias("parties"))
-    profiles = (D.explode_profiles(parties)
-                .select("pulled_at", F.col("profile._ID").alias("profile_id"), "profile")
-                .where(F.col("profile_id").isNotNull())
-                .dropDuplicates(["pulled_at", "profile_id"]))
-    aliases = F.transform(F.coalesce(F.col("profile.Identity"), F.array()),
-                          lambda i: F.array_distinct(F.coalesce(i.getField("Alias"), F.array())))
-    n_alias = F.aggregate(aliases, F.lit(0).cast("bigint"), lambda acc, a: acc + F.size(a))
-    n_primary = F.aggregate(aliases, F.lit(0).cast("bigint"), lambda acc, a: acc + F.size(
-        F.filter(a, lambda x: F.coalesce(x.getField("_Primary"), F.lit(False)))))
+    profiles = (parties.select("pulled_at", F.explode("profiles").alias("p")).select("pulled_at", "p.profile_id", "p.n")
+                .where(F.col("profile_id").isNotNull()).dropDuplicates(["pulled_at", "profile_id"]))
     profile_counts = profiles.groupBy("pulled_at").agg(
-        F.count("*").alias("profiles"), F.sum(n_alias).alias("aliases"), F.sum(n_primary).alias("primary_aliases"))
+        F.count("*").alias("profiles"), F.sum("n.aliases").alias("aliases"), F.sum("n.primary").alias("primary_aliases"))
     docs = read_feed(spark, base_dir, "id_reg_documents", all_pulls=True)
     doc_counts = docs.groupBy("pulled_at").agg(F.count("*").alias("documents"))
     out = party_counts.join(profile_counts, "pulled_at", "left").join(doc_counts, "pulled_at", "left")

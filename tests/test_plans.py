@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from partylake.plans import bronze, explore, silver
+from partylake.plans.analytics import with_daily_totals
 from partylake.session import new_work_dir
 from partylake.sources.tables import latest_pull, read_table
 
@@ -58,3 +61,22 @@ def test_reloading_a_pull_changes_nothing(spark, odd):
     bronze.ingest(spark, odd, out, pulled_at=pull)
     after = sorted(tuple(r) for r in bronze.bronze_counts(spark, out).collect())
     assert before == after
+
+
+def test_stage_counts_shuffle_numbers_only(spark, small):
+    plan = _plan(explore.feed_stage_counts(spark, small))
+    scan = next(part for part in plan.split("ReadSchema:")[1:] if "Identity" in part.split("\n")[0]).split("\n")[0]
+    assert "Feature" not in scan and "SanctionsEntryReference" not in scan
+
+
+def test_a_busy_store_day_is_spread_over_tasks(spark):
+    rows = spark.range(4000).selectExpr("id line_id", "IF(id % 2 = 0, 1L, id) store_id", "DATE'2026-01-01' sale_date", "0.1D revenue")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = with_daily_totals(rows).withColumn("task", F.spark_partition_id())
+        busy = found.where("store_id = 1 AND line_id != 1").agg(F.countDistinct("task"), F.count("*"), F.max("daily_total")).first()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert busy[0] >= 4 and busy[1] == 2000 and str(busy[2]) == "200.10"
