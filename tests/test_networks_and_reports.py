@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from partylake.plans import screening
 from partylake.plans.networks import networks, party_networks
 from partylake.plans.renames import alias_name_changes, renamed_aliases
 from partylake.plans.screening import customer_name_screening, screen
@@ -133,6 +134,27 @@ def test_screening_finds_all_similar_names(spark, threshold):
         assert len(a & b) / len(a | b) == r.similarity
 
 
+def test_screening_in_many_tasks_finds_the_same(spark, monkeypatch):
+    for name, size in {"BLOCK": 9, "STRIP": 4, "SHARE": 8, "MATCHES": 3}.items():
+        monkeypatch.setattr(screening, name, size)
+    rng, far = random.Random(5), 2**60 + 1  # made-up names; IDs that floating-point numbers can't hold
+    names = [" ".join(rng.choices(["ana", "anna", "hanna", "petrov", "petrova", "li"], k=2)) for _ in range(40)]
+    names += [" ".join(f"{n:03}" for n in range(k, 130 + k)) for k in (0, 9)]  # more than 255 trigrams
+    customers, listed = list(enumerate(names)), [(far + n, name) for n, name in enumerate(names)]
+    found = screen(spark.createDataFrame(customers, "customer_id long, name string"),
+                   spark.createDataFrame(listed, "profile_id long, listed_name string")).collect()
+    assert {(r.customer_id, r.profile_id): r.similarity for r in found} == brute_screening(customers, listed, 0.4)
+
+
+def test_screening_keeps_no_pairs_of_dissimilar_names(spark):
+    # Made-up names: all share the trigrams of "maria", and no two are similar.
+    names = spark.range(300).selectExpr("id", "concat('maria ', substring(sha2(cast(id as string), 256), 1, 30)) AS name")
+    grams = screening._with_grams(names.withColumnRenamed("id", "profile_id").withColumnRenamed("name", "listed_name"), "listed_name")
+    similar = screening.similar_names(grams.selectExpr("unhex(md5(grams)) AS set_id", "grams"), grams, 0.4)
+    assert similar.count() == 300  # each with itself
+    assert "Join" not in similar._jdf.queryExecution().executedPlan().toString()
+
+
 def test_screening_of_all_customers_runs(spark, small):
     found = customer_name_screening(spark, small)
     assert found.where("similarity < 0.4 OR similarity > 1 OR listed_name IS NULL").count() == 0
