@@ -143,3 +143,14 @@ def test_clustered_files_cover_narrow_date_ranges(spark, small):
     # Files are range-ordered: each file's dates start at or after the previous file's last date.
     assert all(b[0] >= a[1] for a, b in zip(ranges, ranges[1:]))
     assert spark.read.parquet(path).count() == tx.count()
+
+
+def test_clustered_files_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(analytics, "ROWS_PER_FILE", 1000)
+    # One busy customer on one day: rows that compress to almost nothing.
+    tx = spark.range(8000).selectExpr("id AS transaction_id", "7L AS customer_id", "1.5D AS amount", "'EUR' AS currency",
+                                      "DATE'2025-01-01' AS txn_date", "TIMESTAMP'2025-01-01 10:00:00' AS posted_at")
+    tx.write.parquet(f"{tmp_path}/transactions.parquet")
+    out = analytics.clustered_write(spark, str(tmp_path))
+    rows = [r["count"] for r in out.groupBy(F.input_file_name()).count().collect()]
+    assert sum(rows) == 8000 and max(rows) < 2000
