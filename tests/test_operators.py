@@ -154,3 +154,11 @@ def test_clustered_files_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypa
     out = analytics.clustered_write(spark, str(tmp_path))
     rows = [r["count"] for r in out.groupBy(F.input_file_name()).count().collect()]
     assert sum(rows) == 8000 and max(rows) < 2000
+
+
+def test_tasks_over_transactions_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(analytics, "ROWS_PER_TASK", 500)
+    spark.range(20000).selectExpr("id % 10000 AS transaction_id", "'EUR' AS currency").write.parquet(f"{tmp_path}/transactions.parquet")
+    tx = analytics._transactions(spark, str(tmp_path), "transaction_id", "currency")
+    rows = [r["count"] for r in tx.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows) == 10000 and max(rows) < 500
