@@ -23,7 +23,8 @@ from partylake.operators.joins import salted_join
 from partylake.plans.common import with_codes
 from partylake.plans.silver import pull_aliases
 from partylake.session import new_work_dir
-from partylake.sources.tables import input_state, read_feed, read_table, resolve_pull
+from partylake.sources.sinks import json_export
+from partylake.sources.tables import input_state, read_feed, read_table, resolve_pull, tasks_for
 
 
 def _sorted(arr: Column, key) -> Column:
@@ -261,6 +262,8 @@ def _gold(s: DataFrame) -> DataFrame:
 
 # Requested profile lists up to this size are broadcast to the export join.
 MAX_REQUEST_BROADCAST = 1_000_000
+# Folders that one task of an export writes.
+PROFILES_PER_TASK = 250
 
 
 def profile_json_export(spark: SparkSession, base_dir: str, profile_ids: list[int] | None = None,
@@ -275,8 +278,11 @@ def profile_json_export(spark: SparkSession, base_dir: str, profile_ids: list[in
     if profile_ids is not None:
         wanted = spark.createDataFrame([(int(i),) for i in profile_ids], "profile_id bigint")
         gold = gold.join(bounded_broadcast(wanted, MAX_REQUEST_BROADCAST), "profile_id", "left_semi")
+    rows = gold.select("profile_id", "app_profile_id", "party_type", "party_sub_type", "names", "addresses", "sanctions",
+                       "identifications", "additional-features", "relations")
     path = new_work_dir(spark, "profile_json_export")
-    gold.select("profile_id", "app_profile_id", "party_type", "party_sub_type", "names", "addresses", "sanctions",
-                "identifications", "additional-features", "relations") \
-        .write.mode("overwrite").partitionBy("profile_id").json(path)
-    return spark.read.json(path)
+    json_export(rows.repartition(tasks_for(rows, PROFILES_PER_TASK), "profile_id"), path, ["profile_id"])
+    # The same lines in a few files tell their schema without opening every profile's file.
+    lines = new_work_dir(spark, "profile_json_lines")
+    json_export(rows.drop("profile_id"), lines)
+    return spark.read.schema(spark.read.json(lines).schema).json(path)

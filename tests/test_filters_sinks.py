@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from partylake.operators import filters as FL
 from partylake.operators import joins
-from partylake.plans import analytics
+from partylake.plans import analytics, profiles
 from partylake.session import new_work_dir
 from partylake.sources import sinks
 
@@ -97,3 +97,19 @@ def test_every_way_to_join_gives_the_same_rows(spark):
         for got in (joins.salted_join(fact, dim, "k", how, salts=4, hot=hot), joins.broadcast_join(fact, dim, "k", how),
                     joins.broadcast_join(fact, dim, "k", how, max_rows=3), joins.repartitioned_join(fact, dim, "k", 5, how)):
             assert sorted(map(tuple, got.collect()), key=repr) == want
+
+
+def test_profile_export_is_shared_by_tasks_and_read_without_opening_it_first(spark, monkeypatch):
+    # Made-up profiles; fields that are null everywhere stay away, as in the exported lines.
+    gold = spark.range(40).coalesce(1).selectExpr(
+        "id AS profile_id", "concat('P', id) AS app_profile_id", "'Individual' AS party_type", "CAST(NULL AS string) AS party_sub_type",
+        "array(map('Last Name', 'Li', if(id = 7, 'Title', 'First Name'), 'Ana')) AS names", "array('x') AS addresses",
+        "array(named_struct('List', 'A')) AS sanctions", "array(1) AS identifications", "array(2) AS `additional-features`", "array(3) AS relations")
+    monkeypatch.setattr(profiles, "gold_profiles", lambda *_: gold)
+    monkeypatch.setattr(profiles, "PROFILES_PER_TASK", 10)
+    out = profiles.profile_json_export(spark, "", None)
+    files = out.inputFiles()
+    assert len(files) == 40 and len({f.rsplit("/part-", 1)[1][:5] for f in files}) > 1
+    folder = files[0].rsplit("/profile_id=", 1)[0]
+    assert out.schema == spark.read.json(folder).schema
+    assert out.where("names[0].Title = 'Ana'").select("profile_id").collect() == [(7,)] and out.count() == 40
